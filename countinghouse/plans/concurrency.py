@@ -1,0 +1,17 @@
+"""Running independent Spark jobs side by side, so that one's last tasks leave no cores idle."""
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def run_for_each[Item, Result](
+    spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Run `job` on every item at once. A failure is raised only after all jobs have ended."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
+    return [run.result() for run in runs]

@@ -1,0 +1,28 @@
+"""Comparing a delivery with a much larger stored history."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from countinghouse.operators.joins import BROADCAST_ROWS
+
+
+def relevant_history(
+    history: DataFrame, delivery: DataFrame, columns: Sequence[str], within_days: int = 0
+) -> DataFrame:
+    """Cut `history` down, without a shuffle, before it is joined with a delivery.
+
+    Keeps at least the rows that equal a delivered row in `columns` and are dated at most
+    `within_days` from it. The range of dates reaches the file scan. If the delivery is small
+    enough to broadcast, rows are also compared by hash.
+    """
+    size, first, last = delivery.agg(F.count("*"), F.min("date"), F.max("date")).first()
+    in_range = F.col("date").between(
+        F.date_sub(F.lit(first), within_days), F.date_add(F.lit(last), within_days)
+    )
+    nearby = history.where(in_range | F.col("date").isNull())
+    if size > BROADCAST_ROWS:
+        return nearby
+    hashes = F.broadcast(delivery.select(F.xxhash64(*columns).alias("_hash")))
+    return nearby.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
