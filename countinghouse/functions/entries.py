@@ -39,9 +39,11 @@ def last_entry() -> Column:
     """Aggregates to the `date`, `trans_id` and `balance` of the entry that was booked last.
 
     Last means the greatest date, then the greatest entry number (null lowest), then the greatest
-    balance, so the choice does not depend on the order of the rows.
+    balance, so the choice does not depend on the order of the rows. Entries without a date or a
+    balance are passed over.
     """
-    return F.max(F.struct("date", "trans_id", "balance"))
+    states_balance = F.col("date").isNotNull() & F.col("balance").isNotNull()
+    return F.max(F.when(states_balance, F.struct("date", "trans_id", "balance")))
 
 
 def latest_date(ledger: DataFrame) -> Column:

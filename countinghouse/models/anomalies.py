@@ -1,6 +1,6 @@
 """Account-months that stand out, as leads for a risk review."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,8 +12,9 @@ from countinghouse.operators.joins import null_safe_join, with_values
 from countinghouse.sources.scratch import materialize
 
 HISTORY_MONTHS = 12
-MIN_ACTIVE_MONTHS = 3
-# Signals are on a log scale. This floor keeps a very steady account from alarming at a small change.
+# A comparison needs at least this many earlier months, or this many accounts of the type.
+MIN_COMPARISONS = 3
+# Signals are on a log scale. This floor keeps a steady account from alarming at a small change.
 MIN_DEVIATION = 0.25
 
 
@@ -21,59 +22,34 @@ def anomaly_scores(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Score each account's active months by their activity, money flows, cash use and balance.
 
     `own_score` is the root mean square of the signals' z-scores against the account's previous
-    year, null until it has three active months there. `peer_score` is the same against all accounts
-    of its type in that month. `anomaly_score` is their geometric mean, so a month ranks high only
-    if it is unusual both ways: neither an account that is always large nor a month that is busy
-    for everyone does. A missing `own_score` counts as an ordinary 1. `main_signal` names the signal
+    year, net of what all accounts did in each month. `peer_score` is the same against the accounts
+    of its type in that month. Either is null if there is too little to compare with, and then
+    counts as an ordinary 1. `anomaly_score` is their geometric mean, so neither an account that is
+    always large nor a month that is busy for everyone ranks high. `main_signal` names the signal
     that stands out most.
     """
     signals = _signals()
-    months = materialize(
+    names = list(signals)
+    months = (
         with_values(ledger, "account_id", "date")
         .groupBy("account_id", month_start("date").alias("month_start"))
-        .agg(F.count("*").alias("txn_count"), *(value.alias(name) for name, value in signals.items()))
-        .join(accounts.select("account_id", "account_type").distinct(), "account_id", "left"),
-        "account-months",
+        .agg(F.count("*").alias("txn_count"), *(signals[name].alias(name) for name in names))
+        .join(accounts.select("account_id", "account_type").distinct(), "account_id", "left")
     )
-    past_year = (
-        Window.partitionBy("account_id")
-        .orderBy(month_number("month_start"))
-        .rangeBetween(-HISTORY_MONTHS, -1)
-    )
-    has_history = F.count("*").over(past_year) >= MIN_ACTIVE_MONTHS
-    own = {
-        f"own_{name}": F.when(
-            has_history, _z_score(name, F.avg(name).over(past_year), F.stddev_pop(name).over(past_year))
-        )
-        for name in signals
-    }
-    peer_group = ["account_type", "month_start"]
-    peers = months.groupBy(peer_group).agg(
-        *(F.avg(name).alias(f"mean_{name}") for name in signals),
-        *(F.stddev_pop(name).alias(f"deviation_{name}") for name in signals),
-    )
-    peer = {
-        f"peer_{name}": _z_score(name, F.col(f"mean_{name}"), F.col(f"deviation_{name}"))
-        for name in signals
-    }
+    compared = _against_past(_against_peers(materialize(months, "account-months"), names), names)
     strengths = [
-        F.struct(_combine(f"own_{name}", f"peer_{name}").alias("strength"), F.lit(name).alias("name"))
-        for name in signals
+        F.struct(_combine(f"own_{name}", f"peer_{name}").alias("score"), F.lit(name).alias("name"))
+        for name in names
     ]
-    return (
-        null_safe_join(months.withColumns(own), peers, peer_group)
-        .withColumns(peer)
-        .withColumns({"own_score": _root_mean_square(own), "peer_score": _root_mean_square(peer)})
-        .select(
-            "account_id",
-            "month_start",
-            "account_type",
-            "txn_count",
-            "own_score",
-            "peer_score",
-            _combine("own_score", "peer_score").alias("anomaly_score"),
-            F.greatest(*strengths)["name"].alias("main_signal"),
-        )
+    scores = {f"{side}_score": _root_mean_square(side, names) for side in ("own", "peer")}
+    return compared.withColumns(scores).select(
+        "account_id",
+        "month_start",
+        "account_type",
+        "txn_count",
+        *scores,
+        _combine(*scores).alias("anomaly_score"),
+        F.greatest(*strengths)["name"].alias("main_signal"),
     )
 
 
@@ -88,14 +64,57 @@ def _signals() -> dict[str, Column]:
     }
 
 
-def _z_score(signal: str, mean: Column, deviation: Column) -> Column:
-    return F.abs(F.col(signal) - mean) / F.greatest(deviation, F.lit(MIN_DEVIATION))
+def _against_peers(months: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add each signal's z-score `peer_*`, and `net_*`, its distance from the mean of the month."""
+    peer_group = ["account_type", "month_start"]
+    all_types = Window.partitionBy("month_start")
+    weight = F.col("peers") / F.sum("peers").over(all_types)
+    peers = (
+        months.groupBy(peer_group)
+        .agg(
+            F.count("*").alias("peers"),
+            *(F.avg(name).alias(f"mean_{name}") for name in names),
+            *(F.stddev_pop(name).alias(f"deviation_{name}") for name in names),
+        )
+        .withColumn("weight", weight)
+        .withColumns(
+            {
+                f"overall_{name}": F.sum(F.col(f"mean_{name}") * F.col("weight")).over(all_types)
+                for name in names
+            }
+        )
+    )
+    added = {}
+    for name in names:
+        mean, deviation = F.col(f"mean_{name}"), F.col(f"deviation_{name}")
+        added[f"peer_{name}"] = _z_score(F.col(name), F.col("peers"), mean, deviation)
+        added[f"net_{name}"] = F.col(name) - F.col(f"overall_{name}")
+    return null_safe_join(months, peers, peer_group).withColumns(added)
+
+
+def _against_past(months: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the z-score `own_*` of each `net_*` signal."""
+    past_year = (
+        Window.partitionBy("account_id")
+        .orderBy("month_number")
+        .rangeBetween(-HISTORY_MONTHS, -1)
+    )
+    added = {}
+    for name in names:
+        net = F.col(f"net_{name}")
+        past = (figure.over(past_year) for figure in (F.count("*"), F.avg(net), F.stddev_pop(net)))
+        added[f"own_{name}"] = _z_score(net, *past)
+    return months.withColumn("month_number", month_number("month_start")).withColumns(added)
+
+
+def _z_score(value: Column, comparisons: Column, mean: Column, deviation: Column) -> Column:
+    distance = F.abs(value - mean) / F.greatest(deviation, F.lit(MIN_DEVIATION))
+    return F.when(comparisons >= MIN_COMPARISONS, distance)
 
 
-def _root_mean_square(columns: Iterable[str]) -> Column:
-    squares = [F.col(column) * F.col(column) for column in columns]
-    return F.sqrt(sum(squares) / len(squares))
+def _root_mean_square(side: str, names: Sequence[str]) -> Column:
+    return F.sqrt(sum(F.col(f"{side}_{name}") ** 2 for name in names) / len(names))
 
 
 def _combine(own: str, peer: str) -> Column:
-    return F.sqrt(F.coalesce(own, F.lit(1.0)) * F.col(peer))
+    return F.sqrt(F.coalesce(own, F.lit(1.0)) * F.coalesce(peer, F.lit(1.0)))

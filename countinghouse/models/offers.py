@@ -47,7 +47,10 @@ def cheaper_channel_offers(
         F.array([F.lit(fee).cast(COST) for fee in fees.by_operation.values()]),
     )
     current_charge, offered_charge = (
-        F.zeroifnull(F.try_element_at(charge, operation)) for operation in ("top_operation", "method")
+        F.zeroifnull(F.try_element_at(charge, operation)) for operation in (
+            "top_operation",
+            "method",
+        )
     )
     saving = ((current_charge - offered_charge) * F.col("top_operation_count")).cast(MONEY_TOTAL)
     best = F.max(F.struct("adoption_probability", "yearly_saving", "method"))
@@ -65,7 +68,9 @@ def cheaper_channel_offers(
             F.col("best.method").alias("offered_method"),
             "best.adoption_probability",
             "best.yearly_saving",
-            (F.col("best.adoption_probability") * F.col("best.yearly_saving")).alias("expected_saving"),
+            (F.col("best.adoption_probability") * F.col("best.yearly_saving")).alias(
+                "expected_saving"
+            ),
         )
     )
 

@@ -25,7 +25,9 @@ def train(ledger: DataFrame) -> DataFrame:
         .unpivot("purpose", list(contexts), "kind", "context")
     )
     return (
-        count_copies(with_values(sightings, "context"), "kind", "context", "purpose", name="entries")
+        count_copies(
+            with_values(sightings, "context"), "kind", "context", "purpose", name="entries"
+        )
         .groupBy("kind", "context")
         .agg(heaviest("purpose", "entries").alias("purpose"))
     )

@@ -27,7 +27,10 @@ def train(accounts: DataFrame, segment_count: int = 6) -> DataFrame:
     """
     names = list(_features())
     # A constant feature gets scale 0. Its deviation could be rounding noise instead of exactly 0.
-    scale = [F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name))) for name in names]
+    scale = [
+        F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name)))
+        for name in names
+    ]
     count, means, scales = accounts.agg(
         F.count("*"),
         F.array([F.zeroifnull(F.avg(name)) for name in names]),
@@ -35,7 +38,9 @@ def train(accounts: DataFrame, segment_count: int = 6) -> DataFrame:
     ).first()
     centres = [[0.0] * len(names)]
     if count:
-        points = accounts.select(array_to_vector(F.array(_standardised(means, scales))).alias("features"))
+        points = accounts.select(
+            array_to_vector(F.array(_standardised(means, scales))).alias("features")
+        )
         fitted = KMeans(k=segment_count, maxIter=50, tol=0.01, seed=0).fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     return accounts.sparkSession.range(1, numPartitions=1).select(
@@ -51,7 +56,9 @@ def assign(accounts: DataFrame, model: DataFrame) -> DataFrame:
     for segment in model.collect():
         pairs = zip(_standardised(segment.means, segment.scales), segment.centre, strict=True)
         distance = sum((value - centre) ** 2 for value, centre in pairs)
-        distances.append(F.struct(distance.alias("distance"), F.lit(segment.segment).alias("segment")))
+        distances.append(
+            F.struct(distance.alias("distance"), F.lit(segment.segment).alias("segment"))
+        )
     return accounts.withColumn("segment", F.array_min(F.array(distances))["segment"])
 
 

@@ -10,20 +10,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.entries import is_credit, is_withdrawal
-from countinghouse.operators.joins import null_safe_join, stack, with_values
+from countinghouse.operators.joins import broadcast_if_small, count_copies, lookup_join, with_values
+from countinghouse.sources.scratch import materialize, materialize_and_measure
 
 
 class Activity(NamedTuple):
     """Counts from which the distinct entry numbers of any set of accounts can be worked out.
 
-    Within a bank, nearly every entry number belongs to one account. Those are counted per account
-    as `own_ids` and simply add up. The rest are listed, so that each can be counted once.
+    Nearly every entry number occurs just once in the ledger. Those are counted per account as
+    `unique_ids` and simply add up. The others are listed, so that each can be counted once.
     """
 
-    # account_id, bank, entries, credits, withdrawals, own_ids
+    # account_id, bank, entries, credits, withdrawals, unique_ids
     per_account: DataFrame
     # account_id, bank, trans_id
-    shared_ids: DataFrame
+    repeated_ids: DataFrame
 
 
 def entries_per_bank(ledger: DataFrame) -> DataFrame:
@@ -33,26 +34,39 @@ def entries_per_bank(ledger: DataFrame) -> DataFrame:
     )
 
 
-def summarize_activity(ledger: DataFrame) -> Activity:
-    """Reduce the entries that belong to an account to their `Activity`."""
-    entries = with_values(ledger, "account_id")
-    numbered = with_values(entries, "trans_id").select("account_id", "bank", "trans_id")
-    ids = numbered.groupBy("bank", "trans_id").agg(
-        F.min("account_id").alias("account_id"),
-        (F.min("account_id") != F.max("account_id")).alias("is_shared"),
+def mark_repeated_ids(ledger: DataFrame) -> DataFrame:
+    """Add `id_repeats`, which tells whether an entry's number also occurs in another row.
+
+    The repeated numbers are found at once, from that column alone. While they are few, the entries
+    themselves are not shuffled.
+    """
+    counts = count_copies(with_values(ledger, "trans_id"), "trans_id", name="_uses")
+    repeated, size = materialize_and_measure(
+        counts.where(F.col("_uses") > 1), "repeated-ids", F.count("*")
     )
-    entry_marks = entries.select(
-        "account_id",
-        "bank",
-        F.lit(True).alias("entries"),
-        is_credit().alias("credits"),
-        is_withdrawal().alias("withdrawals"),
+    marked = lookup_join(ledger, broadcast_if_small(repeated, size), ["trans_id"], "left")
+    return marked.withColumn("id_repeats", F.col("_uses").isNotNull()).drop("_uses")
+
+
+def summarize_activity(ledger: DataFrame) -> Activity:
+    """Reduce the entries that belong to an account to their `Activity`, which is computed once."""
+    entries = mark_repeated_ids(ledger).where(F.col("account_id").isNotNull())
+    # Every entry counts in its account's row. One with a repeated number also gets a row for that.
+    rows = F.when(F.col("id_repeats"), F.array(F.lit(None), "trans_id"))
+    summary = materialize(
+        entries.withColumn("listed_id", F.explode_outer(rows))
+        .groupBy("account_id", "bank", "listed_id")
+        .agg(
+            F.count("*").alias("entries"),
+            F.count_if(is_credit()).alias("credits"),
+            F.count_if(is_withdrawal()).alias("withdrawals"),
+            F.count_if(F.col("trans_id").isNotNull() & ~F.col("id_repeats")).alias("unique_ids"),
+        ),
+        "activity",
     )
-    own_id_marks = ids.select("account_id", "bank", (~F.col("is_shared")).alias("own_ids"))
-    counts = [F.count_if(mark).alias(mark) for mark in ("entries", "credits", "withdrawals", "own_ids")]
     return Activity(
-        per_account=stack([entry_marks, own_id_marks]).groupBy("account_id", "bank").agg(*counts),
-        shared_ids=null_safe_join(
-            numbered, ids.where("is_shared"), ["bank", "trans_id"], "left_semi"
+        per_account=summary.where(F.col("listed_id").isNull()).drop("listed_id"),
+        repeated_ids=with_values(summary, "listed_id").select(
+            "account_id", "bank", F.col("listed_id").alias("trans_id")
         ),
     )

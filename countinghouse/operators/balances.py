@@ -45,7 +45,7 @@ def latest_balances(ledger: DataFrame) -> DataFrame:
 
 
 def monthly_closing_balance(ledger: DataFrame) -> DataFrame:
-    """One closing balance per account and month, carried through idle months to the ledger's end."""
+    """One closing balance per account and month, carried on to the ledger's last month."""
     entries = balance_entries(ledger)
     next_active_month = F.lead("month").over(Window.partitionBy("account_id").orderBy("month"))
     superseded_in = F.coalesce(next_active_month, F.add_months(latest_date(entries), 1))

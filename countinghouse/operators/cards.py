@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from countinghouse.functions.aggregates import total
 from countinghouse.functions.arithmetic import rounded_quotient
 from countinghouse.functions.entries import is_card_withdrawal, txn_year
-from countinghouse.operators.activity import entries_per_bank, summarize_activity
+from countinghouse.operators.activity import Activity, entries_per_bank
 from countinghouse.operators.joins import count_copies, lookup_join, stack, with_values
+from countinghouse.sources.scratch import materialize
 
 
 def card_holdings(links: DataFrame, cards: DataFrame) -> DataFrame:
@@ -77,36 +78,30 @@ def txn_counts(ledger: DataFrame, holdings: DataFrame) -> DataFrame:
     )
 
 
-def txns_per_client(ledger: DataFrame, holdings: DataFrame) -> DataFrame:
+def txns_per_client(activity: Activity, holdings: DataFrame) -> DataFrame:
     """Distinct clients, distinct entry numbers and matches per client, by card type and bank.
 
     The average divides all matches of an entry with a card, not the distinct entry numbers.
     """
     grain = ("card_type", "bank")
-    activity = summarize_activity(ledger)
+    holdings = materialize(holdings, "holdings")
     types = holdings.groupBy("account_id", "card_type").agg(F.sum("matches").alias("matches"))
     per_account = types.join(activity.per_account, "account_id").select(
         *grain,
-        F.col("own_ids").alias("ids"),
+        F.col("unique_ids").alias("ids"),
         (F.col("matches") * F.col("entries")).alias("matches"),
     )
-    shared_ids = (
-        lookup_join(activity.shared_ids, types, ["account_id"])
-        .groupBy(*grain, "trans_id")
-        .agg(F.lit(1).alias("ids"))
-    )
-    clients = (
-        lookup_join(holdings, ledger.select("account_id", "bank").distinct(), ["account_id"])
-        .select(*grain, "client_id")
-        .distinct()
-    )
+    numbers = lookup_join(activity.repeated_ids, types, ["account_id"])
+    holders = lookup_join(holdings, activity.per_account, ["account_id"])
+    repeated_ids = numbers.select(*grain, "trans_id").distinct()
+    clients = holders.select(*grain, "client_id").distinct()
     per_client = rounded_quotient(F.sum("matches"), F.count("client_id"), places=2)
     return (
-        stack([per_account, shared_ids, clients])
+        stack([per_account, repeated_ids, clients])
         .groupBy(*grain)
         .agg(
             F.count("client_id").alias("unique_clients"),
-            F.sum("ids").alias("transaction_count"),
+            (F.sum("ids") + F.count("trans_id")).alias("transaction_count"),
             per_client.cast("double").alias("avg_transactions_per_client"),
         )
     )

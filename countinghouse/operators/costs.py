@@ -11,6 +11,7 @@ from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.accounts import owners
 from countinghouse.operators.joins import lookup_join, with_values
 from countinghouse.schemas import MONEY, MONEY_TOTAL
+from countinghouse.sources.scratch import materialize
 
 
 def processing_cost(ledger: DataFrame, fees: FeeSchedule = STANDARD_FEES) -> DataFrame:
@@ -38,7 +39,8 @@ def cost_rollup(ledger: DataFrame, fees: FeeSchedule = STANDARD_FEES) -> DataFra
     details = ledger.groupBy(txn_year(), "bank", "operation").agg(
         F.count("*").alias("entries"), F.sum(fees.cost()).alias("cost")
     )
-    grand_total = ledger.select(F.sum(fees.cost())).scalar()
+    details = materialize(details, "cost-details")
+    grand_total = details.select(F.sum("cost")).scalar()
     return (
         details.rollup(*levels)
         .agg(

@@ -1,11 +1,12 @@
 """Checks on landed files that load nothing. They take a table of lines."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.aggregates import total
 from countinghouse.functions.entries import latest_date
 from countinghouse.operators.cleaning import corrected_date, shift_dates
+from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import count_copies, lookup_join, stack
 from countinghouse.schemas import BASE_TABLES, LEDGER, BaseTable
 from countinghouse.sources.delimited import Layout, accepted_lines, parse_lines, rejected_lines
@@ -34,9 +35,8 @@ def late_delivery_report(lines: DataFrame, ledger: DataFrame, grace_days: int =
     When a file landed, the ledger was `known_through` the latest corrected date in the loaded
     ledger and all earlier files. A row is late if it is more than `grace_days` older than that.
     """
-    entry = F.struct(*LEDGER.columns).alias("entry")
     rows = accepted_lines(parse_deliveries(lines, LEDGER)).select(
-        "file_path", entry, corrected_date().alias("date")
+        "file_path", _whole_entry(), corrected_date().alias("date")
     )
     landings = (
         lines_for(lines, LEDGER).groupBy("file_path").agg(F.max("arrived_at").alias("landed_at"))
@@ -44,33 +44,42 @@ def late_delivery_report(lines: DataFrame, ledger: DataFrame, grace_days: int =
     delivered = materialize(
         lookup_join(count_copies(rows, *rows.columns), landings, ["file_path"]), "delivered"
     )
-    first_deliveries = (
-        stack([delivered.select("entry", "landed_at"), ledger.select(entry)])
-        .groupBy("entry")
-        .agg(
-            F.min("landed_at").alias("first_landed_at"),
-            F.bool_or(F.col("landed_at").isNull()).alias("in_ledger"),
-        )
-        .where(F.col("first_landed_at").isNotNull())
-    )
-    is_resent = F.col("in_ledger") | (F.col("first_landed_at") < F.col("landed_at"))
     per_day = (
-        lookup_join(delivered, first_deliveries, ["entry"])
-        .groupBy("file_path", "date")
-        .agg(F.sum("copies").alias("rows"), total(F.when(is_resent, F.col("copies"))).alias("resent"))
+        _mark_resent(delivered, ledger)
+        .groupBy("file_path", "date", "is_resent")
+        .agg(F.sum("copies").alias("rows"))
     )
-    files = _with_known_through(landings, delivered, ledger)
     is_late = F.datediff("known_through", "date") > grace_days
     return (
-        per_day.join(files, "file_path")
+        per_day.join(_with_known_through(landings, delivered, ledger), "file_path")
         .groupBy("file_path")
         .agg(
             F.sum("rows").alias("row_count"),
             F.max("known_through").alias("known_through"),
             total(F.when(is_late, F.col("rows"))).alias("late_count"),
-            F.sum("resent").alias("resent_count"),
+            total(F.when(F.col("is_resent"), F.col("rows"))).alias("resent_count"),
+        )
+    )
+
+
+def _whole_entry() -> Column:
+    return F.struct(*LEDGER.columns).alias("entry")
+
+
+def _mark_resent(delivered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add `is_resent`, which tells whether the entry is in the ledger or in an earlier file."""
+    loaded = relevant_history(ledger, delivered.select("entry.*"), LEDGER.columns)
+    first_deliveries = (
+        stack([delivered.select("entry", "landed_at"), loaded.select(_whole_entry())])
+        .groupBy("entry")
+        .agg(
+            F.min("landed_at").alias("first_landed_at"),
+            F.bool_or(F.col("landed_at").isNull()).alias("in_ledger"),
         )
+        .where(F.col("first_landed_at").isNotNull())
     )
+    is_resent = F.col("in_ledger") | (F.col("first_landed_at") < F.col("landed_at"))
+    return lookup_join(delivered, first_deliveries, ["entry"]).withColumn("is_resent", is_resent)
 
 
 def _with_known_through(landings: DataFrame, delivered: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from countinghouse.operators.joins import lookup_join, stack
 from countinghouse.sources.scratch import materialize, materialize_and_measure
 
+# A search merges its levels into one table at this many, so that its plan stays small.
+MAX_SEPARATE_LEVELS = 6
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each `node` that has a neighbour: its `component`, named after an arbitrary member.
@@ -35,17 +38,19 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     edges = materialize(edges, "edges")
     start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
     frontier, size = materialize_and_measure(start, "frontier", F.count("*"))
-    reached = frontier
+    levels = [frontier]
     while size:
         candidates = (
             lookup_join(edges, frontier.withColumnRenamed("node", "source"), ["source"])
             .groupBy(F.col("target").alias("node"))
             .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         )
-        unseen = candidates.join(reached.select("node"), "node", "left_anti")
+        unseen = candidates.join(stack(levels), "node", "left_anti")
         frontier, size = materialize_and_measure(unseen, "frontier", F.count("*"))
-        reached = reached.unionByName(frontier)
-    return reached
+        levels.append(frontier)
+        if len(levels) > MAX_SEPARATE_LEVELS:
+            levels = [materialize(stack(levels), "reached")]
+    return stack(levels)
 
 
 def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -57,7 +62,9 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     while a step is written. So a step is a single job, with one join and one aggregate.
     """
     edges = materialize(edges, "edges")
-    ends = stack([edges.select(F.col("source").alias("node")), edges.withColumn("node", F.col("target"))])
+    ends = stack(
+        [edges.select(F.col("source").alias("node")), edges.withColumn("node", F.col("target"))]
+    )
     nodes, node_count = materialize_and_measure(
         ends.groupBy("node").agg(F.count("target").alias("in_degree")), "nodes", F.count("*")
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SAMPLE = 0.01
+MAX_SALTED_KEYS = 200
 # About 30 MB of narrow rows, such as keys or counts.
 BROADCAST_ROWS = 1_000_000
 
@@ -85,27 +86,24 @@ def with_values(rows: DataFrame, *columns: str) -> DataFrame:
     return reduce(lambda kept, column: kept.where(F.col(column).isNotNull()), columns, rows)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _tasks_by_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
     """The keys that hold more than one task's share of the rows, and the tasks that each needs.
 
-    There cannot be more such keys than tasks. The sample only steers how the work is divided, never
-    the result. Task counts are powers of two, which keeps the expression that assigns them short.
+    The sample only steers how the work is divided, never the result. Hot keys beyond the largest
+    `MAX_SALTED_KEYS` are left to `lookup_join`. Task counts are powers of two, which keeps the
+    expression that assigns them short.
     """
-    partitions = shuffle_partitions(rows)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = (
         rows.select(key)
         .sample(HOT_KEY_SAMPLE, seed=0)
         .rollup(key)
         .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
         .orderBy(F.desc("is_total"), F.desc("rows"))
-        .take(partitions + 1)
+        .take(MAX_SALTED_KEYS + 1)
     )
     if not counts:
         return {}
     total, *largest = counts
-    shares = {row[key]: row["rows"] * partitions / total["rows"] for row in largest}
-    return {value: 2 ** math.ceil(math.log2(2 * share)) for value, share in shares.items() if share > 1}
+    loads = {row[key]: row["rows"] * partitions / total["rows"] for row in largest}
+    return {value: 2 << math.ceil(math.log2(load)) for value, load in loads.items() if load > 1}

@@ -9,9 +9,11 @@ from countinghouse.functions.aggregates import heaviest
 from countinghouse.functions.arithmetic import quotient
 from countinghouse.functions.dates import month_number, month_start
 from countinghouse.functions.entries import is_credit, is_withdrawal
+from countinghouse.operators.activity import mark_repeated_ids
 from countinghouse.operators.joins import count_copies, lookup_join, salted_join, with_values
 from countinghouse.operators.sequences import filter_by_predecessor
 from countinghouse.schemas import MONEY_TOTAL
+from countinghouse.sources.scratch import materialize
 
 # Amounts are rounded to whole units and balances are not, so they may disagree by this much.
 ROUNDING_GAP = Decimal("0.50")
@@ -21,15 +23,20 @@ def deduplicate(ledger: DataFrame) -> DataFrame:
     """One row per distinct entry, with its number of `copies`.
 
     `id_conflict` marks entries whose number also belongs to a different entry. They all stay,
-    since nothing tells which of them is right.
+    since nothing tells which of them is right. An entry whose number is unique can be neither a
+    copy nor in conflict, so only the few others are compared in full.
     """
-    entries = count_copies(ledger, *ledger.columns)
-    conflicts = count_copies(entries, "trans_id", name="variants").where(F.col("variants") > 1)
-    return (
-        lookup_join(entries, conflicts, ["trans_id"], "left")
-        .withColumn("id_conflict", F.col("variants").isNotNull())
-        .drop("variants")
+    marked = mark_repeated_ids(ledger)
+    is_suspect = F.col("id_repeats") | F.col("trans_id").isNull()
+    unique = marked.where(~is_suspect).select(
+        *ledger.columns, F.lit(1).cast("long").alias("copies"), F.lit(False).alias("id_conflict")
+    )
+    suspects = materialize(count_copies(marked.where(is_suspect), *ledger.columns), "suspects")
+    variants = count_copies(suspects, "trans_id", name="variants")
+    judged = lookup_join(suspects, variants, ["trans_id"], "left").select(
+        *suspects.columns, (F.zeroifnull("variants") > 1).alias("id_conflict")
     )
+    return unique.unionByName(judged)
 
 
 def balance_breaks(ledger: DataFrame) -> DataFrame:
@@ -42,7 +49,9 @@ def balance_breaks(ledger: DataFrame) -> DataFrame:
     gap = F.col("balance") - expected
     is_copy = F.col("previous") == F.struct(*order)
     is_break = ~is_copy & (F.abs(gap) > F.lit(ROUNDING_GAP))
-    breaks = filter_by_predecessor(entries.select("account_id", *order), "account_id", order, is_break)
+    breaks = filter_by_predecessor(
+        entries.select("account_id", *order), "account_id", order, is_break
+    )
     return breaks.select(
         "account_id",
         "date",
@@ -54,7 +63,7 @@ def balance_breaks(ledger: DataFrame) -> DataFrame:
 
 
 def infer_banks_from_partners(ledger: DataFrame) -> DataFrame:
-    """For entries that name the other account but not its bank: the bank most often given for it."""
+    """For entries that name the other account but no bank: the bank most often given for it."""
     evidence = (
         count_copies(with_values(ledger, "account", "bank"), "account", "bank", name="entries")
         .groupBy("account")
@@ -123,7 +132,9 @@ def unusual_withdrawals(
     amount = F.col("amount").cast("decimal(19,0)")
     stands_out = amount * F.col("history_count") > F.col("history_total") * factor
     history = (
-        Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(-history_days, -1)
+        Window.partitionBy("account_id").orderBy(F.unix_date("date")).rangeBetween(
+            -history_days, -1
+        )
     )
     unusual_days = (
         withdrawals.groupBy("account_id", "date")

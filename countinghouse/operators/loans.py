@@ -8,7 +8,6 @@ from countinghouse.functions.aggregates import heaviest, total
 from countinghouse.functions.dates import month_number
 from countinghouse.functions.entries import is_withdrawal, latest_date
 from countinghouse.operators.accounts import owners
-from countinghouse.operators.activity import entries_per_bank
 from countinghouse.operators.demographics import age_band
 from countinghouse.operators.joins import count_copies, lookup_join, with_values
 
@@ -17,16 +16,16 @@ def is_bad_loan() -> Column:
     return F.col("status").isin(*labels.BAD_LOAN_STATUSES)
 
 
-def loan_portfolio(ledger: DataFrame, loans: DataFrame, accounts: DataFrame) -> DataFrame:
+def loan_portfolio(entry_counts: DataFrame, loans: DataFrame, accounts: DataFrame) -> DataFrame:
     """Loan totals per bank, loan month, account type and status, weighted by account activity.
 
-    A loan counts once for every entry that its account has with the bank, so a loan of 1,000 with
-    three entries gives 3,000. For each loan counted once, see `loan_book_by_segment`.
+    `entry_counts` has the `entries` per account and bank. A loan counts once for each of them, so
+    a loan of 1,000 with three entries gives 3,000. For each loan counted once, see
+    `loan_book_by_segment`.
     """
-    weights = (
-        entries_per_bank(ledger)
-        .join(count_copies(accounts, "account_id", "account_type"), "account_id")
-        .withColumn("weight", F.col("entries") * F.col("copies"))
+    types = count_copies(accounts, "account_id", "account_type")
+    weights = entry_counts.join(types, "account_id").withColumn(
+        "weight", F.col("entries") * F.col("copies")
     )
     return (
         loans.groupBy(

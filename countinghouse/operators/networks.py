@@ -19,7 +19,9 @@ def households(clients: DataFrame, links: DataFrame) -> DataFrame:
     people = clients.select("client_id").distinct()
     held = lookup_join(with_values(links, "account_id"), people, ["client_id"], "left_semi")
     first_holders = held.groupBy("account_id").agg(F.min("client_id").alias("source"))
-    edges = lookup_join(held, first_holders, ["account_id"]).withColumnRenamed("client_id", "target")
+    edges = lookup_join(held, first_holders, ["account_id"]).withColumnRenamed(
+        "client_id", "target"
+    )
     components = connected_components(edges).withColumnRenamed("node", "client_id")
     members = materialize(
         people.join(components, "client_id", "left").withColumn(

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from countinghouse.functions.arithmetic import percent, percent_change, quotient, rounded_quotient
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.entries import is_credit, txn_month, txn_year
-from countinghouse.operators.activity import summarize_activity
+from countinghouse.operators.activity import Activity
 from countinghouse.operators.joins import count_copies, lookup_join, stack, with_values
 from countinghouse.schemas import MONEY_TOTAL
+from countinghouse.sources.scratch import materialize
 
 KPI_GRAIN = ("txn_year", "txn_month", "bank", "account_type")
 
@@ -39,7 +40,7 @@ def month_end_balance(ledger: DataFrame) -> DataFrame:
     return credit_balances(last_day_entries(ledger))
 
 
-def banking_kpi(ledger: DataFrame, month_ends: DataFrame, accounts: DataFrame) -> DataFrame:
+def banking_kpi(activity: Activity, month_ends: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts, transactions, deposit shares and balances per month, bank and account type.
 
     The figures describe pairs: each month-end row with every entry in its account's whole history,
@@ -47,18 +48,17 @@ def banking_kpi(ledger: DataFrame, month_ends: DataFrame, accounts: DataFrame) -
     the entry, so an entry counts in many months and shares can exceed 100. For each entry counted
     once, see `trends.monthly_activity_kpi`.
     """
-    activity = summarize_activity(ledger)
-    months = account_months(month_ends, accounts)
+    months = materialize(account_months(month_ends, accounts), "account-months")
     per_account = activity.per_account.join(months, "account_id").select(
         *KPI_GRAIN,
         "account_id",
-        F.col("own_ids").alias("ids"),
+        F.col("unique_ids").alias("ids"),
         (F.col("credits") * F.col("month_end_rows")).alias("credits"),
         (F.col("withdrawals") * F.col("month_end_rows")).alias("withdrawals"),
         (F.col("entries") * F.col("balance")).alias("balance"),
     )
     totals = (
-        stack([per_account, _shared_ids_per_month(activity.shared_ids, months)])
+        stack([per_account, _repeated_ids_per_month(activity.repeated_ids, months)])
         .groupBy(*KPI_GRAIN)
         .agg(
             F.count("account_id").alias("tot_account"),
@@ -111,14 +111,14 @@ def unpack_months(rows: DataFrame) -> DataFrame:
     )
 
 
-def _shared_ids_per_month(shared_ids: DataFrame, months: DataFrame) -> DataFrame:
-    """Counts each shared entry number once in every month in which any of its accounts appears.
+def _repeated_ids_per_month(repeated_ids: DataFrame, months: DataFrame) -> DataFrame:
+    """Counts each repeated entry number once in every month in which one of its accounts appears.
 
     Months travel as bits until the numbers are counted, so the work grows by years, not months.
     """
     yearly_grain = ("txn_year", "bank", "account_type")
     per_id = (
-        lookup_join(shared_ids, month_sets(months), ["account_id"])
+        lookup_join(repeated_ids, month_sets(months), ["account_id"])
         .groupBy(*yearly_grain, "trans_id")
         .agg(F.bit_or("month_set").alias("month_set"))
     )

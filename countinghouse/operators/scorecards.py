@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.functions.aggregates import total
 from countinghouse.functions.arithmetic import quotient
-from countinghouse.operators.balances import latest_balances
+from countinghouse.functions.entries import last_entry
 from countinghouse.operators.cards import card_holdings
 from countinghouse.operators.joins import lookup_join, with_values
 from countinghouse.operators.loans import loans_per_account
@@ -65,11 +65,11 @@ def client_profile(
     A shared account counts in full for each of its clients, but a card only for its holder.
     """
     activity = ledger.groupBy("account_id").agg(
-        F.count("*").alias("txn_count"), F.max("date").alias("last_txn_date")
-    )
-    per_account = activity.join(latest_balances(ledger), "account_id", "left").join(
-        loans_per_account(loans), "account_id", "full"
+        F.count("*").alias("txn_count"),
+        F.max("date").alias("last_txn_date"),
+        last_entry()["balance"].alias("balance"),
     )
+    per_account = activity.join(loans_per_account(loans), "account_id", "full")
     held = with_values(links, "account_id").select("client_id", "account_id").distinct()
     over_accounts = (
         lookup_join(held, per_account, ["account_id"], "left")

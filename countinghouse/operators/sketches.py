@@ -83,7 +83,10 @@ def balance_quantiles(
         )
         .withColumn("cents", estimates.cast("array<decimal(19,0)>"))
         .withColumns(
-            {name: (F.col("cents")[place] / 100).cast(MONEY) for place, name in enumerate(quantiles)}
+            {
+                name: (F.col("cents")[place] / 100).cast(MONEY)
+                for place, name in enumerate(quantiles)
+            }
         )
         .drop("sketch", "cents")
     )

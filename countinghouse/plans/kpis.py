@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.operators import accounts, cards, costs, demographics, loans, performance
+from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.joins import stack
 from countinghouse.plans.concurrency import run_for_each
 from countinghouse.sources.bank import Bank
@@ -33,15 +34,16 @@ def build_kpi_tables(
     fails keeps its earlier content.
     """
     month_ends = warehouse.store("month_end_balance", performance.month_end_balance(ledger))
+    activity = summarize_activity(ledger)
     holdings = cards.client_card_holdings(bank.links, bank.cards, clients)
     results = {
-        "banking_kpi": performance.banking_kpi(ledger, month_ends, bank.accounts),
-        "card_txns_per_client": cards.txns_per_client(ledger, holdings),
+        "banking_kpi": performance.banking_kpi(activity, month_ends, bank.accounts),
+        "card_txns_per_client": cards.txns_per_client(activity, holdings),
         "demographic_kpi": demographics.demographic_kpi(clients, bank.districts),
         "account_usage": accounts.account_usage(ledger, bank.accounts),
         "salary_bonus": accounts.salary_bonus(ledger, bank.accounts),
         "processing_cost": costs.processing_cost(ledger),
-        "loan_portfolio": loans.loan_portfolio(ledger, bank.loans, bank.accounts),
+        "loan_portfolio": loans.loan_portfolio(activity.per_account, bank.loans, bank.accounts),
     }
     stored = run_for_each(bank.spark, lambda name: warehouse.store(name, results[name]), results)
     return {"month_end_balance": month_ends, **dict(zip(results, stored, strict=True))}

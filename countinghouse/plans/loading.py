@@ -69,22 +69,21 @@ def load_base_tables(warehouse: Warehouse, landing_root: str, database: str) ->
 def load_summary(warehouse: Warehouse, landing_root: str) -> DataFrame:
     """Per base table: its landed files, stored rows, rejected lines and null values."""
     table_names = {table.landing_folder: table.name for table in BASE_TABLES}
-    files = (
+    parts = [
         list_files(warehouse.spark, landing_root)
         .where(F.col("folder").isin(*table_names))
         .select(F.col("folder").alias("table_name"), F.lit(1).alias("file_count"))
         .replace(table_names, subset="table_name")
-    )
-    marks = [files]
+    ]
     for table in BASE_TABLES:
         name = F.lit(table.name).alias("table_name")
-        nulls = sum(F.col(column).isNull().cast("int") for column in table.columns)
+        nulls = F.count("*") * len(table.columns) - sum(map(F.count, table.columns))
         rows = warehouse.table(table.name).read(table.schema)
         rejects = quarantine(warehouse, table.name).read(REJECTS)
-        marks.append(rows.select(name, F.lit(1).alias("row_count"), nulls.alias("null_count")))
-        marks.append(rejects.select(name, F.lit(1).alias("rejected_count")))
+        parts.append(rows.agg(name, F.count("*").alias("row_count"), nulls.alias("null_count")))
+        parts.append(rejects.select(name, F.lit(1).alias("rejected_count")))
     counts = ("file_count", "row_count", "rejected_count", "null_count")
-    return stack(marks).groupBy("table_name").agg(*(total(count).alias(count) for count in counts))
+    return stack(parts).groupBy("table_name").agg(*(total(count).alias(count) for count in counts))
 
 
 def loaded_files(warehouse: Warehouse) -> DataFrame:

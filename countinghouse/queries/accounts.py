@@ -9,7 +9,9 @@ from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
 
 
-def account_usage(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def account_usage(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the entries, summed balances and volume per account type."""
     bank = Bank(spark, data_dir)
     usage = accounts.account_usage(bank.ledger, bank.accounts)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.operators import cards
+from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
@@ -25,9 +26,12 @@ def card_txn_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return cards.txn_counts(clean_ledger(bank.ledger), cards.card_holdings(bank.links, bank.cards))
 
 
-def card_txns_per_client(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def card_txns_per_client(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store clients, transactions and activity per client for each card type and bank."""
-    report = cards.txns_per_client(*_ledger_and_client_cards(spark, data_dir))
+    ledger, holdings = _ledger_and_client_cards(spark, data_dir)
+    report = cards.txns_per_client(summarize_activity(ledger), holdings)
     stored = Warehouse(spark, warehouse_dir).store("card_txns_per_client", report)
     return stored.orderBy(F.desc("transaction_count"))
 

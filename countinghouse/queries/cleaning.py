@@ -14,7 +14,9 @@ def shift_txn_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.shift_dates(Bank(spark, data_dir).ledger)
 
 
-def clean_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def clean_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the ledger with its dates corrected and its missing banks filled by year."""
     stored = store_clean_ledger(Bank(spark, data_dir), Warehouse(spark, warehouse_dir))
     return stored.select(LEDGER.columns)
@@ -30,7 +32,9 @@ def cleaning_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return run_cleaning(Bank(spark, data_dir), Warehouse(spark, warehouse_dir)).report
 
 
-def dedup_transactions(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dedup_transactions(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the ledger without resent rows, flagging entry numbers that different rows share."""
     entries = ledger_audits.deduplicate(Bank(spark, data_dir).ledger)
     return Warehouse(spark, warehouse_dir).store("distinct_txn", entries)

@@ -13,7 +13,9 @@ def gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return demographics.gender_distribution(Bank(spark, data_dir).clients)
 
 
-def demographic_kpi(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def demographic_kpi(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the salary level, mean age and counts by sex of each district's clients."""
     bank = Bank(spark, data_dir)
     clients = set_ages(bank.clients, age_year(bank.ledger))

@@ -8,7 +8,9 @@ from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
 
 
-def processing_cost(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def processing_cost(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the cost of every entry, by its type, amount and operation."""
     priced = costs.processing_cost(Bank(spark, data_dir).ledger)
     return Warehouse(spark, warehouse_dir).store("processing_cost", priced)

@@ -11,7 +11,9 @@ from countinghouse.sources.landing import LANDED_LINES, LINES
 from countinghouse.sources.warehouse import Warehouse
 
 
-def stage_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def stage_rejects(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the landed lines that could not be loaded, with the reason. Loads nothing."""
     lines = read_table(spark, data_dir, "stage_line", LANDED_LINES)
     return Warehouse(spark, warehouse_dir).store("stage_rejects", deliveries.find_rejects(lines))
@@ -30,7 +32,9 @@ def card_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return merging.upsert_cards(warehouse, read_table(spark, data_dir, "card_extract", LINES))
 
 
-def loan_status_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def loan_status_merge(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Merge the loan extract into the stored loans, and report how statuses moved."""
     warehouse = Warehouse(spark, warehouse_dir)
     warehouse.table(LOANS.name).seed(Bank(spark, data_dir).loans.distinct())

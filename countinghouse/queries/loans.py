@@ -4,15 +4,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.operators import loans, networks
+from countinghouse.operators.activity import entries_per_bank
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
 
 
-def loan_portfolio(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def loan_portfolio(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store loan totals per bank, month, account type and status, weighted by account activity."""
     bank = Bank(spark, data_dir)
-    portfolio = loans.loan_portfolio(clean_ledger(bank.ledger), bank.loans, bank.accounts)
+    entry_counts = entries_per_bank(clean_ledger(bank.ledger))
+    portfolio = loans.loan_portfolio(entry_counts, bank.loans, bank.accounts)
     stored = Warehouse(spark, warehouse_dir).store("loan_portfolio", portfolio)
     order = ("bank", "loan_year", "loan_month", "loan_aggregate")
     return stored.orderBy(*map(F.asc_nulls_last, order))

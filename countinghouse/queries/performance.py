@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countinghouse.operators import performance, sketches, trends
+from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.cleaning import age_year, clean_ledger, set_ages
 from countinghouse.plans import kpis
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
 
 
-def build_kpi_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def build_kpi_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild and store all eight KPI tables, and return their control totals."""
     bank = Bank(spark, data_dir)
     stored = kpis.build_kpi_tables(
@@ -23,7 +25,9 @@ def build_kpi_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return kpis.control_totals(stored)
 
 
-def month_end_balance(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def month_end_balance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store the balances of the credits on each account's last active day of each month."""
     month_ends = performance.month_end_balance(clean_ledger(Bank(spark, data_dir).ledger))
     return Warehouse(spark, warehouse_dir).store("month_end_balance", month_ends)
@@ -76,7 +80,9 @@ def calendar_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.calendar_month_growth(clean_ledger(Bank(spark, data_dir).ledger))
 
 
-def approx_active_accounts(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def approx_active_accounts(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Store a sketch per bank and month, and estimate active accounts for all periods from them."""
     monthly = sketches.active_account_sketches(clean_ledger(Bank(spark, data_dir).ledger))
     stored = Warehouse(spark, warehouse_dir).store("active_account_sketches", monthly)
@@ -91,4 +97,4 @@ def _kpi_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger, month_ends, accounts = _kpi_inputs(spark, data_dir)
-    return performance.banking_kpi(ledger, materialize(month_ends, "month-ends"), accounts)
+    return performance.banking_kpi(summarize_activity(ledger), month_ends, accounts)

@@ -21,7 +21,9 @@ from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
 
 
-def loan_default_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = 2021) -> DataFrame:
+def loan_default_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = 2021
+) -> DataFrame:
     """Learn from the loans before `year` which of the later ones will go bad."""
     bank, new_year = Bank(spark, data_dir), date(year, 1, 1)
     loans = materialize(
@@ -32,7 +34,9 @@ def loan_default_model(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return loan_default.score(loans.where(F.col("date") >= new_year), model)
 
 
-def card_uptake_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = 2022) -> DataFrame:
+def card_uptake_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = 2022
+) -> DataFrame:
     """Learn from the year before which accounts will take their first card in `year`."""
     bank = Bank(spark, data_dir)
     ledger, holdings = clean_ledger(bank.ledger), card_holdings(bank.links, bank.cards)
@@ -41,7 +45,9 @@ def card_uptake_model(spark: SparkSession, data_dir: str, warehouse_dir: str | N
     return card_uptake.score(card_uptake.candidates(ledger, holdings, year), model)
 
 
-def purpose_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = 2022) -> DataFrame:
+def purpose_model(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, year: int = 2022
+) -> DataFrame:
     """Learn purposes from the entries before `year`, and predict those of all later entries."""
     ledger = clean_ledger(Bank(spark, data_dir).ledger)
     is_past = F.col("date") < date(year, 1, 1)
@@ -52,7 +58,9 @@ def purpose_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     )
 
 
-def account_segments(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def account_segments(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Split the accounts into six segments of similar behaviour."""
     accounts = materialize(segments.describe_accounts(Bank(spark, data_dir).ledger), "accounts")
     model = Warehouse(spark, warehouse_dir).store("segment_model", segments.train(accounts))

@@ -22,8 +22,6 @@ BAD_SHAPE = "shape"
 BAD_VALUE = "value"
 REJECTS = columns(file_path=TEXT, line_no=INTEGER, reason=TEXT, line_text=TEXT)
 
-_QUOTE = '"'
-
 
 @dataclass(frozen=True)
 class Layout:
@@ -85,23 +83,17 @@ def _is_header() -> Column:
 
 
 def _split_fields(line: Column, delimiter: str) -> Column:
-    """The fields of a line with their quotes still on, or null if the quoting is broken."""
+    """The fields of a line without their enclosing quotes, or null if the quoting is broken."""
     separator = re.escape(delimiter)
     # Possessive quantifiers keep the match linear in time and flat on the stack for any length.
-    any_field = rf'(?:"[^"]*+(?:""[^"]*+)*+"|[^"{separator}]*+)'
-    is_well_quoted = line.rlike(rf"\A{any_field}(?:{separator}{any_field})*+\z")
+    enclosed, bare = '[^"]*+(?:""[^"]*+)*+', f'[^"{separator}]*+'
     terminated = F.concat(line, F.lit(delimiter))
-    quoted_fields = F.regexp_extract_all(terminated, F.lit(f"({any_field}){separator}"))
-    return F.when(~line.contains(_QUOTE), F.split(line, separator)).when(
-        is_well_quoted, quoted_fields
-    )
+    is_well_quoted = terminated.rlike(rf'\A(?:(?:"{enclosed}"|{bare}){separator})*+\z')
+    contents = F.regexp_extract_all(terminated, F.lit(f'"?+((?<="){enclosed}|{bare})"?{separator}'))
+    return F.when(~line.contains('"'), F.split(line, separator)).when(is_well_quoted, contents)
 
 
-def _field_text(raw: Column, layout: Layout) -> Column:
-    nulls = [form for word in layout.null_spellings for form in (word, f'"{word}"')]
-    inside_quotes = raw.substr(F.lit(2), F.length(raw) - 2)
-    return (
-        F.when(raw.isin(nulls), None)
-        .when(raw.startswith(_QUOTE), F.replace(inside_quotes, F.lit(_QUOTE * 2), F.lit(_QUOTE)))
-        .otherwise(raw)
+def _field_text(content: Column, layout: Layout) -> Column:
+    return F.when(
+        ~content.isin(*layout.null_spellings), F.replace(content, F.lit('""'), F.lit('"'))
     )

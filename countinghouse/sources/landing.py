@@ -53,7 +53,7 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     text = spark.read.text(escape_glob(root), recursiveFileLookup=True)
     arrived_at = _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at")
     scanned = materialize(with_positions(text.select(*_line_columns(), arrived_at)), "lines")
-    return number_lines(scanned, root).select(LANDED_LINES.fieldNames())
+    return number_lines(scanned, index_blocks(scanned, root)).select(LANDED_LINES.fieldNames())
 
 
 def stream_lines(spark: SparkSession, root: str, folder: str, batch_bytes: int) -> DataFrame:
@@ -72,18 +72,17 @@ def with_positions(scanned: DataFrame) -> DataFrame:
     return scanned.withColumn("_position", F.monotonically_increasing_id())
 
 
-def number_lines(positioned: DataFrame, root: str) -> DataFrame:
-    """Turn positions into `file_path` and `line_no`, without moving the lines.
+def index_blocks(positioned: DataFrame, root: str) -> DataFrame:
+    """One row per block in which the files were read, with what it takes to number its lines.
 
-    A long file is read in blocks by many tasks. Only one summary row per block is shuffled, to
-    work out how many lines come before it. Positions differ from one scan to the next, so the
-    input must be cached or stored.
+    A long file is read in blocks by many tasks, and only these summaries are shuffled. Positions
+    differ from one scan to the next, so `positioned` must be cached or stored.
     """
     earlier_blocks = (
         Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.zeroifnull(F.sum("lines").over(earlier_blocks))
-    blocks = (
+    return (
         positioned.groupBy("_file", "_block")
         .agg(F.count("*").alias("lines"), F.min("_position").alias("first_position"))
         .select(
@@ -93,6 +92,10 @@ def number_lines(positioned: DataFrame, root: str) -> DataFrame:
             (lines_before + 1 - F.col("first_position")).alias("_offset"),
         )
     )
+
+
+def number_lines(positioned: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Turn positions into `file_path` and `line_no`, given their `index_blocks`."""
     return (
         positioned.join(broadcast_if_small(blocks, blocks.count()), ["_file", "_block"])
         .withColumn("line_no", F.col("_position") + F.col("_offset"))

@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from countinghouse.sources.storage import escape_glob
+from countinghouse.sources.storage import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,11 +31,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and read them back.
 
-    This cuts the lineage, and later joins are planned from the real size of the files.
+    This cuts the lineage, and later joins are planned from the real size of the files. They go
+    into a folder made here for the purpose, which is removed when the application ends.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.parquet(path)
+    rows.write.mode("errorifexists").parquet(path)
+    Folder(spark, path).delete_when_spark_ends()
     return spark.read.schema(rows.schema).parquet(escape_glob(path))
 
 

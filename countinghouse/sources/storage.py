@@ -37,3 +37,6 @@ class Folder:
     def touch(self, name: str) -> None:
         """Create an empty file inside. Fails if the file exists."""
         self._file_system.create(self._hadoop_path(self._path, name), False).close()
+
+    def delete_when_spark_ends(self) -> None:
+        self._file_system.deleteOnExit(self._path)

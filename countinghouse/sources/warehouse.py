@@ -9,7 +9,6 @@ has one writer at a time.
 import uuid
 from collections.abc import Callable, Sequence
 from enum import StrEnum
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +18,9 @@ from pyspark.sql.types import StructType
 from countinghouse.sources.scratch import new_folder
 from countinghouse.sources.storage import Folder, escape_glob
 
+# Upserts are applied whenever their table is read, and folded into it once there are this many.
+MAX_PENDING_UPSERTS = 8
+
 
 class Mode(StrEnum):
     CREATE = "create"
@@ -45,16 +47,14 @@ class Write(NamedTuple):
         return f"{self.number:08d}-{self.mode}-{self.attempt}-{self.label}"
 
 
-UNLABELLED = "batch"
-
-
 class Table:
-    """A table that can be replaced as a whole or appended to."""
+    """A table that can be replaced as a whole, and either appended to or upserted into."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
         self._done = Folder(spark, f"{path}/_done")
+        self._key = Folder(spark, f"{path}/_key")
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -69,12 +69,26 @@ class Table:
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded and failed writes. They can go once no job is using the table."""
         names = [name for name in Folder(self.spark, self.path).names() if name[0].isdigit()]
-        in_use = self.folders() if self.exists() else []
-        return sorted({f"{self.path}/{name}" for name in names}.difference(in_use))
+        return sorted({f"{self.path}/{name}" for name in names}.difference(self.folders()))
+
+    def progress_folder(self, feed: str) -> str:
+        """Where a stream that feeds this table keeps its checkpoint."""
+        created = [write.number for write in self._writes() if write.mode is Mode.CREATE]
+        return f"{self.path}/_progress/{feed}-{max(created, default=0)}"
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        return self._read_folders(self.folders(), schema)
+        first, *later = self.folders()
+        key = self._key.names()
+        if not (key and later):
+            return self._read_folders([first, *later], schema)
+        rows = self._read_folders([first], schema)
+        # Folder names start with the number of the write, so the latest one sorts last.
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        changes = self._read_folders(later, rows.schema).withColumn("_folder", folder)
+        latest = changes.groupBy(key).agg(F.max("_folder").alias("_folder"))
+        changed = changes.join(latest, [*key, "_folder"], "left_semi").select(rows.columns)
+        return changed.unionByName(rows.join(latest, key, "left_anti"))
 
     def create(self, schema: StructType) -> None:
         """Start over with an empty table. Its feeds start over too, and load every file again."""
@@ -111,14 +125,26 @@ class Table:
         if not self.holds(label):
             self._write(Mode.APPEND, rows.write.parquet, label)
 
+    def upsert(self, changes: DataFrame, label: str, key: Sequence[str]) -> None:
+        """Replace all rows of each key in `changes`, unless this label has already been written.
+
+        Only the changes are written. The key columns never change, and are never null.
+        """
+        for column in set(key).difference(self._key.names()):
+            self._key.touch(column)
+        if not self.holds(label):
+            self._write(Mode.UPSERT, changes.write.parquet, label)
+        if len(self.folders()) > MAX_PENDING_UPSERTS:
+            self.compact()
+
+    def compact(self) -> None:
+        """Rewrite the table's many small writes as one. Its feeds go on where they were."""
+        self.replace(self.read())
+
     def holds(self, label: str) -> bool:
+        """Whether a write with this label has finished since the table was created."""
         return any(write.label == label for write in self._writes_since(Mode.CREATE))
 
-    def progress_folder(self, feed: str) -> str:
-        """Where a stream that feeds this table keeps its checkpoint."""
-        created = [write.number for write in self._writes() if write.mode is Mode.CREATE]
-        return f"{self.path}/_progress/{feed}-{max(created, default=0)}"
-
     def _writes(self) -> list[Write]:
         return [Write.from_name(name) for name in self._done.names()]
 
@@ -128,7 +154,7 @@ class Table:
         starts = [place for place, write in enumerate(writes) if write.mode in modes]
         return writes[max(starts, default=0) :]
 
-    def _write(self, mode: Mode, write_to: Callable[[str], None], label: str = UNLABELLED) -> str:
+    def _write(self, mode: Mode, write_to: Callable[[str], None], label: str = "batch") -> str:
         earlier = self._writes()
         number = earlier[-1].number + 1 if earlier else 1
         write = Write(number, mode, uuid.uuid4().hex[:8], label)
@@ -145,41 +171,6 @@ class Table:
         return reader.parquet(*map(escape_glob, folders))
 
 
-class KeyedTable(Table):
-    """A table whose rows can be replaced by key, at the cost of writing only the changes.
-
-    Changes are applied when the table is read, and folded into it after `MAX_PENDING` upserts.
-    """
-
-    MAX_PENDING = 8
-
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str]):
-        super().__init__(spark, path)
-        self.key = list(key)
-
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        first, *pending = self.folders()
-        rows = self._read_folders([first], schema)
-        if not pending:
-            return rows
-        changes = [self._read_folders([folder], rows.schema) for folder in pending]
-        return self._overlay(rows, reduce(self._overlay, changes))
-
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Replace all rows of each key in `changes`, unless this label has already been written.
-
-        Keys must not be null.
-        """
-        if not self.holds(label):
-            self._write(Mode.UPSERT, changes.write.parquet, label)
-        if len(self.folders()) > self.MAX_PENDING:
-            self.replace(self.read(changes.schema))
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        kept = older.join(newer.select(self.key).distinct(), self.key, "left_anti")
-        return kept.select(older.columns).unionByName(newer)
-
-
 class Warehouse:
     """A folder of stored tables. Without a root, a new one in the shared checkpoint folder."""
 
@@ -190,8 +181,8 @@ class Warehouse:
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.root}/{name}")
 
-    def keyed_table(self, name: str, key: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.root}/{name}", key)
+    def table_names(self) -> list[str]:
+        return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists()]
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows`, and return them as stored."""

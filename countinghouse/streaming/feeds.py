@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import null_safe_join
 from countinghouse.schemas import BASE_TABLES, LEDGER, TEXT, BaseTable, columns
 from countinghouse.sources.delimited import Layout, accepted_lines, parse_lines, rejected_lines
-from countinghouse.sources.landing import number_lines, stream_lines, with_positions
+from countinghouse.sources.landing import index_blocks, number_lines, stream_lines, with_positions
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
-from countinghouse.streaming.history import relevant_history
 
 # All ways of loading a table share one record of progress, so they can be mixed freely.
 FILE_FEED = "files"
@@ -45,8 +45,11 @@ def start_file_stream(
     )
 
     def split_and_store(delivery: DataFrame, label: str) -> None:
-        with runner.cached(with_positions(delivery)) as positioned:
-            numbered = number_lines(positioned, landing_root)
+        with (
+            runner.cached(with_positions(delivery)) as positioned,
+            runner.cached(index_blocks(positioned, landing_root)) as blocks,
+        ):
+            numbered = number_lines(positioned, blocks)
             rejects.append(rejected_lines(numbered), label)
             store(accepted_lines(numbered).select(traced_schema(table).fieldNames()), label)
 

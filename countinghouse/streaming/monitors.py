@@ -7,10 +7,10 @@ from pyspark.sql.streaming import StreamingQuery
 from countinghouse.functions.entries import is_credit, is_withdrawal, txn_month, txn_year
 from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.cleaning import shift_dates
+from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import with_values
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
-from countinghouse.streaming.history import relevant_history
 
 _TRANSFER = ["from_account", "to_account", "amount"]
 
@@ -30,13 +30,19 @@ def start_high_cost_alerts(
     min_entries: int = 3,
     fees: FeeSchedule = STANDARD_FEES,
 ) -> StreamingQuery:
-    """Log one alert when an account reaches `min_entries` distinct high-cost entries in a month."""
+    """Log one alert when an account reaches `min_entries` distinct high-cost entries in a month.
+
+    An account-month's state is a theta sketch: the 64-bit hashes of its entries, of which it keeps
+    just enough to count up to the limit. Unlike `dropDuplicates`, it stays small for a busy account
+    and absorbs resent copies before the shuffle.
+    """
     log = alert_table(warehouse)
-    costly = with_values(ledger, "account_id", "date").where(fees.is_high_cost()).dropDuplicates()
+    costly = with_values(ledger, "account_id", "date").where(fees.is_high_cost())
+    distinct_entries = F.theta_sketch_agg("entry", max(4, min_entries.bit_length()))
     months_over_limit = (
-        shift_dates(costly)
+        shift_dates(costly.withColumn("entry", F.to_json(F.struct(*ledger.columns))))
         .groupBy("account_id", txn_year(), txn_month())
-        .agg(F.count("*").alias("entries"))
+        .agg(F.theta_sketch_estimate(distinct_entries).alias("entries"))
         .where(F.col("entries") >= min_entries)
         .drop("entries")
     )
@@ -46,14 +52,7 @@ def start_high_cost_alerts(
             alerts = alerts.join(log.read(alerts.schema), alerts.columns, "left_anti")
         log.append(alerts, label)
 
-    return runner.start(
-        months_over_limit,
-        store,
-        log.progress_folder("ledger"),
-        follow,
-        output_mode="update",
-        settings=runner.LARGE_STATE,
-    )
+    return runner.start_aggregate(months_over_limit, store, log, follow)
 
 
 def start_transfer_matching(

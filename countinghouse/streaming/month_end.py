@@ -10,12 +10,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from countinghouse.functions.dates import month_start
 from countinghouse.operators.cleaning import clean_ledger
+from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import lookup_join
 from countinghouse.operators.performance import credit_balances, last_day_entries
 from countinghouse.schemas import DATE, INTEGER, LEDGER, MONEY, TEXT, columns
-from countinghouse.sources.warehouse import KeyedTable, Warehouse
+from countinghouse.sources.warehouse import Warehouse
+from countinghouse.streaming import runner
 from countinghouse.streaming.feeds import FILE_FEED, quarantine, start_file_stream
-from countinghouse.streaming.history import relevant_history
 
 MONTH_END_ENTRIES = "month_end_entries"
 _SCHEMA = columns(account_id=INTEGER, month=DATE, date=DATE, type=TEXT, balance=MONEY)
@@ -23,21 +24,24 @@ _KEY = ("account_id", "month")
 
 
 def seed_month_ends(warehouse: Warehouse, loaded_ledger: DataFrame) -> None:
-    """Build the table from the ledger as loaded so far. Does nothing if the table exists."""
-    _table(warehouse).seed(last_day_entries(_cleaned_entries(loaded_ledger)))
+    """Start the table from entries that are in no landed file. Does nothing if it exists."""
+    warehouse.table(MONTH_END_ENTRIES).seed(last_day_entries(_cleaned_entries(loaded_ledger)))
 
 
 def start_month_end_refresh(
     warehouse: Warehouse, landing_root: str, follow: bool = False
 ) -> StreamingQuery:
     """Replace the account-months that newly landed ledger files touch, and write no others."""
-    table = _table(warehouse)
+    table = warehouse.table(MONTH_END_ENTRIES)
+    if not table.exists():
+        table.create(_SCHEMA)
 
     def merge(rows: DataFrame, label: str) -> None:
         delivered = _cleaned_entries(rows)
         stored = relevant_history(table.read(_SCHEMA), delivered, _KEY, within_days=31)
         touched = lookup_join(stored, delivered.select(*_KEY).distinct(), _KEY, "left_semi")
-        table.upsert(last_day_entries(touched.unionByName(delivered)), label)
+        with runner.cached(touched.unionByName(delivered)) as candidates:
+            table.upsert(last_day_entries(candidates), label, _KEY)
 
     rejects = quarantine(warehouse, MONTH_END_ENTRIES)
     progress = table.progress_folder(FILE_FEED)
@@ -46,11 +50,7 @@ def start_month_end_refresh(
 
 def read_month_end_balance(warehouse: Warehouse) -> DataFrame:
     """The month-end balances as of the last merged delivery."""
-    return credit_balances(_table(warehouse).read(_SCHEMA))
-
-
-def _table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table(MONTH_END_ENTRIES, _KEY)
+    return credit_balances(warehouse.table(MONTH_END_ENTRIES).read(_SCHEMA))
 
 
 def _cleaned_entries(loaded_ledger: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from countinghouse.schemas import BaseTable
 from countinghouse.sources.landing import ANY_AGE
 from countinghouse.sources.storage import escape_glob
+from countinghouse.sources.warehouse import Table
 
 # Stores the rows of one delivery under its label.
 Store = Callable[[DataFrame, str], None]
 
-POLL_INTERVAL = "5 seconds"
+POLL_INTERVAL = "1 minute"
 # A backlog is worked off in deliveries of about this size, each of which is stored on its own.
-DELIVERY_BYTES = 2**40
+DELIVERY_BYTES = 256 * 2**30
 
 # Keeps state on disk instead of the heap. Settings that the session already has take precedence.
 LARGE_STATE = {
@@ -40,12 +41,7 @@ def stream_table(spark: SparkSession, folder: str, table: BaseTable) -> DataFram
 
 
 def start(
-    stream: DataFrame,
-    store: Store,
-    progress_folder: str,
-    follow: bool,
-    output_mode: str = "append",
-    settings: Mapping[str, str] | None = None,
+    stream: DataFrame, store: Store, progress_folder: str, follow: bool, output_mode: str = "append"
 ) -> StreamingQuery:
     """Run `store` on every delivery, resuming from `progress_folder`.
 
@@ -53,15 +49,31 @@ def start(
     """
     feed = basename(progress_folder)
     trigger = {"processingTime": POLL_INTERVAL} if follow else {"availableNow": True}
-    writer = (
+    return (
         stream.writeStream.foreachBatch(lambda rows, number: store(rows, f"{feed}-{number}"))
         .outputMode(output_mode)
         .option("checkpointLocation", progress_folder)
         .trigger(**trigger)
+        .start()
     )
+
+
+def start_aggregate(totals: DataFrame, store: Store, table: Table, follow: bool) -> StreamingQuery:
+    """Like `start`, for an aggregate with many groups.
+
+    `store` gets the groups that changed, and writes them to `table` under the label.
+    """
+
+    def update_state_and_store(changed: DataFrame, label: str) -> None:
+        if table.holds(label):
+            # The table will skip this replay, but state is saved only if the rows are computed.
+            changed.write.format("noop").mode("append").save()
+        store(changed, label)
+
+    progress = table.progress_folder("aggregate")
     # A stream takes its own copy of the session's settings when it starts.
-    with _default_settings(stream.sparkSession, settings or {}):
-        return writer.start()
+    with _default_settings(totals.sparkSession, LARGE_STATE):
+        return start(totals, update_state_and_store, progress, follow, "update")
 
 
 def wait_for(*queries: StreamingQuery) -> None:

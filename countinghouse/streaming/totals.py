@@ -4,6 +4,8 @@ An entry counts however late it comes, so there are no watermarks and state is n
 delivery is aggregated before it meets the state, so a busy account or bank is one row per task.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -13,7 +15,7 @@ from countinghouse.operators.balances import latest_balances
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.costs import monthly_cost
 from countinghouse.operators.joins import stack, with_values
-from countinghouse.sources.warehouse import KeyedTable, Table, Warehouse
+from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
 
@@ -21,8 +23,8 @@ def monthly_cost_table(warehouse: Warehouse) -> Table:
     return warehouse.table("monthly_cost")
 
 
-def latest_balance_table(warehouse: Warehouse) -> KeyedTable:
-    return warehouse.keyed_table("latest_balance", ["account_id"])
+def latest_balance_table(warehouse: Warehouse) -> Table:
+    return warehouse.table("latest_balance")
 
 
 def account_usage_table(warehouse: Warehouse) -> Table:
@@ -48,14 +50,8 @@ def start_latest_balance(
 ) -> StreamingQuery:
     """Upsert the current balance of the accounts that each delivery touches."""
     table = latest_balance_table(warehouse)
-    return runner.start(
-        latest_balances(clean_ledger(ledger)),
-        table.upsert,
-        table.progress_folder("ledger"),
-        follow,
-        output_mode="update",
-        settings=runner.LARGE_STATE,
-    )
+    upsert = partial(table.upsert, key=["account_id"])
+    return runner.start_aggregate(latest_balances(clean_ledger(ledger)), upsert, table, follow)
 
 
 def start_account_usage(
@@ -67,7 +63,7 @@ def start_account_usage(
     to one row of state per account, which starts to count once both sides have arrived.
     """
     usage = account_usage_table(warehouse)
-    account_totals = warehouse.keyed_table("live_account_totals", ["account_id"])
+    account_totals = warehouse.table("live_account_totals")
     arrivals = stack(
         [
             ledger.select("account_id", "balance", "amount", F.lit(True).alias("is_entry")),
@@ -87,14 +83,7 @@ def start_account_usage(
     )
 
     def store(changed: DataFrame, label: str) -> None:
-        account_totals.upsert(changed, label)
+        account_totals.upsert(changed, label, key=["account_id"])
         usage.replace(usage_by_type(account_totals.read(changed.schema)))
 
-    return runner.start(
-        per_account,
-        store,
-        account_totals.progress_folder("arrivals"),
-        follow,
-        output_mode="update",
-        settings=runner.LARGE_STATE,
-    )
+    return runner.start_aggregate(per_account, store, account_totals, follow)

@@ -6,6 +6,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from countinghouse.queries.definitions import expand
+
 DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
@@ -17,16 +19,24 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, statement: str) -> list[tuple]:
+    """DuckDB's rows for a statement, in which `$name` stands for a query's definition."""
+    with connect(data_dir) as connection:
+        return connection.sql(expand(statement)).fetchall()
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     """The rows as tuples, in the order in which Spark returns them."""
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
-def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
+def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-12) -> None:
     """The same rows in any order. Doubles may differ in their last digits; nothing else may."""
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order), strict=True):
-        same = got == wanted or all(_close(*pair) for pair in zip(got, wanted, strict=True))
+        same = got == wanted or all(
+            _close(*two, tolerance) for two in zip(got, wanted, strict=True)
+        )
         assert same, f"{got} instead of {wanted}"
 
 
@@ -40,9 +50,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(rows_of(result), expected.fetchall())
 
 
-def _close(got: object, wanted: object) -> bool:
+def _close(got: object, wanted: object, tolerance: float) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-12)
+        return math.isclose(got, wanted, rel_tol=tolerance)
     return got == wanted
 
 
