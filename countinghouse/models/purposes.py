@@ -41,7 +41,7 @@ def predict(ledger: DataFrame, model: DataFrame) -> DataFrame:
         rules = model.where(F.col("kind") == kind).select("context", F.col("purpose").alias(kind))
         guessed = guessed.withColumn("context", context)
         if kind == PARTNER:
-            guessed = salted_join(guessed, rules, "context", "left")
+            guessed = salted_join(guessed, rules, ["context"], "left")
         else:
             guessed = guessed.join(F.broadcast(rules), "context", "left")
     return guessed.select(*ledger.columns, F.coalesce(*contexts).alias("predicted_purpose"))

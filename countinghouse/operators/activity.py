@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.entries import is_credit, is_withdrawal
-from countinghouse.operators.joins import broadcast_if_small, count_copies, lookup_join, with_values
+from countinghouse.operators.joins import count_copies, fits_broadcast, salted_join, with_values
 from countinghouse.sources.scratch import materialize, materialize_and_measure
 
 
@@ -37,20 +37,25 @@ def entries_per_bank(ledger: DataFrame) -> DataFrame:
 def mark_repeated_ids(ledger: DataFrame) -> DataFrame:
     """Add `id_repeats`, which tells whether an entry's number also occurs in another row.
 
-    The repeated numbers are found at once, from that column alone. While they are few, the entries
+    The repeated numbers are found at once, in a job of their own. While they are few, the entries
     themselves are not shuffled.
     """
     counts = count_copies(with_values(ledger, "trans_id"), "trans_id", name="_uses")
     repeated, size = materialize_and_measure(
         counts.where(F.col("_uses") > 1), "repeated-ids", F.count("*")
     )
-    marked = lookup_join(ledger, broadcast_if_small(repeated, size), ["trans_id"], "left")
-    return marked.withColumn("id_repeats", F.col("_uses").isNotNull()).drop("_uses")
+    if fits_broadcast(size):
+        marked = ledger.join(F.broadcast(repeated), "trans_id", "left")
+    else:
+        marked = salted_join(ledger, repeated, ["trans_id"], "left")
+    return marked.select(*ledger.columns, F.col("_uses").isNotNull().alias("id_repeats"))
 
 
 def summarize_activity(ledger: DataFrame) -> Activity:
     """Reduce the entries that belong to an account to their `Activity`, which is computed once."""
-    entries = mark_repeated_ids(ledger).where(F.col("account_id").isNotNull())
+    entries = mark_repeated_ids(
+        with_values(ledger, "account_id").select("trans_id", "account_id", "bank", "type")
+    )
     # Every entry counts in its account's row. One with a repeated number also gets a row for that.
     rows = F.when(F.col("id_repeats"), F.array(F.lit(None), "trans_id"))
     summary = materialize(

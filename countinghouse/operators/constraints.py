@@ -48,7 +48,7 @@ def _orphans(bank: Bank, table: BaseTable, column: str) -> DataFrame:
     )
     parent_keys = bank.read(parent).select(F.col(parent.key).alias("fk_value")).distinct()
     if table is LEDGER:
-        unmatched = salted_join(children, parent_keys, "fk_value", "left_anti")
+        unmatched = salted_join(children, parent_keys, ["fk_value"], "left_anti")
     else:
         unmatched = lookup_join(children, parent_keys, ["fk_value"], "left_anti")
     return unmatched.select(

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import BROADCAST_ROWS
+from countinghouse.operators.joins import fits_broadcast
 
 
 def relevant_history(
@@ -22,7 +22,7 @@ def relevant_history(
         F.date_sub(F.lit(first), within_days), F.date_add(F.lit(last), within_days)
     )
     nearby = history.where(in_range | F.col("date").isNull())
-    if size > BROADCAST_ROWS:
+    if not fits_broadcast(size):
         return nearby
     hashes = F.broadcast(delivery.select(F.xxhash64(*columns).alias("_hash")))
     return nearby.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")

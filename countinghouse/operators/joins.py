@@ -1,20 +1,27 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Most operators aggregate before they join, which removes hot keys altogether. These helpers are for
-the joins where one side has to keep its rows.
+Most operators aggregate both sides before they join, which removes hot keys altogether. Where one
+side has to keep its rows, `lookup_join` suits rows that are all different, and `salted_join` suits
+raw rows, which may be copies.
 """
 
 import math
+import operator
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SAMPLE = 0.01
 MAX_SALTED_KEYS = 200
+# A key that the sample shows less often than this is too small to hold up a task.
+MIN_SAMPLED_ROWS = 20
+SALTS_PER_TASK = 8
 # About 30 MB of narrow rows, such as keys or counts.
 BROADCAST_ROWS = 1_000_000
+REPEATS_PER_TASK = 100_000
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -22,6 +29,11 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
+def with_values(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the file scan."""
+    return rows.where(reduce(operator.and_, (F.col(column).isNotNull() for column in columns)))
+
+
 def count_copies(rows: DataFrame, *columns: str, name: str = "copies") -> DataFrame:
     """The distinct values of `columns`, with the number of rows that each stands for.
 
@@ -30,9 +42,25 @@ def count_copies(rows: DataFrame, *columns: str, name: str = "copies") -> DataFr
     return rows.groupBy(*columns).agg(F.count("*").alias(name))
 
 
+def expand_copies(rows: DataFrame) -> DataFrame:
+    """Undo `count_copies`. The copies of a very frequent row are made by many tasks."""
+    starts = F.sequence(F.lit(1), F.col("copies"), F.lit(REPEATS_PER_TASK))
+    portions = rows.withColumn("_first", F.explode(starts))
+    last = F.least(F.col("copies"), F.col("_first") + (REPEATS_PER_TASK - 1))
+    return (
+        portions.repartition(_shuffle_partitions(rows), *portions.columns)
+        .withColumn("_copy", F.explode(F.sequence("_first", last)))
+        .drop("copies", "_first", "_copy")
+    )
+
+
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Mark narrow rows for broadcast if there are few. Otherwise their join is shuffled."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+    return F.broadcast(rows) if fits_broadcast(row_count) else rows
+
+
+def fits_broadcast(row_count: int) -> bool:
+    return row_count <= BROADCAST_ROWS
 
 
 def null_safe_join(
@@ -54,56 +82,62 @@ def lookup_join(
     Null-safe keys hash differently and get shuffles of their own. Null keys still match nothing,
     because they are taken out of the lookup.
     """
-    if how in ("inner", "left_semi"):
-        rows = with_values(rows, *keys)
-    return null_safe_join(rows, with_values(lookup, *keys), keys, how)
+    return null_safe_join(_joinable(rows, keys, how), with_values(lookup, *keys), keys, how)
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """An equi-join that deals the rows of each hot key out over several tasks.
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` that deals the rows of each hot key out over several tasks.
 
-    The lookup row of a hot key is repeated once for each of those tasks. Finding the hot keys runs
-    a job over the key column, so `rows` should be a plain scan.
+    Adaptive execution goes by compressed bytes, and so overlooks a key whose rows are copies. Here
+    rows are counted instead, in a job over the key columns, so `rows` should be cheap to compute.
+    Only the lookup rows of hot keys are repeated, once per salt.
     """
-    tasks_by_key = _tasks_by_hot_key(rows, key)
-    if not tasks_by_key:
-        return lookup_join(rows, lookup, [key], how)
-    tasks = F.when(F.col(key).isNull(), tasks_by_key.pop(None, 1))
-    for count in sorted(set(tasks_by_key.values())):
-        hot_keys = [value for value, needed in tasks_by_key.items() if needed == count]
-        tasks = tasks.when(F.col(key).isin(hot_keys), count)
-    tasks = tasks.otherwise(1)
+    rows = _joinable(rows, keys, how)
+    key_hash = F.xxhash64(*keys)
+    hot_keys = _hot_keys_by_salt_count(rows, key_hash)
+    if not hot_keys:
+        return lookup_join(rows, lookup, keys, how)
+    salts = F.lit(1)
+    for count, hashes in hot_keys.items():
+        salts = F.when(key_hash.isin(hashes), count).otherwise(salts)
     # The input partition spreads even exact copies. Unlike a random number, it gives a retried
     # task the same salts.
     spread = F.hash(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(spread, tasks))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return lookup_join(salted, repeated, [key, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(spread, salts))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def with_values(rows: DataFrame, *columns: str) -> DataFrame:
-    """The rows in which none of `columns` is null. Unlike `dropna`, this reaches the file scan."""
-    return reduce(lambda kept, column: kept.where(F.col(column).isNotNull()), columns, rows)
+def _joinable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return with_values(rows, *keys) if how in ("inner", "left_semi") else rows
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _tasks_by_hot_key(rows: DataFrame, key: str) -> dict[object, int]:
-    """The keys that hold more than one task's share of the rows, and the tasks that each needs.
+def _hot_keys_by_salt_count(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
+    """The hashes of the keys that hold more than one task's share of the rows.
 
     The sample only steers how the work is divided, never the result. Hot keys beyond the largest
-    `MAX_SALTED_KEYS` are left to `lookup_join`. Task counts are powers of two, which keeps the
+    `MAX_SALTED_KEYS` are left to adaptive execution. Salt counts are powers of two, which keeps the
     expression that assigns them short.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The hash is never null, so the null group is the total and comes first.
     counts = (
-        rows.select(key)
+        rows.select(key_hash.alias("hash"))
         .sample(HOT_KEY_SAMPLE, seed=0)
-        .rollup(key)
-        .agg(F.count("*").alias("rows"), F.grouping(key).alias("is_total"))
-        .orderBy(F.desc("is_total"), F.desc("rows"))
+        .rollup("hash")
+        .agg(F.count("*").alias("rows"))
+        .where(F.col("rows") >= MIN_SAMPLED_ROWS)
+        .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
         .take(MAX_SALTED_KEYS + 1)
     )
-    if not counts:
-        return {}
-    total, *largest = counts
-    loads = {row[key]: row["rows"] * partitions / total["rows"] for row in largest}
-    return {value: 2 << math.ceil(math.log2(load)) for value, load in loads.items() if load > 1}
+    hot_keys = defaultdict(list)
+    for key in counts[1:]:
+        tasks = key.rows / counts[0].rows * _shuffle_partitions(rows)
+        if tasks > 1:
+            hot_keys[SALTS_PER_TASK << math.ceil(math.log2(tasks))].append(key.hash)
+    return hot_keys

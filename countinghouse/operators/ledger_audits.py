@@ -78,7 +78,7 @@ def infer_banks_from_partners(ledger: DataFrame) -> DataFrame:
         .where(F.col("bank").isNull())
         .select("trans_id", "account_id", "account")
     )
-    inferred = salted_join(incomplete, evidence, "account", "left")
+    inferred = salted_join(incomplete, evidence, ["account"], "left")
     return inferred.fillna(0, ["votes", "evidence_count"])
 
 
@@ -153,7 +153,7 @@ def unusual_withdrawals(
         .select("account_id", "date", "history_count", "history_total")
     )
     return (
-        lookup_join(withdrawals, unusual_days, ["account_id", "date"])
+        salted_join(withdrawals, unusual_days, ["account_id", "date"])
         .where(stands_out)
         .withColumn("history_mean", quotient(F.col("history_total"), F.col("history_count")))
         .drop("history_total")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.aggregates import total
-from countinghouse.operators.joins import lookup_join, stack
+from countinghouse.operators.joins import salted_join, stack
 
 
 def last_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
@@ -17,7 +17,7 @@ def last_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 
 def upsert(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace the rows of each key in `changes` by its change, and add those of new keys."""
-    kept = lookup_join(rows, changes.select(key), [key], "left_anti")
+    kept = salted_join(rows, changes.select(key), [key], "left_anti")
     return kept.unionByName(changes)
 
 
@@ -39,7 +39,7 @@ def merge_loan_statuses(loans: DataFrame, changes: DataFrame) -> DataFrame:
     Each row also gets its `old_status` and the `outcome` 'matched', 'inserted' or 'untouched'.
     """
     new_statuses = changes.select("loan_id", F.col("status").alias("new_status"))
-    existing = lookup_join(loans, new_statuses, ["loan_id"], "left").withColumns(
+    existing = salted_join(loans, new_statuses, ["loan_id"], "left").withColumns(
         {
             "outcome": F.when(F.col("new_status").isNull(), "untouched").otherwise("matched"),
             "old_status": F.col("status"),

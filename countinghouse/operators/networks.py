@@ -17,7 +17,8 @@ def households(clients: DataFrame, links: DataFrame) -> DataFrame:
     them rather than to each other, so a widely shared account adds only one edge per client.
     """
     people = clients.select("client_id").distinct()
-    held = lookup_join(with_values(links, "account_id"), people, ["client_id"], "left_semi")
+    pairs = with_values(links, "account_id").select("account_id", "client_id").distinct()
+    held = lookup_join(pairs, people, ["client_id"])
     first_holders = held.groupBy("account_id").agg(F.min("client_id").alias("source"))
     edges = lookup_join(held, first_holders, ["account_id"]).withColumnRenamed(
         "client_id", "target"
@@ -63,7 +64,7 @@ def bad_loan_exposure(ledger: DataFrame, loans: DataFrame, accounts: DataFrame)
     defaulters = loans.where(is_bad_loan()).select(F.col("account_id").alias("target")).distinct()
     # A path starts at a known account and only steps onto known ones, so payers need no check.
     reached = nearest_origins(
-        edges=lookup_join(steps, known, ["target"], "left_semi"),
+        edges=lookup_join(steps, known, ["target"]),
         origins=defaulters.join(known, "target").toDF("node"),
     )
     return reached.toDF("account_id", "hops", "source_account")

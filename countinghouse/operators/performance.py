@@ -7,25 +7,25 @@ from countinghouse.functions.arithmetic import percent, percent_change, quotient
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.entries import is_credit, txn_month, txn_year
 from countinghouse.operators.activity import Activity
-from countinghouse.operators.joins import count_copies, lookup_join, stack, with_values
+from countinghouse.operators.joins import count_copies, lookup_join, salted_join, stack, with_values
 from countinghouse.schemas import MONEY_TOTAL
 from countinghouse.sources.scratch import materialize
 
 KPI_GRAIN = ("txn_year", "txn_month", "bank", "account_type")
 
 
-def last_day_entries(ledger: DataFrame) -> DataFrame:
-    """The entries, of any type, on each account's last active day of each month."""
+def on_last_days(entries: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The `entries` that lie on their account's last active day of a month in `ledger`."""
     last_days = (
         with_values(ledger, "account_id", "date")
         .groupBy("account_id", month_start("date"))
         .agg(F.max("date").alias("date"))
     )
-    return lookup_join(ledger, last_days, ["account_id", "date"], "left_semi")
+    return salted_join(entries, last_days, ["account_id", "date"], "left_semi")
 
 
 def credit_balances(last_day_rows: DataFrame) -> DataFrame:
-    """The credits among `last_day_entries`, as month-end balance rows."""
+    """The credits among entries `on_last_days`, as month-end balance rows."""
     return last_day_rows.where(is_credit()).select(
         "account_id", txn_year(), txn_month(), F.col("date").alias("latest_txn_date"), "balance"
     )
@@ -37,7 +37,8 @@ def month_end_balance(ledger: DataFrame) -> DataFrame:
     A month whose last active day has no credit gives no row, and two credits give two rows. For
     exactly one balance per month, see `balances.monthly_closing_balance`.
     """
-    return credit_balances(last_day_entries(ledger))
+    credits = ledger.where(is_credit()).select("account_id", "date", "type", "balance")
+    return credit_balances(on_last_days(credits, ledger))
 
 
 def banking_kpi(activity: Activity, month_ends: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -75,7 +75,7 @@ def balance_quantiles(
     types = accounts.select("account_id", "account_type").distinct()
     estimates = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(quantiles.values())))
     return (
-        salted_join(balances, types, "account_id")
+        salted_join(balances, types, ["account_id"])
         .groupBy("account_type", "txn_year")
         .agg(
             F.count("*").alias("value_count"),

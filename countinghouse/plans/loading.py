@@ -79,9 +79,10 @@ def load_summary(warehouse: Warehouse, landing_root: str) -> DataFrame:
         name = F.lit(table.name).alias("table_name")
         nulls = F.count("*") * len(table.columns) - sum(map(F.count, table.columns))
         rows = warehouse.table(table.name).read(table.schema)
-        rejects = quarantine(warehouse, table.name).read(REJECTS)
         parts.append(rows.agg(name, F.count("*").alias("row_count"), nulls.alias("null_count")))
-        parts.append(rejects.select(name, F.lit(1).alias("rejected_count")))
+        rejects = quarantine(warehouse, table.name)
+        if rejects.exists():
+            parts.append(rejects.read(REJECTS).select(name, F.lit(1).alias("rejected_count")))
     counts = ("file_count", "row_count", "rejected_count", "null_count")
     return stack(parts).groupBy("table_name").agg(*(total(count).alias(count) for count in counts))
 

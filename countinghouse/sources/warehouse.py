@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from countinghouse.operators.joins import salted_join
 from countinghouse.sources.scratch import new_folder
 from countinghouse.sources.storage import Folder, escape_glob
 
@@ -78,17 +79,23 @@ class Table:
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The table as it is now. Later writes do not change the returned DataFrame."""
-        first, *later = self.folders()
-        key = self._key.names()
-        if not (key and later):
-            return self._read_folders([first, *later], schema)
-        rows = self._read_folders([first], schema)
+        folders, key = self.folders(), self._key.names()
+        rows = self._read_folders(folders, schema)
+        if not key or len(folders) == 1:
+            return rows
         # Folder names start with the number of the write, so the latest one sorts last.
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2)
-        changes = self._read_folders(later, rows.schema).withColumn("_folder", folder)
-        latest = changes.groupBy(key).agg(F.max("_folder").alias("_folder"))
-        changed = changes.join(latest, [*key, "_folder"], "left_semi").select(rows.columns)
-        return changed.unionByName(rows.join(latest, key, "left_anti"))
+        folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
+        latest = (
+            self._read_folders(folders[1:], rows.schema)
+            .select(*key, folder)
+            .groupBy(key)
+            .agg(F.max("_folder").alias("_latest"))
+        )
+        return (
+            salted_join(rows.select("*", folder), latest, key, "left")
+            .where(F.col("_latest").isNull() | (F.col("_latest") == F.col("_folder")))
+            .select(rows.columns)
+        )
 
     def create(self, schema: StructType) -> None:
         """Start over with an empty table. Its feeds start over too, and load every file again."""

@@ -8,7 +8,7 @@ from countinghouse.functions.entries import is_credit, is_withdrawal, txn_month,
 from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.cleaning import shift_dates
 from countinghouse.operators.history import relevant_history
-from countinghouse.operators.joins import with_values
+from countinghouse.operators.joins import count_copies, expand_copies, with_values
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -66,14 +66,14 @@ def start_transfer_matching(
     pairs, legs = transfer_table(warehouse), warehouse.table("transfer_legs")
 
     def store(delivery: DataFrame, label: str) -> None:
-        with runner.cached(delivery) as new:
+        with runner.cached(count_copies(delivery, *delivery.columns)) as new:
             stored = legs.read(new.schema) if legs.exists() else new.where(F.lit(False))
             old = relevant_history(stored, new, _TRANSFER, max_days)
             completed = _match(new, old.unionByName(new), max_days).unionByName(
                 _match(old, new, max_days)
             )
             # Pairs go first. A replay after a stop in between must not find its own legs stored.
-            pairs.append(completed, label)
+            pairs.append(expand_copies(completed), label)
             legs.append(new, label)
 
     return runner.start(_transfer_legs(ledger), store, pairs.progress_folder("ledger"), follow)
@@ -97,16 +97,16 @@ def _transfer_legs(ledger: DataFrame) -> DataFrame:
 
 def _match(sent_among: DataFrame, received_among: DataFrame, max_days: int) -> DataFrame:
     """Joins on each possible day of receipt, so legs that are far apart are never compared."""
+    days_of_receipt = F.array([F.date_add("date", days) for days in range(max_days + 1)])
     sent = sent_among.where(F.col("is_sent")).select(
         *_TRANSFER,
         F.col("trans_id").alias("sent_id"),
         F.col("date").alias("sent_date"),
-        F.explode(F.array([F.date_add("date", days) for days in range(max_days + 1)])).alias(
-            "received_date"
-        ),
+        F.col("copies").alias("sent_copies"),
+        F.explode(days_of_receipt).alias("received_date"),
     )
-    received = received_among.where(~F.col("is_sent")).select(
-        *_TRANSFER, F.col("trans_id").alias("received_id"), F.col("date").alias("received_date")
+    received = received_among.where(~F.col("is_sent")).withColumnsRenamed(
+        {"trans_id": "received_id", "date": "received_date"}
     )
     return sent.join(received, [*_TRANSFER, "received_date"]).select(
         "from_account",
@@ -116,4 +116,5 @@ def _match(sent_among: DataFrame, received_among: DataFrame, max_days: int) -> D
         "sent_date",
         "received_date",
         "amount",
+        (F.col("sent_copies") * F.col("copies")).alias("copies"),
     )

@@ -11,8 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from countinghouse.functions.dates import month_start
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.history import relevant_history
-from countinghouse.operators.joins import lookup_join
-from countinghouse.operators.performance import credit_balances, last_day_entries
+from countinghouse.operators.joins import salted_join
+from countinghouse.operators.performance import credit_balances, on_last_days
 from countinghouse.schemas import DATE, INTEGER, LEDGER, MONEY, TEXT, columns
 from countinghouse.sources.warehouse import Warehouse
 from countinghouse.streaming import runner
@@ -25,7 +25,9 @@ _KEY = ("account_id", "month")
 
 def seed_month_ends(warehouse: Warehouse, loaded_ledger: DataFrame) -> None:
     """Start the table from entries that are in no landed file. Does nothing if it exists."""
-    warehouse.table(MONTH_END_ENTRIES).seed(last_day_entries(_cleaned_entries(loaded_ledger)))
+    table, entries = warehouse.table(MONTH_END_ENTRIES), _cleaned_entries(loaded_ledger)
+    if not table.exists():
+        table.replace(on_last_days(entries, entries))
 
 
 def start_month_end_refresh(
@@ -39,9 +41,9 @@ def start_month_end_refresh(
     def merge(rows: DataFrame, label: str) -> None:
         delivered = _cleaned_entries(rows)
         stored = relevant_history(table.read(_SCHEMA), delivered, _KEY, within_days=31)
-        touched = lookup_join(stored, delivered.select(*_KEY).distinct(), _KEY, "left_semi")
+        touched = salted_join(stored, delivered.select(*_KEY).distinct(), _KEY, "left_semi")
         with runner.cached(touched.unionByName(delivered)) as candidates:
-            table.upsert(last_day_entries(candidates), label, _KEY)
+            table.upsert(on_last_days(candidates, candidates), label, _KEY)
 
     rejects = quarantine(warehouse, MONTH_END_ENTRIES)
     progress = table.progress_folder(FILE_FEED)

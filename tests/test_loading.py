@@ -123,7 +123,7 @@ def test_feeds_follow_their_folders_and_stop_alone(warehouse, landing, monkeypat
 def test_only_rows_that_the_ledger_lacks_are_inserted(
     spark, warehouse, landing, monkeypatch, broadcast_rows
 ):
-    monkeypatch.setattr("countinghouse.operators.history.BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr("countinghouse.operators.joins.BROADCAST_ROWS", broadcast_rows)
     known = {"date": "2021-10-01", "type": "Credit", "amount": 10, "balance": 5}
     warehouse.table(LEDGER.name).seed(ledger_of(spark, known, known | {"trans_id": 1}, {}))
     land(

@@ -2,13 +2,14 @@
 
 import io
 import random
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import lookup_join, salted_join
+from countinghouse.operators.joins import count_copies, expand_copies, lookup_join, salted_join
 from countinghouse.operators.sequences import filter_by_predecessor
 from countinghouse.queries import quality
 from countinghouse.queries.definitions import definition
@@ -32,8 +33,8 @@ def plan_of(result: DataFrame) -> str:
 
 
 def largest_task_share(result: DataFrame) -> float:
-    sizes = rows_of(result.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("uses")))
-    return max(row[1] for row in sizes) / sum(row[1] for row in sizes)
+    sizes = Counter(row[-1] for row in rows_of(result.select("*", F.spark_partition_id())))
+    return max(sizes.values()) / sizes.total()
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def lookup(skewed) -> DataFrame:
 
 def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(skewed, lookup, configure):
     configure(NOTHING_IS_SMALL | {"spark.sql.adaptive.enabled": "false"})
-    assert largest_task_share(salted_join(skewed, lookup, "key", "left")) < 0.12
+    assert largest_task_share(salted_join(skewed, lookup, ["key"], "left")) < 0.12
 
 
 def test_adaptive_execution_splits_a_lookup_join_but_not_a_plain_one(skewed, lookup, configure):
@@ -60,17 +61,23 @@ def test_adaptive_execution_splits_a_lookup_join_but_not_a_plain_one(skewed, loo
     }
     configure(NOTHING_IS_SMALL | tiny_partitions)
     rows = skewed.withColumn("weight", F.rand(0))
-    weighted = F.col("uses") * F.col("weight")
-    plain, split = rows.join(lookup, "key", "left"), lookup_join(rows, lookup, ["key"], "left")
-    assert largest_task_share(plain.withColumn("uses", weighted)) > 0.33
-    assert largest_task_share(split.withColumn("uses", weighted)) < 0.12
+    assert largest_task_share(rows.join(lookup, "key", "left")) > 0.33
+    assert largest_task_share(lookup_join(rows, lookup, ["key"], "left")) < 0.12
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_balanced_joins_give_the_rows_of_a_plain_join(skewed, lookup, how):
     expected = rows_of(skewed.join(lookup, "key", how))
     assert_same_rows(rows_of(lookup_join(skewed, lookup, ["key"], how)), expected)
-    assert_same_rows(rows_of(salted_join(skewed, lookup, "key", how)), expected)
+    assert_same_rows(rows_of(salted_join(skewed, lookup, ["key"], how)), expected)
+
+
+def test_copies_are_restored_by_many_tasks(skewed, configure, monkeypatch):
+    configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr("countinghouse.operators.joins.REPEATS_PER_TASK", 700)
+    restored = expand_copies(count_copies(skewed, "key"))
+    assert_same_rows(rows_of(restored), rows_of(skewed))
+    assert largest_task_share(restored) < 0.12
 
 
 def test_predecessors_are_found_across_ranges(spark, configure):
