@@ -2,16 +2,21 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
+def run_together[Result](spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run all jobs at once. A failure is raised only after all of them have ended."""
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        runs = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    return [run.result() for run in runs]
+
+
 def run_for_each[Item, Result](
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Run `job` on every item at once. A failure is raised only after all jobs have ended."""
-    items = list(items)
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-    return [run.result() for run in runs]
+    """Run `job` on every item at once."""
+    return run_together(spark, *(partial(job, item) for item in items))

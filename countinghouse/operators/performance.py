@@ -9,7 +9,6 @@ from countinghouse.functions.entries import is_credit, txn_month, txn_year
 from countinghouse.operators.activity import Activity
 from countinghouse.operators.joins import count_copies, lookup_join, salted_join, stack, with_values
 from countinghouse.schemas import MONEY_TOTAL
-from countinghouse.sources.scratch import materialize
 
 KPI_GRAIN = ("txn_year", "txn_month", "bank", "account_type")
 
@@ -41,15 +40,16 @@ def month_end_balance(ledger: DataFrame) -> DataFrame:
     return credit_balances(on_last_days(credits, ledger))
 
 
-def banking_kpi(activity: Activity, month_ends: DataFrame, accounts: DataFrame) -> DataFrame:
+def banking_kpi(activity: Activity, months: DataFrame) -> DataFrame:
     """Accounts, transactions, deposit shares and balances per month, bank and account type.
 
     The figures describe pairs: each month-end row with every entry in its account's whole history,
     and with every row of that account. The month is that of the month-end row and the bank that of
     the entry, so an entry counts in many months and shares can exceed 100. For each entry counted
     once, see `trends.monthly_activity_kpi`.
+
+    `months` comes from `account_months`. It is read twice, so it should be stored.
     """
-    months = materialize(account_months(month_ends, accounts), "account-months")
     per_account = activity.per_account.join(months, "account_id").select(
         *KPI_GRAIN,
         "account_id",

@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.concurrency import run_for_each, run_together
 from countinghouse.operators import accounts, cards, costs, demographics, loans, performance
 from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.joins import stack
-from countinghouse.plans.concurrency import run_for_each
 from countinghouse.sources.bank import Bank
+from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
 
 # The KPI tables, each with the column whose sum serves as its control total.
@@ -33,11 +34,15 @@ def build_kpi_tables(
     `clients` and `ledger` are the cleaned tables; the others come from `bank`. A table whose build
     fails keeps its earlier content.
     """
-    month_ends = warehouse.store("month_end_balance", performance.month_end_balance(ledger))
-    activity = summarize_activity(ledger)
+    month_ends, activity = run_together(
+        bank.spark,
+        lambda: warehouse.store("month_end_balance", performance.month_end_balance(ledger)),
+        lambda: summarize_activity(ledger),
+    )
+    months = materialize(performance.account_months(month_ends, bank.accounts), "account-months")
     holdings = cards.client_card_holdings(bank.links, bank.cards, clients)
     results = {
-        "banking_kpi": performance.banking_kpi(activity, month_ends, bank.accounts),
+        "banking_kpi": performance.banking_kpi(activity, months),
         "card_txns_per_client": cards.txns_per_client(activity, holdings),
         "demographic_kpi": demographics.demographic_kpi(clients, bank.districts),
         "account_usage": accounts.account_usage(ledger, bank.accounts),

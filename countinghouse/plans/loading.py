@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.concurrency import run_for_each
 from countinghouse.functions.aggregates import total
 from countinghouse.operators.joins import stack, with_values
-from countinghouse.plans.concurrency import run_for_each
 from countinghouse.schemas import BASE_TABLES, LEDGER, BaseTable
 from countinghouse.sources import catalog
 from countinghouse.sources.bank import Bank

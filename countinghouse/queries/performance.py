@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from countinghouse.concurrency import run_together
 from countinghouse.operators import performance, sketches, trends
 from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.cleaning import age_year, clean_ledger, set_ages
 from countinghouse.plans import kpis
 from countinghouse.sources.bank import Bank
+from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
 
 
@@ -96,5 +98,12 @@ def _kpi_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFram
 
 
 def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    ledger, month_ends, accounts = _kpi_inputs(spark, data_dir)
-    return performance.banking_kpi(summarize_activity(ledger), month_ends, accounts)
+    bank = Bank(spark, data_dir)
+    ledger = clean_ledger(bank.ledger)
+
+    def summarize_months() -> DataFrame:
+        month_ends = performance.month_end_balance(ledger)
+        return materialize(performance.account_months(month_ends, bank.accounts), "account-months")
+
+    activity, months = run_together(spark, lambda: summarize_activity(ledger), summarize_months)
+    return performance.banking_kpi(activity, months)

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Hash instead of sorting where one side's partitions are measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A small delivery is cached in few partitions, not in as many as a large shuffle needs.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # Sketches per bank and month fit in memory, but exceed the default of 128 groups per task.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "8192",
     # Streams and graph steps repeat their plans. These let them reuse the compiled code.

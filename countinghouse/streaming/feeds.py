@@ -3,11 +3,14 @@
 Files are known by their path and must not change once they have landed.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from countinghouse.concurrency import run_for_each
 from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import null_safe_join
 from countinghouse.schemas import BASE_TABLES, LEDGER, TEXT, BaseTable, columns
@@ -70,7 +73,10 @@ def start_feeds(
     warehouse: Warehouse, landing_root: str, follow: bool = False
 ) -> dict[str, StreamingQuery]:
     """One feed per base table, by table name. Each keeps its own progress and can stop alone."""
-    return {table.name: start_feed(warehouse, landing_root, table, follow) for table in BASE_TABLES}
+    started = run_for_each(
+        warehouse.spark, partial(start_feed, warehouse, landing_root, follow=follow), BASE_TABLES
+    )
+    return {table.name: feed for table, feed in zip(BASE_TABLES, started, strict=True)}
 
 
 def start_new_entries_feed(

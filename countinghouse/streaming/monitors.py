@@ -96,25 +96,38 @@ def _transfer_legs(ledger: DataFrame) -> DataFrame:
 
 
 def _match(sent_among: DataFrame, received_among: DataFrame, max_days: int) -> DataFrame:
-    """Joins on each possible day of receipt, so legs that are far apart are never compared."""
-    days_of_receipt = F.array([F.date_add("date", days) for days in range(max_days + 1)])
+    """Joins within short periods, so legs that are far apart are never compared.
+
+    A credit falls into the period of its withdrawal or the next one.
+    """
+    own_period, last_period = (
+        F.floor((F.unix_date("date") + days) / (max_days + 1)) for days in (0, max_days)
+    )
     sent = sent_among.where(F.col("is_sent")).select(
         *_TRANSFER,
+        F.explode(F.sequence(own_period, last_period)).alias("period"),
         F.col("trans_id").alias("sent_id"),
         F.col("date").alias("sent_date"),
         F.col("copies").alias("sent_copies"),
-        F.explode(days_of_receipt).alias("received_date"),
     )
-    received = received_among.where(~F.col("is_sent")).withColumnsRenamed(
-        {"trans_id": "received_id", "date": "received_date"}
+    received = received_among.where(~F.col("is_sent")).select(
+        *_TRANSFER,
+        own_period.alias("period"),
+        F.col("trans_id").alias("received_id"),
+        F.col("date").alias("received_date"),
+        F.col("copies").alias("received_copies"),
     )
-    return sent.join(received, [*_TRANSFER, "received_date"]).select(
-        "from_account",
-        "to_account",
-        "sent_id",
-        "received_id",
-        "sent_date",
-        "received_date",
-        "amount",
-        (F.col("sent_copies") * F.col("copies")).alias("copies"),
+    return (
+        sent.join(received, [*_TRANSFER, "period"])
+        .where(F.datediff("received_date", "sent_date").between(0, max_days))
+        .select(
+            "from_account",
+            "to_account",
+            "sent_id",
+            "received_id",
+            "sent_date",
+            "received_date",
+            "amount",
+            (F.col("sent_copies") * F.col("received_copies")).alias("copies"),
+        )
     )

@@ -37,8 +37,8 @@ def credit(day: str, balance: int, **rest) -> dict:
 
 
 def kpi_of(ledger, account_rows):
-    month_ends = performance.month_end_balance(ledger)
-    return performance.banking_kpi(summarize_activity(ledger), month_ends, account_rows)
+    months = performance.account_months(performance.month_end_balance(ledger), account_rows)
+    return performance.banking_kpi(summarize_activity(ledger), months)
 
 
 def test_dates_move_before_banks_are_filled(spark):
