@@ -185,7 +185,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         if "year" not in inspect.signature(QUERIES[args.name]).parameters:
             parser.error(f"{args.name} takes no --year")
     spark = build_session(local_settings(args.local) if args.local else None)
-    result = args.run(spark, args)
+    try:
+        result = args.run(spark, args)
+    except FileNotFoundError as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
     if result is None:
         return
     if args.output:

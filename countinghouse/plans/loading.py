@@ -10,7 +10,7 @@ from countinghouse.schemas import BASE_TABLES, LEDGER, BaseTable
 from countinghouse.sources import catalog
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.delimited import REJECTS
-from countinghouse.sources.landing import list_files
+from countinghouse.sources.landing import list_files, require_root
 from countinghouse.sources.warehouse import Warehouse
 from countinghouse.streaming.feeds import quarantine, start_feed, start_feeds, traced_schema
 from countinghouse.streaming.runner import wait_for
@@ -59,6 +59,7 @@ def load_new_files(warehouse: Warehouse, landing_root: str) -> None:
 
 def load_base_tables(warehouse: Warehouse, landing_root: str, database: str) -> DataFrame:
     """Build the database from nothing but the landing folders, and return `load_summary`."""
+    require_root(warehouse.spark, landing_root)
     catalog.create_database(warehouse, database)
     create_base_tables(warehouse)
     load_new_files(warehouse, landing_root)

@@ -19,12 +19,19 @@ LANDED_LINES = columns(
 ANY_AGE = "365000d"
 
 
+def require_root(spark: SparkSession, root: str) -> None:
+    """Fail if `root` is missing, so that a mistyped path is not taken for an empty folder."""
+    if not Folder(spark, root).exists():
+        raise FileNotFoundError(f"there is no folder {root}")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, with its top folder, size and time of last change in UTC.
 
     No file is opened. Like every Spark reader, this passes over empty files and names that start
     with a dot or an underscore.
     """
+    require_root(spark, root)
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     return (
         files.load(escape_glob(root))
@@ -50,6 +57,7 @@ def lines_for(lines: DataFrame, table: BaseTable) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """All files under `root`, in the form of `LANDED_LINES`."""
+    require_root(spark, root)
     text = spark.read.text(escape_glob(root), recursiveFileLookup=True)
     arrived_at = _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at")
     scanned = materialize(with_positions(text.select(*_line_columns(), arrived_at)), "lines")
@@ -61,6 +69,7 @@ def stream_lines(spark: SparkSession, root: str, folder: str, batch_bytes: int)
 
     Each batch can be given to `with_positions` and then to `number_lines`.
     """
+    require_root(spark, root)
     # As a pattern, the folder need not exist yet.
     pattern = f"{escape_glob(root)}/{{{escape_glob(folder)}}}"
     reader = spark.readStream.options(maxFileAge=ANY_AGE, maxBytesPerTrigger=batch_bytes)

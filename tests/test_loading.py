@@ -100,6 +100,13 @@ def test_the_load_job_builds_the_database_afresh(spark, warehouse, landing):
     ]
 
 
+def test_a_mistyped_landing_root_leaves_the_tables_alone(spark, warehouse, landing):
+    warehouse.table(LEDGER.name).seed(ledger_of(spark, {}))
+    with pytest.raises(FileNotFoundError):
+        loading.load_base_tables(warehouse, f"{landing}-typo", "loaded")
+    assert loaded_ids(warehouse) == [1]
+
+
 def test_feeds_follow_their_folders_and_stop_alone(warehouse, landing, monkeypatch):
     monkeypatch.setattr(runner, "POLL_INTERVAL", "200 milliseconds")
     running = feeds.start_feeds(warehouse, str(landing), follow=True)
