@@ -31,13 +31,17 @@ class FeeSchedule:
         """The cost of each entry, from its `type`, `amount` and `operation`. It is never null."""
         types = [(F.col("type") == name, fee) for name, fee in self.by_type.items()]
         bands = [(F.col("amount") <= bound, fee) for bound, fee in self.by_amount]
-        operations = [(F.col("operation") == name, fee) for name, fee in self.by_operation.items()]
         return (
             _first_charge(types, self.other_type)
             + _first_charge(bands, self.other_amount)
-            + _first_charge(operations, Decimal(0))
+            + self.operation_charge("operation")
         ).cast(COST)
 
+    def operation_charge(self, column: str) -> Column:
+        """The charge for the operation that `column` names, 0 for an unknown one."""
+        operations = [(F.col(column) == name, fee) for name, fee in self.by_operation.items()]
+        return _first_charge(operations, Decimal(0))
+
     def is_high_cost(self) -> Column:
         return self.cost() >= F.lit(self.high_cost_from)
 

@@ -7,7 +7,7 @@ from countinghouse import labels
 from countinghouse.functions.arithmetic import quotient
 from countinghouse.functions.dates import month_start
 from countinghouse.functions.entries import is_client_activity, latest_date
-from countinghouse.functions.fees import COST, STANDARD_FEES, FeeSchedule
+from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.accounts import owners
 from countinghouse.operators.costs import high_cost_clients, high_cost_usage
 from countinghouse.operators.demographics import age_band
@@ -42,17 +42,8 @@ def cheaper_channel_offers(
         .agg(latest.alias("latest"))
         .select("client_id", "latest.*")
     )
-    charge = F.map_from_arrays(
-        F.lit(list(fees.by_operation)),
-        F.array([F.lit(fee).cast(COST) for fee in fees.by_operation.values()]),
-    )
-    current_charge, offered_charge = (
-        F.zeroifnull(F.try_element_at(charge, operation)) for operation in (
-            "top_operation",
-            "method",
-        )
-    )
-    saving = ((current_charge - offered_charge) * F.col("top_operation_count")).cast(MONEY_TOTAL)
+    cheaper_by = fees.operation_charge("top_operation") - fees.operation_charge("method")
+    saving = (cheaper_by * F.col("top_operation_count")).cast(MONEY_TOTAL)
     best = F.max(F.struct("adoption_probability", "yearly_saving", "method"))
     return (
         targets.join(adoption_probabilities(ledger, links, clients), "client_id")
@@ -68,10 +59,8 @@ def cheaper_channel_offers(
             F.col("best.method").alias("offered_method"),
             "best.adoption_probability",
             "best.yearly_saving",
-            (F.col("best.adoption_probability") * F.col("best.yearly_saving")).alias(
-                "expected_saving"
-            ),
         )
+        .withColumn("expected_saving", F.col("adoption_probability") * F.col("yearly_saving"))
     )
 
 

@@ -71,12 +71,34 @@ def salary_bonus(
             "account_type",
         )
     )
-    is_salary_account = F.col("account_type") == labels.SALARY_ACCOUNT
-    bonus = F.col("avg_balance").cast(BONUS)
-    for floor, rate in sorted(rates.items()):
-        earned = (F.col("year_blnc") * F.lit(rate)).cast(BONUS)
-        bonus = F.when(is_salary_account & (F.col("avg_balance") > floor), earned).otherwise(bonus)
-    return years.withColumn("bonus_salaried_account", bonus)
+    rate = _bonus_rate("avg_balance", rates)
+    earns_bonus = (F.col("account_type") == labels.SALARY_ACCOUNT) & (rate > 0)
+    bonus = F.when(earns_bonus, F.col("year_blnc") * rate).otherwise(F.col("avg_balance"))
+    return years.withColumn("bonus_salaried_account", bonus.cast(BONUS))
+
+
+def bonus_tier_moves(
+    bonuses: DataFrame, daily_balances: DataFrame, rates: Mapping[int, Decimal] = BONUS_RATES
+) -> DataFrame:
+    """How salary accounts would change bonus tier if their time-weighted mean balance decided it.
+
+    Takes `salary_bonus` and `balances.average_daily_balance`. Gives one row per year and pair of
+    rates, where 0 means no bonus, with the bonuses really due at each rate.
+    """
+    rated = (
+        bonuses.where(F.col("account_type") == labels.SALARY_ACCOUNT)
+        .withColumnRenamed("year_x", "balance_year")
+        .join(daily_balances, ["account_id", "balance_year"])
+        .where(F.col("year_blnc").isNotNull())
+        .withColumn("rate", _bonus_rate("avg_balance", rates))
+        .withColumn("time_weighted_rate", _bonus_rate("avg_daily_balance", rates))
+    )
+    base = F.col("year_blnc")
+    return rated.groupBy("balance_year", "rate", "time_weighted_rate").agg(
+        F.count("*").alias("account_count"),
+        F.sum(base * F.col("rate")).cast(BONUS).alias("bonus_total"),
+        F.sum(base * F.col("time_weighted_rate")).cast(BONUS).alias("time_weighted_total"),
+    )
 
 
 def dormant_accounts(ledger: DataFrame, accounts: DataFrame, max_idle_days: int = 180) -> DataFrame:
@@ -129,3 +151,10 @@ def owners(links: DataFrame) -> DataFrame:
     """The distinct pairs of `account_id` and owning `client_id`."""
     pairs = links.where(F.col("type") == labels.OWNER).select("account_id", "client_id")
     return with_values(pairs, "account_id", "client_id").distinct()
+
+
+def _bonus_rate(mean_balance: str, rates: Mapping[int, Decimal]) -> Column:
+    applicable = F.lit(Decimal(0))
+    for floor, rate in sorted(rates.items()):
+        applicable = F.when(F.col(mean_balance) > floor, rate).otherwise(applicable)
+    return applicable

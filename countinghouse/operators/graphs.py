@@ -7,11 +7,13 @@ part of one step. No node's neighbours are ever gathered in one place, so hubs a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import lookup_join, stack
-from countinghouse.sources.scratch import materialize, materialize_and_measure
+from countinghouse.operators.joins import lookup_join, shuffle_partitions, stack
+from countinghouse.sources.scratch import cached, materialize, materialize_and_measure
 
 # A search merges its levels into one table at this many, so that its plan stays small.
 MAX_SEPARATE_LEVELS = 6
+# The edges that leave a hub are divided into slices of about this many.
+EDGES_PER_SLICE = 1000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -62,33 +64,58 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     while a step is written. So a step is a single job, with one join and one aggregate.
     """
     edges = materialize(edges, "edges")
-    ends = stack(
-        [edges.select(F.col("source").alias("node")), edges.withColumn("node", F.col("target"))]
-    )
-    nodes, node_count = materialize_and_measure(
-        ends.groupBy("node").agg(F.count("target").alias("in_degree")), "nodes", F.count("*")
-    )
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    share = (damping * F.col("weight") / F.col("outgoing")).alias("share")
-    shares = materialize(
-        lookup_join(edges, outgoing, ["source"]).select("source", "target", share), "shares"
-    )
-    inflows = nodes.select("node", F.lit(0.0).alias("inflow"))
+    nodes, node_count = materialize_and_measure(_describe_nodes(edges), "nodes", F.count("*"))
+    inflows = nodes.select("node", "slices", F.lit(0.0).alias("inflow"))
     base = 1 / max(node_count, 1)
-    for _ in range(iterations if node_count else 0):
-        score = base + F.zeroifnull("inflow")
-        flows = (
-            lookup_join(shares, inflows.withColumnRenamed("node", "source"), ["source"], "left")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(score * F.col("share")).alias("inflow"))
-        )
-        inflows, total_inflow = materialize_and_measure(flows, "inflows", F.sum("inflow"))
-        base = (1 - total_inflow) / node_count
+    with cached(_partitioned_shares(edges, nodes)) as shares:
+        for _ in range(iterations if node_count else 0):
+            senders = inflows.select(
+                F.col("node").alias("source"),
+                F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
+                "inflow",
+            )
+            sent = damping * (base + F.zeroifnull("inflow")) * F.col("share")
+            received = (
+                shares.join(senders, ["source", "slice"], "left")
+                .groupBy(F.col("target").alias("node"), F.col("target_slices").alias("slices"))
+                .agg(F.sum(sent).alias("inflow"))
+            )
+            inflows, total_inflow = materialize_and_measure(received, "inflows", F.sum("inflow"))
+            base = (1 - total_inflow) / node_count
     return nodes.join(inflows, "node", "left").select(
         "node", (base + F.zeroifnull("inflow")).alias("score"), "in_degree"
     )
 
 
+def _describe_nodes(edges: DataFrame) -> DataFrame:
+    """Each node's `in_degree`. If edges leave it, also their `out_weight` and their `slices`."""
+    leaving = edges.select(F.col("source").alias("node"), "weight")
+    arriving = edges.select(F.col("target").alias("node"))
+    return (
+        stack([leaving, arriving])
+        .groupBy("node")
+        .agg(
+            F.count_if(F.col("weight").isNull()).alias("in_degree"),
+            F.sum("weight").alias("out_weight"),
+            F.nullifzero(F.ceil(F.count("weight") / EDGES_PER_SLICE)).alias("slices"),
+        )
+    )
+
+
+def _partitioned_shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each edge's `share` of its source's score, partitioned so that steps only move the scores."""
+    sources = nodes.select(F.col("node").alias("source"), "out_weight", "slices")
+    targets = nodes.select(F.col("node").alias("target"), F.col("slices").alias("target_slices"))
+    shares = lookup_join(lookup_join(edges, sources, ["source"]), targets, ["target"]).select(
+        "source",
+        F.pmod(F.xxhash64("target"), F.col("slices")).alias("slice"),
+        "target",
+        "target_slices",
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+    )
+    return materialize(shares, "shares").repartition(shuffle_partitions(edges), "source", "slice")
+
+
 def _store_proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     """Store each undirected edge once, without loops, and count them."""
     proper = edges.where(F.col("source") != F.col("target")).select(

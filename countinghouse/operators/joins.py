@@ -48,7 +48,7 @@ def expand_copies(rows: DataFrame) -> DataFrame:
     portions = rows.withColumn("_first", F.explode(starts))
     last = F.least(F.col("copies"), F.col("_first") + (REPEATS_PER_TASK - 1))
     return (
-        portions.repartition(_shuffle_partitions(rows), *portions.columns)
+        portions.repartition(shuffle_partitions(rows), *portions.columns)
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
         .drop("copies", "_first", "_copy")
     )
@@ -110,12 +110,12 @@ def salted_join(
     return lookup_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _joinable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    return with_values(rows, *keys) if how in ("inner", "left_semi") else rows
+def shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _joinable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return with_values(rows, *keys) if how in ("inner", "left_semi") else rows
 
 
 def _hot_keys_by_salt_count(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
@@ -137,7 +137,7 @@ def _hot_keys_by_salt_count(rows: DataFrame, key_hash: Column) -> dict[int, list
     )
     hot_keys = defaultdict(list)
     for key in counts[1:]:
-        tasks = key.rows / counts[0].rows * _shuffle_partitions(rows)
+        tasks = key.rows / counts[0].rows * shuffle_partitions(rows)
         if tasks > 1:
             hot_keys[SALTS_PER_TASK << math.ceil(math.log2(tasks))].append(key.hash)
     return hot_keys

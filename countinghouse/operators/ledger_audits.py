@@ -5,11 +5,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from countinghouse.functions.aggregates import heaviest
+from countinghouse.functions.aggregates import heaviest, total
 from countinghouse.functions.arithmetic import quotient
 from countinghouse.functions.dates import month_number, month_start
-from countinghouse.functions.entries import is_credit, is_withdrawal
+from countinghouse.functions.entries import is_credit, is_withdrawal, txn_year
 from countinghouse.operators.activity import mark_repeated_ids
+from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.joins import count_copies, lookup_join, salted_join, with_values
 from countinghouse.operators.sequences import filter_by_predecessor
 from countinghouse.schemas import MONEY_TOTAL
@@ -62,9 +63,9 @@ def balance_breaks(ledger: DataFrame) -> DataFrame:
     )
 
 
-def infer_banks_from_partners(ledger: DataFrame) -> DataFrame:
-    """For entries that name the other account but no bank: the bank most often given for it."""
-    evidence = (
+def partner_banks(ledger: DataFrame) -> DataFrame:
+    """Per other-side `account`: the bank most often given for it, and the evidence for that."""
+    return (
         count_copies(with_values(ledger, "account", "bank"), "account", "bank", name="entries")
         .groupBy("account")
         .agg(
@@ -73,15 +74,44 @@ def infer_banks_from_partners(ledger: DataFrame) -> DataFrame:
             F.sum("entries").alias("evidence_count"),
         )
     )
+
+
+def infer_banks_from_partners(ledger: DataFrame) -> DataFrame:
+    """The entries that name the other account but no bank, with their `partner_banks`."""
     incomplete = (
         with_values(ledger, "account")
         .where(F.col("bank").isNull())
         .select("trans_id", "account_id", "account")
     )
-    inferred = salted_join(incomplete, evidence, ["account"], "left")
+    inferred = salted_join(incomplete, partner_banks(ledger), ["account"], "left")
     return inferred.fillna(0, ["votes", "evidence_count"])
 
 
+def audit_bank_fill(loaded_ledger: DataFrame) -> DataFrame:
+    """Per corrected year: the entries without a bank, and whether partners bear out its default.
+
+    `recoverable` entries have a partner whose bank other entries name. They are `contradicted` if
+    cleaning gives them a different one.
+    """
+    missing = loaded_ledger.where(F.col("bank").isNull())
+    per_partner = (
+        clean_ledger(missing)
+        .groupBy(txn_year(), F.col("bank").alias("default_bank"), "account")
+        .agg(F.count("*").alias("entries"))
+    )
+    inferred, entries = F.col("inferred_bank"), F.col("entries")
+    return (
+        per_partner.join(partner_banks(loaded_ledger), "account", "left")
+        .groupBy("txn_year", "default_bank")
+        .agg(
+            F.sum(entries).alias("missing"),
+            total(F.when(inferred.isNotNull(), entries)).alias("recoverable"),
+            total(F.when(inferred != F.col("default_bank"), entries)).alias("contradicted"),
+        )
+        .orderBy(F.asc_nulls_last("txn_year"))
+    )
+
+
 def reconcile_standing_orders(orders: DataFrame, ledger: DataFrame) -> DataFrame:
     """How often each standing order was paid, and how many months in between were skipped.
 

@@ -26,6 +26,15 @@ def salary_bonus(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return Warehouse(spark, warehouse_dir).store("salary_bonus", bonuses)
 
 
+def bonus_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the salary bonus costs per tier, and would cost with time-weighted balances."""
+    bank = Bank(spark, data_dir)
+    ledger = clean_ledger(bank.ledger)
+    return accounts.bonus_tier_moves(
+        accounts.salary_bonus(ledger, bank.accounts), balances.average_daily_balance(ledger)
+    )
+
+
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts on which the client has done nothing for more than 180 days."""
     bank = Bank(spark, data_dir)

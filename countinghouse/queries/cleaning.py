@@ -43,3 +43,8 @@ def dedup_transactions(
 def impute_bank_by_partner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover missing banks from other entries that name the same other-side account."""
     return ledger_audits.infer_banks_from_partners(Bank(spark, data_dir).ledger)
+
+
+def bank_fill_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per year, how often the default bank contradicts what other entries say about a partner."""
+    return ledger_audits.audit_bank_fill(Bank(spark, data_dir).ledger)

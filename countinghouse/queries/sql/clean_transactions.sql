@@ -1,7 +1,2 @@
-SELECT t.* REPLACE (coalesce(t.bank, defaults.bank) AS bank)
-FROM $shift_txn_years t
-LEFT JOIN (
-    -- The bank assumed for an entry that names none, by corrected year.
-    VALUES (2017, 'ADB Bank'), (2018, 'Southern Bank'), (2019, 'Northern Bank'),
-           (2021, 'DBS Bank'), (2022, 'Sky Bank')
-) defaults (year, bank) ON year(t.date) = defaults.year
+SELECT t.* REPLACE (coalesce(bank, default_bank) AS bank)
+FROM $shift_txn_years t LEFT JOIN $default_banks d ON year(t.date) = d.year

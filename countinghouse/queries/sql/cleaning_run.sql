@@ -4,12 +4,10 @@ WITH cleaned AS (
     FROM $clean_transactions
     GROUP BY ALL
 ), loaded AS (
-    SELECT coalesce(year(date) BETWEEN 2016 AND 2021, false) AS moves,
-           year(date) + moves::INT AS txn_year,
-           bank IS NULL AS lacked_bank,
-           coalesce(bank, MAP {2017: 'ADB Bank', 2018: 'Southern Bank', 2019: 'Northern Bank',
-                               2021: 'DBS Bank', 2022: 'Sky Bank'}[txn_year]) AS cleaned_bank
-    FROM bank_txn
+    SELECT moves, year(date) + moves::INT AS txn_year, bank IS NULL AS lacked_bank,
+           coalesce(bank, default_bank) AS cleaned_bank
+    FROM (SELECT *, year(date) BETWEEN 2016 AND 2021 AS moves FROM bank_txn)
+    LEFT JOIN $default_banks d ON d.year = year(date) + moves::INT
 )
 SELECT c.txn_year, c.bank, row_count,
        count(*) FILTER (moves) AS shifted_count,

@@ -1,12 +1,4 @@
-WITH votes AS (
-    SELECT account, bank, count(*) AS votes FROM bank_txn WHERE bank IS NOT NULL GROUP BY ALL
-), winners AS (
-    SELECT *, sum(votes) OVER (PARTITION BY account) AS evidence
-    FROM votes
-    QUALIFY row_number() OVER (PARTITION BY account ORDER BY votes DESC, bank) = 1
-)
-SELECT trans_id, account_id, t.account, w.bank AS inferred_bank,
+SELECT trans_id, account_id, account, inferred_bank,
        coalesce(votes, 0) AS votes, coalesce(evidence, 0)::BIGINT AS evidence_count
-FROM bank_txn t
-LEFT JOIN winners w ON t.account = w.account
-WHERE t.bank IS NULL AND t.account IS NOT NULL
+FROM bank_txn LEFT JOIN $partner_banks USING (account)
+WHERE bank IS NULL AND account IS NOT NULL

@@ -6,11 +6,8 @@ WITH years AS (
 ), means AS (
     SELECT *, (sign(year_blnc) * (((200 * abs(year_blnc))::HUGEINT + n) // (2 * n)))::DECIMAL(36, 0) * 0.01 AS mean
     FROM years
-), tiers (above, rate) AS (
-    -- Bonus rates by the mean balance that must be exceeded.
-    VALUES (20000, 0.02), (40000, 0.03), (60000, 0.04), (80000, 0.05)
 )
 SELECT account_id, year_x, mean::DECIMAL(18, 2) AS avg_balance, year_blnc, account_type,
-       coalesce(year_blnc * (SELECT max(rate) FROM tiers WHERE mean > above AND account_type = 'Salary account'),
+       coalesce(year_blnc * (SELECT max(rate) FROM $bonus_rates WHERE mean > above AND account_type = 'Salary account'),
                 mean::DECIMAL(38, 4)) AS bonus_salaried_account
 FROM means

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -48,3 +50,12 @@ def materialize_and_measure(
     observation = Observation()
     stored = materialize(rows.observe(observation, measure.alias("value")), purpose)
     return stored, observation.get["value"] or 0
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors for a while. Lost blocks are computed again from their files."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -16,6 +16,7 @@ from countinghouse.operators.joins import null_safe_join
 from countinghouse.schemas import BASE_TABLES, LEDGER, TEXT, BaseTable, columns
 from countinghouse.sources.delimited import Layout, accepted_lines, parse_lines, rejected_lines
 from countinghouse.sources.landing import index_blocks, number_lines, stream_lines, with_positions
+from countinghouse.sources.scratch import cached
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -49,8 +50,8 @@ def start_file_stream(
 
     def split_and_store(delivery: DataFrame, label: str) -> None:
         with (
-            runner.cached(with_positions(delivery)) as positioned,
-            runner.cached(index_blocks(positioned, landing_root)) as blocks,
+            cached(with_positions(delivery)) as positioned,
+            cached(index_blocks(positioned, landing_root)) as blocks,
         ):
             numbered = number_lines(positioned, blocks)
             rejects.append(rejected_lines(numbered), label)

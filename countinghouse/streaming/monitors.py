@@ -9,6 +9,7 @@ from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.cleaning import shift_dates
 from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import count_copies, expand_copies, with_values
+from countinghouse.sources.scratch import cached
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -66,7 +67,7 @@ def start_transfer_matching(
     pairs, legs = transfer_table(warehouse), warehouse.table("transfer_legs")
 
     def store(delivery: DataFrame, label: str) -> None:
-        with runner.cached(count_copies(delivery, *delivery.columns)) as new:
+        with cached(count_copies(delivery, *delivery.columns)) as new:
             stored = legs.read(new.schema) if legs.exists() else new.where(F.lit(False))
             old = relevant_history(stored, new, _TRANSFER, max_days)
             completed = _match(new, old.unionByName(new), max_days).unionByName(

@@ -14,8 +14,8 @@ from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import salted_join
 from countinghouse.operators.performance import credit_balances, on_last_days
 from countinghouse.schemas import DATE, INTEGER, LEDGER, MONEY, TEXT, columns
+from countinghouse.sources.scratch import cached
 from countinghouse.sources.warehouse import Warehouse
-from countinghouse.streaming import runner
 from countinghouse.streaming.feeds import FILE_FEED, quarantine, start_file_stream
 
 MONTH_END_ENTRIES = "month_end_entries"
@@ -42,7 +42,7 @@ def start_month_end_refresh(
         delivered = _cleaned_entries(rows)
         stored = relevant_history(table.read(_SCHEMA), delivered, _KEY, within_days=31)
         touched = salted_join(stored, delivered.select(*_KEY).distinct(), _KEY, "left_semi")
-        with runner.cached(touched.unionByName(delivered)) as candidates:
+        with cached(touched.unionByName(delivered)) as candidates:
             table.upsert(on_last_days(candidates, candidates), label, _KEY)
 
     rejects = quarantine(warehouse, MONTH_END_ENTRIES)

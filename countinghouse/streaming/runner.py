@@ -85,15 +85,6 @@ def wait_for(*queries: StreamingQuery) -> None:
             wait_for(*queries[1:])
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Compute a delivery once for several uses. Lost blocks are computed again from its files."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]

@@ -24,7 +24,8 @@ def edges_of(spark, pairs):
     return frame(spark, columns(source=INTEGER, target=INTEGER), *rows)
 
 
-def test_flow_rank_is_twenty_steps_of_page_rank(spark, data_dir):
+def test_flow_rank_is_twenty_steps_of_page_rank(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("countinghouse.operators.graphs.EDGES_PER_SLICE", 5)
     payments = fetch(data_dir, PAYMENTS)
     nodes = {node for payer, payee, _ in payments for node in (payer, payee)}
     paid = Counter()
