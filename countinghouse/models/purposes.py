@@ -14,11 +14,12 @@ from countinghouse.models.features import level
 from countinghouse.operators.joins import count_copies, salted_join, with_values
 
 PARTNER = "partner"
+ANYTHING = "anything"
 
 
 def train(ledger: DataFrame) -> DataFrame:
     """Learn the rules from the entries that have a standard purpose."""
-    contexts = _contexts()
+    contexts = _contexts() | {ANYTHING: F.lit(0).cast("long")}
     sightings = (
         ledger.where(F.col("purpose").isin(*labels.PURPOSES))
         .withColumns(contexts)
@@ -44,7 +45,9 @@ def predict(ledger: DataFrame, model: DataFrame) -> DataFrame:
             guessed = salted_join(guessed, rules, ["context"], "left")
         else:
             guessed = guessed.join(F.broadcast(rules), "context", "left")
-    return guessed.select(*ledger.columns, F.coalesce(*contexts).alias("predicted_purpose"))
+    most_frequent = model.where(F.col("kind") == ANYTHING).select("purpose").scalar()
+    prediction = F.coalesce(*contexts, most_frequent)
+    return guessed.select(*ledger.columns, prediction.alias("predicted_purpose"))
 
 
 def _contexts() -> dict[str, Column]:
@@ -62,7 +65,6 @@ def _contexts() -> dict[str, Column]:
         PARTNER: F.when(F.col("account").isNotNull(), F.xxhash64("account", entry_type, size)),
         "channel_and_size": F.xxhash64(*channel, size),
         "channel": F.xxhash64(*channel),
-        "anything": F.lit(0).cast("long"),
     }
 
 

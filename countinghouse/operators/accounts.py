@@ -10,7 +10,7 @@ from pyspark.sql.types import DecimalType
 from countinghouse import labels
 from countinghouse.functions.arithmetic import quotient, rounded_quotient
 from countinghouse.functions.dates import month_number, month_start
-from countinghouse.functions.entries import is_client_activity, latest_date
+from countinghouse.functions.entries import is_client_activity, latest_date, txn_year
 from countinghouse.operators.joins import count_copies, with_values
 from countinghouse.schemas import MONEY, MONEY_TOTAL
 
@@ -24,9 +24,23 @@ BONUS_RATES = {
 BONUS = DecimalType(38, 4)
 
 
-def usage_sums() -> list[Column]:
-    """The aggregates per account from which `usage_by_type` works, besides the `entries` count."""
-    return [F.sum("balance").alias("balance"), F.sum("amount").alias("amount")]
+def ledger_totals() -> list[Column]:
+    """Aggregates to the sums of `balance` and `amount`, and the number of non-null `balances`."""
+    return [
+        F.sum("balance").alias("balance"),
+        F.sum("amount").alias("amount"),
+        F.count("balance").alias("balances"),
+    ]
+
+
+def account_totals(ledger: DataFrame, *periods: Column) -> DataFrame:
+    """The `entries` and `ledger_totals` of each account, overall or per period."""
+    entries = F.count("*").alias("entries")
+    return ledger.groupBy("account_id", *periods).agg(entries, *ledger_totals())
+
+
+def yearly_totals(ledger: DataFrame) -> DataFrame:
+    return account_totals(ledger, txn_year())
 
 
 def usage_by_type(per_account: DataFrame) -> DataFrame:
@@ -39,37 +53,30 @@ def usage_by_type(per_account: DataFrame) -> DataFrame:
     )
 
 
-def account_usage(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Entries, summed balances and volume per account type.
+def account_usage(totals: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Entries, summed balances and volume per account type, from any `account_totals`.
 
     An entry counts once for each row of its account, and not at all if the account is unknown.
     """
-    per_account = ledger.groupBy("account_id").agg(F.count("*").alias("entries"), *usage_sums())
     types = count_copies(accounts, "account_id", "account_type")
-    return usage_by_type(per_account.join(types, "account_id"))
+    return usage_by_type(totals.join(types, "account_id"))
 
 
 def salary_bonus(
-    ledger: DataFrame, accounts: DataFrame, rates: Mapping[int, Decimal] = BONUS_RATES
+    totals: DataFrame, accounts: DataFrame, rates: Mapping[int, Decimal] = BONUS_RATES
 ) -> DataFrame:
-    """The yearly bonus of each account.
+    """The yearly bonus of each account, from its `yearly_totals`.
 
     For a salary account, the rounded mean of the year's entry balances picks a rate, which is
     applied to their sum. Where no rate applies, the bonus column repeats that mean; it is not 0.
     """
-    years = (
-        ledger.groupBy("account_id", F.year("date").alias("year_x"))
-        .agg(F.sum("balance").alias("balance"), F.count("balance").alias("balances"))
-        .join(count_copies(accounts, "account_id", "account_type"), "account_id")
-        .select(
-            "account_id",
-            "year_x",
-            rounded_quotient(F.col("balance"), F.col("balances"), places=2)
-            .cast(MONEY)
-            .alias("avg_balance"),
-            (F.col("balance") * F.col("copies")).cast(MONEY_TOTAL).alias("year_blnc"),
-            "account_type",
-        )
+    mean = rounded_quotient(F.col("balance"), F.col("balances"), places=2)
+    years = totals.join(count_copies(accounts, "account_id", "account_type"), "account_id").select(
+        "account_id",
+        F.col("txn_year").alias("year_x"),
+        mean.cast(MONEY).alias("avg_balance"),
+        (F.col("balance") * F.col("copies")).cast(MONEY_TOTAL).alias("year_blnc"),
+        "account_type",
     )
     rate = _bonus_rate("avg_balance", rates)
     earns_bonus = (F.col("account_type") == labels.SALARY_ACCOUNT) & (rate > 0)

@@ -1,28 +1,48 @@
 """Comparing a delivery with a much larger stored history."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.operators.joins import fits_broadcast
 
+# Stands for a null date among day numbers. It lies before any real day.
+_UNDATED = -(10**9)
+
 
 def relevant_history(
     history: DataFrame, delivery: DataFrame, columns: Sequence[str], within_days: int = 0
 ) -> DataFrame:
-    """Cut `history` down, without a shuffle, before it is joined with a delivery.
+    """Cut `history` down, without shuffling it, before it is joined with a delivery.
 
     Keeps at least the rows that equal a delivered row in `columns` and are dated at most
-    `within_days` from it. The range of dates reaches the file scan. If the delivery is small
-    enough to broadcast, rows are also compared by hash.
+    `within_days` from it, or are undated like it.
+
+    A delivery has a few busy days and a thin tail of late rows that reaches far back. History near
+    the busy days is kept whole. The rest is compared with the hashes of the tail, which takes in as
+    many of the quietest days as fit into a broadcast. Only one count per day is collected.
     """
-    size, first, last = delivery.agg(F.count("*"), F.min("date"), F.max("date")).first()
-    in_range = F.col("date").between(
-        F.date_sub(F.lit(first), within_days), F.date_add(F.lit(last), within_days)
+    day = F.coalesce(F.unix_date("date"), F.lit(_UNDATED))
+    sizes = dict(delivery.groupBy(day).count().collect())
+    quietest_first = sorted(sizes, key=sizes.get)
+    tail_sizes = accumulate(sizes[number] for number in quietest_first)
+    busy_days = quietest_first[sum(map(fits_broadcast, tail_sizes)) :]
+    steps = range(-within_days, within_days + 1)
+    near_busy_days = sorted({number + step for number in busy_days for step in steps})
+    tail = delivery.where(~day.isin(busy_days)).select(F.xxhash64(*columns).alias("_hash"))
+    return (
+        history.where(_in_range(sizes.keys() - {_UNDATED}, within_days) | F.col("date").isNull())
+        .join(F.broadcast(tail.distinct()), F.xxhash64(*columns) == F.col("_hash"), "left")
+        .where(F.col("_hash").isNotNull() | day.isin(near_busy_days))
+        .drop("_hash")
     )
-    nearby = history.where(in_range | F.col("date").isNull())
-    if not fits_broadcast(size):
-        return nearby
-    hashes = F.broadcast(delivery.select(F.xxhash64(*columns).alias("_hash")))
-    return nearby.join(hashes, F.xxhash64(*columns) == F.col("_hash"), "left_semi")
+
+
+def _in_range(day_numbers: set[int], margin: int) -> Column:
+    """A plain range on `date`, which reaches the file scan."""
+    if not day_numbers:
+        return F.lit(False)
+    first, last = min(day_numbers) - margin, max(day_numbers) + margin
+    return F.col("date").between(*(F.date_from_unix_date(F.lit(end)) for end in (first, last)))

@@ -31,13 +31,14 @@ def build_kpi_tables(
 ) -> dict[str, DataFrame]:
     """Replace every KPI table, and return them as stored.
 
-    `clients` and `ledger` are the cleaned tables; the others come from `bank`. A table whose build
-    fails keeps its earlier content.
+    `clients` and `ledger` are the cleaned tables; the others come from `bank`. The ledger is
+    summarised once for the tables that can share it. A table whose build fails keeps its content.
     """
-    month_ends, activity = run_together(
+    month_ends, activity, years = run_together(
         bank.spark,
         lambda: warehouse.store("month_end_balance", performance.month_end_balance(ledger)),
         lambda: summarize_activity(ledger),
+        lambda: materialize(accounts.yearly_totals(ledger), "yearly-totals"),
     )
     months = materialize(performance.account_months(month_ends, bank.accounts), "account-months")
     holdings = cards.client_card_holdings(bank.links, bank.cards, clients)
@@ -45,8 +46,8 @@ def build_kpi_tables(
         "banking_kpi": performance.banking_kpi(activity, months),
         "card_txns_per_client": cards.txns_per_client(activity, holdings),
         "demographic_kpi": demographics.demographic_kpi(clients, bank.districts),
-        "account_usage": accounts.account_usage(ledger, bank.accounts),
-        "salary_bonus": accounts.salary_bonus(ledger, bank.accounts),
+        "account_usage": accounts.account_usage(years, bank.accounts),
+        "salary_bonus": accounts.salary_bonus(years, bank.accounts),
         "processing_cost": costs.processing_cost(ledger),
         "loan_portfolio": loans.loan_portfolio(activity.per_account, bank.loans, bank.accounts),
     }

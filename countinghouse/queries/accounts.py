@@ -14,7 +14,7 @@ def account_usage(
 ) -> DataFrame:
     """Store the entries, summed balances and volume per account type."""
     bank = Bank(spark, data_dir)
-    usage = accounts.account_usage(bank.ledger, bank.accounts)
+    usage = accounts.account_usage(accounts.account_totals(bank.ledger), bank.accounts)
     stored = Warehouse(spark, warehouse_dir).store("account_usage", usage)
     return stored.orderBy(F.asc_nulls_last("account_type"))
 
@@ -22,7 +22,8 @@ def account_usage(
 def salary_bonus(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store the tiered yearly bonus of salary accounts."""
     bank = Bank(spark, data_dir)
-    bonuses = accounts.salary_bonus(clean_ledger(bank.ledger), bank.accounts)
+    totals = accounts.yearly_totals(clean_ledger(bank.ledger))
+    bonuses = accounts.salary_bonus(totals, bank.accounts)
     return Warehouse(spark, warehouse_dir).store("salary_bonus", bonuses)
 
 
@@ -30,9 +31,8 @@ def bonus_tier_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the salary bonus costs per tier, and would cost with time-weighted balances."""
     bank = Bank(spark, data_dir)
     ledger = clean_ledger(bank.ledger)
-    return accounts.bonus_tier_moves(
-        accounts.salary_bonus(ledger, bank.accounts), balances.average_daily_balance(ledger)
-    )
+    bonuses = accounts.salary_bonus(accounts.yearly_totals(ledger), bank.accounts)
+    return accounts.bonus_tier_moves(bonuses, balances.average_daily_balance(ledger))
 
 
 def dormant_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

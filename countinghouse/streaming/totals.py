@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from countinghouse.operators.accounts import usage_by_type, usage_sums
+from countinghouse.operators.accounts import ledger_totals, usage_by_type
 from countinghouse.operators.balances import latest_balances
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.costs import monthly_cost
@@ -75,7 +75,7 @@ def start_account_usage(
         .groupBy("account_id")
         .agg(
             F.count_if("is_entry").alias("entries"),
-            *usage_sums(),
+            *ledger_totals(),
             F.count_if(~F.col("is_entry")).alias("copies"),
             F.max("account_type").alias("account_type"),
         )

@@ -101,7 +101,7 @@ def test_a_shared_entry_number_counts_once_in_each_month_of_its_accounts(spark):
 )
 def test_the_rounded_mean_picks_the_rate_for_the_sum(spark, salary_account, first, second, bonus):
     ledger = ledger_of(spark, {"balance": first}, {"balance": second})
-    (row,) = accounts.salary_bonus(ledger, salary_account).collect()
+    (row,) = accounts.salary_bonus(accounts.yearly_totals(ledger), salary_account).collect()
     assert row.bonus_salaried_account == Decimal(bonus)
 
 

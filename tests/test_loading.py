@@ -126,7 +126,7 @@ def test_feeds_follow_their_folders_and_stop_alone(warehouse, landing, monkeypat
     assert (loaded_ids(warehouse), loaded_ids(warehouse, CLIENTS)) == ([1], [1])
 
 
-@pytest.mark.parametrize("broadcast_rows", [0, 100])
+@pytest.mark.parametrize("broadcast_rows", [0, 1, 100])
 def test_only_rows_that_the_ledger_lacks_are_inserted(
     spark, warehouse, landing, monkeypatch, broadcast_rows
 ):

@@ -4,17 +4,19 @@ import io
 import random
 from collections import Counter
 from contextlib import redirect_stdout
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import count_copies, expand_copies, lookup_join, salted_join
 from countinghouse.operators.sequences import filter_by_predecessor
 from countinghouse.queries import quality
 from countinghouse.queries.definitions import definition
 from countinghouse.queries.directory import QUERIES
-from countinghouse.schemas import INTEGER, columns
+from countinghouse.schemas import DATE, INTEGER, columns
 from tests.builders import frame
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
@@ -80,6 +82,19 @@ def test_copies_are_restored_by_many_tasks(skewed, configure, monkeypatch):
     assert largest_task_share(restored) < 0.12
 
 
+def test_history_is_cut_down_even_for_a_delivery_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("countinghouse.operators.joins.BROADCAST_ROWS", 5)
+
+    def table(pairs):
+        rows = ({"key": key, "date": day and date(2021, 1, day)} for key, day in pairs)
+        return frame(spark, columns(key=INTEGER, date=DATE), *rows)
+
+    history = table([(day, day) for day in range(1, 32)] + [(50, None), (51, None)])
+    delivery = table([(2, 3), (2, 3), (50, None)] + [(key, 20) for key in range(100, 120)])
+    kept = relevant_history(history, delivery, ["key"], within_days=1)
+    assert sorted(key for key, _ in rows_of(kept)) == [2, 19, 20, 21, 50]
+
+
 def test_predecessors_are_found_across_ranges(spark, configure):
     configure(NOTHING_IS_SMALL)
     dice = random.Random(1)

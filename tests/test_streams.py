@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from countinghouse import labels
-from countinghouse.operators.accounts import account_usage
+from countinghouse.operators.accounts import account_totals, account_usage
 from countinghouse.operators.balances import latest_balances
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.costs import monthly_cost
@@ -77,7 +77,8 @@ def test_account_usage_counts_entries_that_came_before_their_account(
 
     deliver_with_stops(deliver, start, entries, "live_account_totals")
     stored = totals.account_usage_table(warehouse).read()
-    assert_same_rows(rows_of(stored), rows_of(account_usage(bank.ledger, bank.accounts)))
+    expected = account_usage(account_totals(bank.ledger), bank.accounts)
+    assert_same_rows(rows_of(stored), rows_of(expected))
 
 
 def test_one_alert_is_raised_with_the_third_distinct_entry(warehouse, deliver):
