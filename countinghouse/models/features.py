@@ -8,7 +8,9 @@ from countinghouse.functions.arithmetic import quotient
 
 def level(money: Column, unit: int = 1000) -> Column:
     """The order of magnitude of an amount. Like a logarithm, but defined at zero and below."""
-    return F.asinh(F.zeroifnull(money.cast("double")) / unit)
+    scaled = F.zeroifnull(money.cast("double")) / unit
+    # Spark's formula loses all precision far below zero, so the sign is handled apart.
+    return F.signum(scaled) * F.asinh(F.abs(scaled))
 
 
 def share(part: Column, whole: Column) -> Column:

@@ -51,7 +51,7 @@ def _inputs() -> dict[str, Column]:
         "account_age": level(F.datediff("date", "opened"), unit=30),
         "has_history": entries.isNotNull().cast("double"),
         "income_level": level(monthly_inflow),
-        "spending_ratio": F.asinh(share(F.col("outflow"), inflow)),
+        "spending_ratio": level(share(F.col("outflow"), inflow), unit=1),
         "mean_balance_level": level(share(F.col("balance_total"), entries), unit=10_000),
         "lowest_balance_level": level(F.col("lowest_balance")),
         "overdrawn_share": share(F.col("overdrawn_entries"), entries),

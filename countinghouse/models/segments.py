@@ -31,13 +31,12 @@ def train(accounts: DataFrame, segment_count: int = 6) -> DataFrame:
         F.when(F.min(name) < F.max(name), F.try_divide(F.lit(1), F.stddev_pop(name)))
         for name in names
     ]
-    count, means, scales = accounts.agg(
-        F.count("*"),
+    means, scales = accounts.agg(
         F.array([F.zeroifnull(F.avg(name)) for name in names]),
         F.array([F.zeroifnull(value) for value in scale]),
     ).first()
     centres = [[0.0] * len(names)]
-    if count:
+    if any(scales):
         points = accounts.select(
             array_to_vector(F.array(_standardised(means, scales))).alias("features")
         )

@@ -199,6 +199,14 @@ def test_stored_models_score_again_without_training(spark, awkward_dir, warehous
         assert_same_rows(rows_of(again), rows_of(trained), tolerance=1e-9)
 
 
+@pytest.mark.parametrize("balances", [[5], [5, 5, 5], [5, 5, -(10**15)]])
+def test_few_distinct_accounts_get_a_segment_each(spark, balances):
+    rows = ({"account_id": key, "balance": balance} for key, balance in enumerate(balances))
+    accounts = segments.describe_accounts(ledger_of(spark, *rows))
+    assigned = segments.assign(accounts, segments.train(accounts))
+    assert len({row.segment for row in assigned.collect()}) == len(set(balances))
+
+
 def test_a_steady_trend_is_continued(spark):
     rows = [
         {"date": date(2020 + month // 12, month % 12 + 1, 9), "operation": labels.REMITTANCE}
