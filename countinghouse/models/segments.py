@@ -40,7 +40,8 @@ def train(accounts: DataFrame, segment_count: int = 6) -> DataFrame:
         points = accounts.select(
             array_to_vector(F.array(_standardised(means, scales))).alias("features")
         )
-        fitted = KMeans(k=segment_count, maxIter=50, tol=0.01, seed=0).fit(points)
+        # The default solver fails when there are fewer distinct points than segments.
+        fitted = KMeans(k=segment_count, maxIter=50, tol=0.01, seed=0, solver="row").fit(points)
         centres = sorted(centre.tolist() for centre in fitted.clusterCenters())
     return accounts.sparkSession.range(1, numPartitions=1).select(
         F.posexplode(F.lit(centres)).alias("segment", "centre"),

@@ -1,6 +1,7 @@
 SELECT account_id, date, trans_id, balance,
        lag(balance::DECIMAL(38, 2)) OVER in_order
-           + CASE type WHEN 'Credit' THEN amount WHEN 'Withdrawal' THEN -amount END AS expected_balance,
+           + CASE type WHEN 'Credit' THEN amount WHEN 'Withdrawal' THEN -amount END
+               AS expected_balance,
        balance - expected_balance AS gap
 FROM (SELECT DISTINCT account_id, date, trans_id, balance, amount, type FROM bank_txn)
 WHERE COLUMNS(['account_id', 'date', 'trans_id', 'balance']) IS NOT NULL

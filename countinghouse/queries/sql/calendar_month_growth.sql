@@ -4,7 +4,8 @@ WITH counts AS (
     WHERE date IS NOT NULL
     GROUP BY ALL
 ), calendar AS (
-    SELECT bank, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE AS month_start
+    SELECT bank, unnest(generate_series(min(month_start), max(month_start), INTERVAL 1 MONTH))::DATE
+        AS month_start
     FROM counts
     GROUP BY bank
 ), months AS (
@@ -15,7 +16,8 @@ WITH counts AS (
     WINDOW in_order AS (PARTITION BY k.bank ORDER BY k.month_start)
 )
 SELECT bank, month_start, txn_count,
-       (sum(txn_count) OVER (PARTITION BY bank, year(month_start) ORDER BY month_start))::BIGINT AS ytd_count,
+       (sum(txn_count) OVER (PARTITION BY bank, year(month_start) ORDER BY month_start))::BIGINT
+           AS ytd_count,
        sign(txn_count - month_ago) * ((20000 * abs(txn_count - month_ago) + month_ago) // (2 * month_ago)) / 100 AS mom_pct,
        sign(txn_count - year_ago) * ((20000 * abs(txn_count - year_ago) + year_ago) // (2 * year_ago)) / 100 AS yoy_pct
 FROM months

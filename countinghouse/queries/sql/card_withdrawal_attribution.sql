@@ -1,5 +1,6 @@
 WITH cards AS (
-    SELECT account_id, card_id, c.type AS card_type, issued FROM bank_card c JOIN bank_disposition USING (disp_id)
+    SELECT account_id, card_id, c.type AS card_type, issued
+    FROM bank_card c JOIN bank_disposition USING (disp_id)
 ), attributed AS (
     SELECT date, amount, card_id, card_type
     FROM (SELECT *, row_number() OVER () AS entry FROM $clean_transactions) t

@@ -15,5 +15,6 @@ SELECT c.txn_year, c.bank, row_count,
        min_date, max_date,
        (SELECT year(max(date))::INT FROM bank_txn) AS age_year
 FROM cleaned c
-JOIN loaded l ON c.txn_year IS NOT DISTINCT FROM l.txn_year AND c.bank IS NOT DISTINCT FROM cleaned_bank
+JOIN loaded l ON c.txn_year IS NOT DISTINCT FROM l.txn_year
+    AND c.bank IS NOT DISTINCT FROM cleaned_bank
 GROUP BY c.txn_year, c.bank, row_count, min_date, max_date

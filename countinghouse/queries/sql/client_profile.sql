@@ -1,9 +1,11 @@
 WITH held AS (
-    SELECT DISTINCT client_id AS holder, account_id FROM bank_disposition WHERE account_id IS NOT NULL
+    SELECT DISTINCT client_id AS holder, account_id
+    FROM bank_disposition WHERE account_id IS NOT NULL
 ), entries AS (
     FROM $clean_transactions JOIN held USING (account_id)
 ), last_balances AS (
-    SELECT holder, first(balance ORDER BY date DESC, trans_id DESC NULLS LAST, balance DESC) AS balance
+    SELECT holder, first(balance ORDER BY date DESC, trans_id DESC NULLS LAST, balance DESC)
+        AS balance
     FROM entries
     WHERE date IS NOT NULL AND balance IS NOT NULL
     GROUP BY holder, account_id

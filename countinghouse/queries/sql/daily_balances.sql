@@ -7,7 +7,8 @@ WITH day_ends AS (
     GROUP BY ALL
 ), calendar AS (
     SELECT account_id,
-           unnest(generate_series(min(date), (SELECT max(date) FROM day_ends), INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series(min(date), (SELECT max(date) FROM day_ends),
+                                  INTERVAL 1 DAY))::DATE AS day
     FROM day_ends
     GROUP BY account_id
 )

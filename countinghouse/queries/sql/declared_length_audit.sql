@@ -8,10 +8,12 @@ WITH declared (table_name, column_name, declared_length) AS (
 ), texts AS (
     UNPIVOT (
         SELECT 'bank_district' AS table_name, district_name, region FROM bank_district
-        UNION ALL BY NAME SELECT 'bank_account' AS table_name, frequency, account_type, card_assigned FROM bank_account
+        UNION ALL BY NAME SELECT 'bank_account' AS table_name, frequency, account_type,
+        card_assigned FROM bank_account
         UNION ALL BY NAME SELECT 'bank_order' AS table_name, bank_to FROM bank_order
         UNION ALL BY NAME SELECT 'bank_loan' AS table_name, status FROM bank_loan
-        UNION ALL BY NAME SELECT 'bank_txn' AS table_name, type, operation, purpose, bank FROM bank_txn
+        UNION ALL BY NAME SELECT 'bank_txn' AS table_name, type, operation, purpose, bank
+        FROM bank_txn
         UNION ALL BY NAME SELECT 'bank_client' AS table_name, sex FROM bank_client
         UNION ALL BY NAME SELECT 'bank_disposition' AS table_name, type FROM bank_disposition
         UNION ALL BY NAME SELECT 'bank_card' AS table_name, type FROM bank_card

@@ -6,12 +6,16 @@ WITH accounts AS (
     FROM (SELECT DISTINCT * FROM bank_loan) JOIN accounts USING (account_id)
 ), figures AS (
     SELECT district_code, district_name, region, no_of_inhabitants,
-           (SELECT count(DISTINCT client_id) FROM bank_client WHERE district_id = district_code) AS client_count,
+           (SELECT count(DISTINCT client_id) FROM bank_client WHERE district_id = district_code)
+               AS client_count,
            (SELECT count(*) FROM accounts WHERE district_id = district_code) AS account_count,
            (SELECT count(*) FROM entries WHERE district_id = district_code) AS txn_count,
-           coalesce((SELECT sum(amount) FROM entries WHERE district_id = district_code), 0)::BIGINT AS txn_amount,
-           coalesce((SELECT sum(amount) FROM loans WHERE district_id = district_code), 0)::BIGINT AS loan_amount,
-           coalesce((SELECT sum(amount) FROM loans WHERE district_id = district_code AND status IN ('B', 'D')),
+           coalesce((SELECT sum(amount) FROM entries WHERE district_id = district_code), 0)::BIGINT
+               AS txn_amount,
+           coalesce((SELECT sum(amount) FROM loans WHERE district_id = district_code), 0)::BIGINT
+               AS loan_amount,
+           coalesce((SELECT sum(amount)
+                     FROM loans WHERE district_id = district_code AND status IN ('B', 'D')),
                     0)::BIGINT AS bad_loan_amount
     FROM bank_district
 )

@@ -1,6 +1,7 @@
 WITH counts AS (
     SELECT column_name, value, count(*) AS n
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM bank_txn) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM bank_txn)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     GROUP BY ALL
 )
 SELECT column_name,

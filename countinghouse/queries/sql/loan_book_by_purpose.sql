@@ -1,7 +1,8 @@
 WITH main_purposes AS (
     SELECT account_id, purpose AS main_purpose
     FROM bank_txn
-    WHERE type = 'Withdrawal' AND amount IS NOT NULL AND trim(purpose, ' ') <> '' AND purpose <> 'Loan payment'
+    WHERE type = 'Withdrawal' AND amount IS NOT NULL AND trim(purpose, ' ') <> ''
+        AND purpose <> 'Loan payment'
     GROUP BY account_id, purpose
     QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY sum(amount) DESC, purpose) = 1
 )

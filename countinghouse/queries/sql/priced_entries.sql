@@ -1,11 +1,13 @@
 -- The cleaned ledger with the standard processing charges by type, amount and operation.
 SELECT t.*,
        (if(type = 'Withdrawal', 3, 2)
-        + coalesce([band.fee FOR band IN [{up_to: 1000, fee: 0.5}, {up_to: 10000, fee: 1}, {up_to: 50000, fee: 2}]
+        + coalesce([band.fee FOR band
+                    IN [{up_to: 1000, fee: 0.5}, {up_to: 10000, fee: 1}, {up_to: 50000, fee: 2}]
                     IF amount <= band.up_to][1], 3)
         + coalesce(charges.fee, 0))::DECIMAL(18, 2) AS cost
 FROM $clean_transactions t
 LEFT JOIN (
     VALUES ('Withdrawal in cash', 1), ('Remittance to Another Bank', 2), ('Interest Credit', -1),
-           ('Electronic funds transfer (EFT)', 0.5), ('Credit in cash', 1), ('Credit card withdrawal', 2)
+           ('Electronic funds transfer (EFT)', 0.5), ('Credit in cash', 1),
+           ('Credit card withdrawal', 2)
 ) charges (operation, fee) USING (operation)

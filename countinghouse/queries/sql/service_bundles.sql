@@ -9,7 +9,8 @@ WITH RECURSIVE used AS (
     FROM sets JOIN used USING (account_id)
     WHERE service > services[-1] AND len(services) < 4
 ), counts AS (
-    SELECT services, count(*) AS account_count, (SELECT count(DISTINCT account_id) FROM bank_txn) AS population
+    SELECT services, count(*) AS account_count,
+           (SELECT count(DISTINCT account_id) FROM bank_txn) AS population
     FROM sets
     WHERE len(services) > 1
     GROUP BY services
