@@ -18,6 +18,10 @@ WITH counts AS (
 SELECT bank, month_start, txn_count,
        (sum(txn_count) OVER (PARTITION BY bank, year(month_start) ORDER BY month_start))::BIGINT
            AS ytd_count,
-       sign(txn_count - month_ago) * ((20000 * abs(txn_count - month_ago) + month_ago) // (2 * month_ago)) / 100 AS mom_pct,
-       sign(txn_count - year_ago) * ((20000 * abs(txn_count - year_ago) + year_ago) // (2 * year_ago)) / 100 AS yoy_pct
+       sign(txn_count - month_ago)
+           * ((20000 * abs(txn_count - month_ago) + month_ago) // (2 * month_ago)) / 100
+           AS mom_pct,
+       sign(txn_count - year_ago)
+           * ((20000 * abs(txn_count - year_ago) + year_ago) // (2 * year_ago)) / 100
+           AS yoy_pct
 FROM months

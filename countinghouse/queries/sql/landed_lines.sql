@@ -22,9 +22,8 @@ SELECT file_path, line_no, table_name, line_text, fields,
                                   AND try_cast(f AS DATE) IS NOT NULL
                     ELSE regexp_full_match(f, '-?\d+(\.\d+)?') AND CASE kinds[place]
                         WHEN 'i' THEN try_cast(try_cast(f AS DECIMAL(38, 0)) AS BIGINT) IS NOT NULL
-                        WHEN 'm' THEN coalesce(abs(try_cast(f
-                                                            AS DECIMAL(38, 2))) < 10000000000000000,
-                                                            false)
+                        WHEN 'm' THEN coalesce(
+                            abs(try_cast(f AS DECIMAL(38, 2))) < 10000000000000000, false)
                         ELSE coalesce(isfinite(try_cast(f AS DOUBLE)), false) END
                     END)) THEN 'value'
        END AS reason

@@ -1,9 +1,9 @@
 -- The cleaned ledger with the standard processing charges by type, amount and operation.
 SELECT t.*,
        (if(type = 'Withdrawal', 3, 2)
-        + coalesce([band.fee FOR band
-                    IN [{up_to: 1000, fee: 0.5}, {up_to: 10000, fee: 1}, {up_to: 50000, fee: 2}]
-                    IF amount <= band.up_to][1], 3)
+        + coalesce((SELECT min(fee)
+                    FROM (VALUES (1000, 0.5), (10000, 1), (50000, 2)) bands (up_to, fee)
+                    WHERE amount <= up_to), 3)
         + coalesce(charges.fee, 0))::DECIMAL(18, 2) AS cost
 FROM $clean_transactions t
 LEFT JOIN (

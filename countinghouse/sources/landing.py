@@ -56,7 +56,7 @@ def lines_for(lines: DataFrame, table: BaseTable) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """All files under `root`, in the form of `LANDED_LINES`."""
+    """All files under `root`, in the form of `LANDED_LINES`. They are read once, into scratch."""
     require_root(spark, root)
     text = spark.read.text(escape_glob(root), recursiveFileLookup=True)
     arrived_at = _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at")

@@ -38,7 +38,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each kind of tables in turn: realistic ones, small ones full of odd rows, and empty ones."""
     if request.param == "sample":

@@ -7,6 +7,7 @@ import pytest
 
 from countinghouse.plans import loading
 from countinghouse.schemas import BASE_TABLES, CARDS, CLIENTS, LEDGER
+from countinghouse.sources.landing import number_lines
 from countinghouse.streaming import feeds, runner
 from countinghouse.streaming.runner import wait_for
 from tests.builders import land, ledger_of
@@ -48,6 +49,22 @@ def test_rejects_keep_their_line_number_in_a_file_that_many_tasks_read(
     ]
 
 
+def test_lines_keep_their_numbers_when_cached_blocks_are_lost(
+    warehouse, landing, configure, monkeypatch
+):
+    def number_and_lose_blocks(positioned, blocks):
+        numbered = number_lines(positioned, blocks)
+        positioned.unpersist(blocking=True)
+        return numbered
+
+    monkeypatch.setattr(feeds, "number_lines", number_and_lose_blocks)
+    configure({"spark.sql.files.maxPartitionBytes": "1k"})
+    land(landing, "trnx/a.csv", *map(entry, range(300)), "bad")
+    loading.copy_into(warehouse, str(landing), LEDGER)
+    assert loaded_ids(warehouse) == list(range(300))
+    assert feeds.quarantine(warehouse, LEDGER.name).read().first().line_no == 302
+
+
 def test_catching_up_loads_each_path_once_however_old_the_file(warehouse, landing):
     land(landing, "trnx/a.csv", entry(1))
     first = loading.catch_up_ledger(warehouse, str(landing))

@@ -1,5 +1,8 @@
 """Every exact query gives what its plain SQL definition gives."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from countinghouse.queries.definitions import defined_names, definition
@@ -7,6 +10,20 @@ from countinghouse.queries.directory import QUERIES
 from tests.comparison import assert_matches_sql
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_dir) -> Iterator[dict[str, Future]]:
+    """Runs the selected comparisons a few at a time, since each leaves most cores idle."""
+
+    def compare(name: str) -> None:
+        assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    names = dict.fromkeys(test.callspec.params["name"] for test in selected)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(compare, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in defined_names() if name in QUERIES])
-def test_query_matches_its_definition(spark, data_dir, name):
-    assert_matches_sql(QUERIES[name](spark, data_dir), definition(name), data_dir)
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
