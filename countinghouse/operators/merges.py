@@ -18,7 +18,7 @@ def last_changes(changes: DataFrame, key: str, columns: Sequence[str]) -> DataFr
 def upsert(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Replace the rows of each key in `changes` by its change, and add those of new keys."""
     kept = salted_join(rows, changes.select(key), [key], "left_anti")
-    return kept.unionByName(changes)
+    return stack([kept, changes])
 
 
 def label_outcomes(before: DataFrame, after: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Merging raw extracts into the stored card and loan tables.
 
 A merge writes the whole new table before it takes the place of the old one. Merging the same
-extract again changes nothing.
+extract again changes nothing. Rows that came from a landed file keep its path until they are
+replaced.
 """
 
 from collections.abc import Sequence
@@ -15,23 +16,25 @@ from countinghouse.schemas import CARDS, LOANS, BaseTable
 from countinghouse.sources.delimited import accepted_lines, rejected_lines
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
+from countinghouse.streaming.feeds import traced_schema
 
 
 def upsert_cards(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Insert new cards and replace restated ones. Returns the stored cards with their outcome."""
     table = warehouse.table(CARDS.name)
-    before = table.read(CARDS.schema)
+    before = table.read(traced_schema(CARDS))
     changes = _prepare_changes(warehouse, lines, CARDS, required=["card_id"])
     after = table.replace(merges.upsert(before, changes, CARDS.key))
-    return merges.label_outcomes(before, after, CARDS.key)
+    return merges.label_outcomes(before, after.select(CARDS.columns), CARDS.key)
 
 
 def merge_loans(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Insert new loans and update the status of known ones. Returns how statuses moved."""
     table = warehouse.table(LOANS.name)
+    loans = table.read(traced_schema(LOANS))
     changes = _prepare_changes(warehouse, lines, LOANS, required=["loan_id", "status"])
-    merged = merges.merge_loan_statuses(table.read(LOANS.schema), changes)
-    table.replace(merged.select(LOANS.columns))
+    merged = merges.merge_loan_statuses(loans, changes)
+    table.replace(merged.select(loans.columns))
     return merges.status_moves(merged)
 
 

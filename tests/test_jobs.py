@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from countinghouse.plans import merging
+from countinghouse.plans import loading, merging
 from countinghouse.plans.cleaning import CLEAN_CLIENTS, CLEAN_LEDGER
 from countinghouse.plans.kpis import CONTROL_COLUMNS, control_totals
 from countinghouse.plans.preparation import extract_rejects
@@ -58,6 +58,18 @@ def test_the_last_change_to_a_card_wins_and_replaces_it_whole(spark, warehouse):
     assert sorted(rows_of(reasons)) == [("Z.csv", "no card_id"), ("a.csv", "shape")]
 
 
+def test_loaded_rows_stay_traceable_after_a_merge(spark, warehouse, landing):
+    land(landing, "card/a.csv", "1,1,Gold,")
+    land(landing, "loan/a.csv", "1,1,,,,,C")
+    loading.load_new_files(warehouse, str(landing))
+    merging.upsert_cards(warehouse, lines_of(spark, "2;1;gold;"))
+    merging.merge_loans(warehouse, lines_of(spark, "1;;;;;;A"))
+    assert sorted(rows_of(loading.loaded_files(warehouse).select("file_path", "row_count"))) == [
+        ("card/a.csv", 1),
+        ("loan/a.csv", 1),
+    ]
+
+
 @pytest.mark.parametrize(
     ("merge", "table"), [(files.card_upsert, CARDS), (files.loan_status_merge, LOANS)]
 )
