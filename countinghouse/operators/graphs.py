@@ -1,14 +1,21 @@
 """Graph algorithms on edges from `source` to `target`, as repeated joins and aggregates.
 
-Every step is written to shared storage. That keeps plans short, and a lost executor costs at most
-part of one step. No node's neighbours are ever gathered in one place, so hubs are harmless.
+Every step is written to shared storage, and freed once the next one is. That keeps plans short, and
+a lost executor costs at most part of one step. No node's neighbours are ever gathered in one place,
+so hubs are harmless.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import lookup_join, shuffle_partitions, stack
-from countinghouse.sources.scratch import cached, materialize, materialize_and_measure
+from countinghouse.operators.joins import broadcast_if_small, lookup_join, shuffle_partitions, stack
+from countinghouse.sources.scratch import (
+    cached,
+    discard,
+    materialize,
+    materialize_and_count,
+    materialize_and_measure,
+)
 
 # A search merges its levels into one table at this many, so that its plan stays small.
 MAX_SEPARATE_LEVELS = 6
@@ -26,12 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges, remaining = _store_proper_edges(edges)
     while remaining or not merges:
-        merges.append(materialize(_choose_merges(edges, seed=len(merges)), "merges"))
-        contracted = _rename(_rename(edges, "source", merges[-1]), "target", merges[-1])
+        merges.append(materialize_and_count(_choose_merges(edges, seed=len(merges)), "merges"))
+        before = edges
+        contracted = _rename(_rename(edges, "source", *merges[-1]), "target", *merges[-1])
         edges, remaining = _store_proper_edges(contracted)
-    components = merges.pop()
-    while merges:
-        components = _rename(merges.pop(), "component", components)
+        discard(before)
+    components, size = merges[-1]
+    for earlier, earlier_size in reversed(merges[:-1]):
+        components, size = _rename(earlier, "component", components, size), earlier_size
+    components = materialize(components, "components")
+    discard(edges, *(step for step, _ in merges))
     return components
 
 
@@ -39,7 +50,7 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
     """For each `node` that the `origins` reach: its fewest `hops` and the lowest such `origin`."""
     edges = materialize(edges, "edges")
     start = origins.select("node", F.lit(0).alias("hops"), F.col("node").alias("origin"))
-    frontier, size = materialize_and_measure(start, "frontier", F.count("*"))
+    frontier, size = materialize_and_count(start, "frontier")
     levels = [frontier]
     while size:
         candidates = (
@@ -48,10 +59,13 @@ def nearest_origins(edges: DataFrame, origins: DataFrame) -> DataFrame:
             .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
         )
         unseen = candidates.join(stack(levels), "node", "left_anti")
-        frontier, size = materialize_and_measure(unseen, "frontier", F.count("*"))
+        frontier, size = materialize_and_count(unseen, "frontier")
+        if len(levels) == MAX_SEPARATE_LEVELS:
+            reached = materialize(stack(levels), "reached")
+            discard(*levels)
+            levels = [reached]
         levels.append(frontier)
-        if len(levels) > MAX_SEPARATE_LEVELS:
-            levels = [materialize(stack(levels), "reached")]
+    discard(edges)
     return stack(levels)
 
 
@@ -64,11 +78,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     while a step is written. So a step is a single job, with one join and one aggregate.
     """
     edges = materialize(edges, "edges")
-    nodes, node_count = materialize_and_measure(_describe_nodes(edges), "nodes", F.count("*"))
+    nodes, node_count = materialize_and_count(_describe_nodes(edges), "nodes")
     inflows = nodes.select("node", "slices", F.lit(0.0).alias("inflow"))
     base = 1 / max(node_count, 1)
     with cached(_partitioned_shares(edges, nodes)) as shares:
-        for _ in range(iterations if node_count else 0):
+        for step in range(iterations if node_count else 0):
             senders = inflows.select(
                 F.col("node").alias("source"),
                 F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice"),
@@ -80,7 +94,10 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 .groupBy(F.col("target").alias("node"), F.col("target_slices").alias("slices"))
                 .agg(F.sum(sent).alias("inflow"))
             )
+            before = inflows
             inflows, total_inflow = materialize_and_measure(received, "inflows", F.sum("inflow"))
+            if step:
+                discard(before)
             base = (1 - total_inflow) / node_count
     return nodes.join(inflows, "node", "left").select(
         "node", (base + F.zeroifnull("inflow")).alias("score"), "in_degree"
@@ -121,7 +138,7 @@ def _store_proper_edges(edges: DataFrame) -> tuple[DataFrame, int]:
     proper = edges.where(F.col("source") != F.col("target")).select(
         F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")
     )
-    return materialize_and_measure(proper.distinct(), "edges", F.count("*"))
+    return materialize_and_count(proper.distinct(), "edges")
 
 
 def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
@@ -134,8 +151,8 @@ def _choose_merges(edges: DataFrame, seed: int) -> DataFrame:
     return choices.groupBy("node").agg(first.alias("component"))
 
 
-def _rename(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
+def _rename(rows: DataFrame, column: str, merges: DataFrame, merge_count: int) -> DataFrame:
     """Replace each node in `column` by the one that it merged into, if any."""
     new_names = merges.select(F.col("node").alias(column), F.col("component").alias("_new_name"))
-    renamed = lookup_join(rows, new_names, [column], "left")
+    renamed = lookup_join(rows, broadcast_if_small(new_names, merge_count), [column], "left")
     return renamed.withColumn(column, F.coalesce("_new_name", column)).drop("_new_name")

@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 HOT_KEY_SAMPLE = 0.01
-MAX_SALTED_KEYS = 200
 # A key that the sample shows less often than this is too small to hold up a task.
 MIN_SAMPLED_ROWS = 20
 SALTS_PER_TASK = 8
@@ -121,9 +120,8 @@ def _joinable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
 def _hot_keys_by_salt_count(rows: DataFrame, key_hash: Column) -> dict[int, list[int]]:
     """The hashes of the keys that hold more than one task's share of the rows.
 
-    The sample only steers how the work is divided, never the result. Hot keys beyond the largest
-    `MAX_SALTED_KEYS` are left to adaptive execution. Salt counts are powers of two, which keeps the
-    expression that assigns them short.
+    The sample only steers how the work is divided, never the result. There are fewer such keys than
+    tasks. Salt counts are powers of two, which keeps the expression that assigns them short.
     """
     # The hash is never null, so the null group is the total and comes first.
     counts = (
@@ -133,7 +131,7 @@ def _hot_keys_by_salt_count(rows: DataFrame, key_hash: Column) -> dict[int, list
         .agg(F.count("*").alias("rows"))
         .where(F.col("rows") >= MIN_SAMPLED_ROWS)
         .orderBy(F.desc("rows"), F.asc_nulls_first("hash"))
-        .take(MAX_SALTED_KEYS + 1)
+        .take(shuffle_partitions(rows) + 1)
     )
     hot_keys = defaultdict(list)
     for key in counts[1:]:

@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -43,3 +44,16 @@ def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session, or join the running one. Sizing is left to the cluster's own settings."""
     settings = {**SETTINGS, **(overrides or {})}
     return SparkSession.builder.appName("countinghouse").config(map=settings).getOrCreate()
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply `settings` for a while. Those that the session already has take precedence."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -4,12 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
+from countinghouse.session import default_settings
 from countinghouse.sources.storage import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Once rows are stored, nothing reads the shuffle files of the job that computed them.
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# The folders that `materialize` made in this run. Nothing else is ever deleted.
+_own_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -34,13 +41,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute `rows` once and read them back.
 
     This cuts the lineage, and later joins are planned from the real size of the files. They go
-    into a folder made here for the purpose, which is removed when the application ends.
+    into a folder made here for the purpose, which `discard` or the application's end removes.
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    rows.write.mode("errorifexists").parquet(path)
-    Folder(spark, path).delete_when_spark_ends()
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    with default_settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.mode("errorifexists").parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
+    _own_folders[stored] = Folder(spark, path)
+    _own_folders[stored].delete_when_spark_ends()
+    return stored
+
+
+def discard(*results: DataFrame) -> None:
+    """Free the files of results of `materialize` that nothing will read again."""
+    for stored in results:
+        _own_folders.pop(stored).delete()
 
 
 def materialize_and_measure(
@@ -52,6 +68,11 @@ def materialize_and_measure(
     return stored, observation.get["value"] or 0
 
 
+def materialize_and_count(rows: DataFrame, purpose: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, and counts the rows in the same pass."""
+    return materialize_and_measure(rows, purpose, F.count("*"))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` on the executors for a while. Lost blocks are computed again from their files."""

@@ -38,5 +38,9 @@ class Folder:
         """Create an empty file inside. Fails if the file exists."""
         self._file_system.create(self._hadoop_path(self._path, name), False).close()
 
+    def delete(self) -> None:
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
     def delete_when_spark_ends(self) -> None:
         self._file_system.deleteOnExit(self._path)

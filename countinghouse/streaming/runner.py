@@ -4,14 +4,14 @@ Spark may hand a delivery over again after a stop. Every delivery therefore come
 stays the same across restarts, and tables skip a label that they already hold.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from countinghouse.schemas import BaseTable
+from countinghouse.session import default_settings
 from countinghouse.sources.landing import ANY_AGE
 from countinghouse.sources.storage import escape_glob
 from countinghouse.sources.warehouse import Table
@@ -72,7 +72,7 @@ def start_aggregate(totals: DataFrame, store: Store, table: Table, follow: bool)
 
     progress = table.progress_folder("aggregate")
     # A stream takes its own copy of the session's settings when it starts.
-    with _default_settings(totals.sparkSession, LARGE_STATE):
+    with default_settings(totals.sparkSession, LARGE_STATE):
         return start(totals, update_state_and_store, progress, follow, "update")
 
 
@@ -83,15 +83,3 @@ def wait_for(*queries: StreamingQuery) -> None:
             queries[0].awaitTermination()
         finally:
             wait_for(*queries[1:])
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
