@@ -13,8 +13,12 @@ from countinghouse.session import default_settings
 from countinghouse.sources.storage import Folder, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-# Once rows are stored, nothing reads the shuffle files of the job that computed them.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_WHILE_STORING = {
+    # Once rows are stored, nothing reads the shuffle files of the job that computed them.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch for a Python task is held outside the heap, in the executor and in its worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
 # The folders that `materialize` made in this run. Nothing else is ever deleted.
 _own_folders: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
 
@@ -45,7 +49,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     path = new_folder(spark, purpose)
-    with default_settings(spark, _FREE_SHUFFLE_FILES):
+    with default_settings(spark, _WHILE_STORING):
         rows.write.mode("errorifexists").parquet(path)
     stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
     _own_folders[stored] = Folder(spark, path)
