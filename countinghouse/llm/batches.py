@@ -1,5 +1,6 @@
 """Arrow batches inside a task: cutting them to size, and reading their texts as flat arrays."""
 
+import ctypes
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -97,6 +98,14 @@ def portions(batches: Batches, column: str = "text", size: int = PORTION_BYTES)
         before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
         for start, end in pairwise([*run_starts(before // size), len(batch)]):
             yield batch[start:end]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. Workers are reused, and would each keep their largest task's."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.pythonapi, "malloc_trim", None):
+        trim(0)
 
 
 def whole_groups(batches: Batches, key: str, weight: int) -> Batches:
@@ -114,6 +123,7 @@ def whole_groups(batches: Batches, key: str, weight: int) -> Batches:
         yield from parts[:-1]
         held = parts[-1:]
     yield from held
+    release_memory()
 
 
 def lists_of(values: pa.Array | np.ndarray, bounds: np.ndarray) -> pa.Array:
