@@ -4,7 +4,7 @@ The ids of all documents form one stream, in ascending order of `doc_id`. A fold
 Parquet tables, so that Spark commits the files and any storage will do:
 
 - `code`: the `bits` of each `id` that occurs, from which the canonical code follows.
-- `segments/shard=N`: consecutive stretches of the stream, about a million ids to a row. `payload`
+- `segments/shard=N`: consecutive stretches of the stream, up to about a million ids each. `payload`
   has their codes, and `checkpoints` the bit offset of every `block_tokens`-th. Each block can be
   decoded alone. `doc_ids` and `doc_tokens` list the documents, and `offset` counts the ids before
   the segment in its shard.

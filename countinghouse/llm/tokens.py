@@ -1,25 +1,30 @@
 """Turning texts into token ids inside tasks, with a file of the `tokenizers` library."""
 
 import os
-from collections.abc import Iterator
-from itertools import batched, chain
+from array import array
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
-from countinghouse.llm.arrays import bounds_of
-from countinghouse.llm.batches import Batches, Texts, lists_of, portions
+from countinghouse.llm.batches import Batches, Texts, lists_of, portions, release_memory
 
 PORTION_BYTES = 2**22
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 # The bytes with which no white space begins in UTF-8.
 _VISIBLE = bytes(byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256))
-_PROBE = "It's one of the  words,\n \tin a line: 12 345 (ÉΣ σ) -- 'll 字 . "
+_A_TO_Z = bytes(bytes([byte]).isalpha() for byte in range(256))
+_MARKS = bytes(byte in b'!"#$%&()*,-./:;?' for byte in range(256))
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(128), *range(192, 256)])))
+_LATIN_SECOND_BYTES = bytes(byte > 127 and chr(byte + 64) in _LATIN for byte in range(256))
+_PROBE = f"It's one of the  words,\n \tin a line: 12 345 (ÉΣ σ) -- 'll 字 . Été {_LATIN} é.\nA!'s "
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -43,6 +48,8 @@ def tokenized(
     for batch in portions(batches, size=PORTION_BYTES):
         ids, bounds = encoder.encode(Texts.of(batch["text"]))
         yield batch, np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+    del encoder
+    release_memory()
 
 
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -52,21 +59,26 @@ def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 
 class _Encoder:
-    """Gives the tokenizer's own ids, but asks it only once for each different word.
+    """Gives the tokenizer's own ids, with two short cuts that must each pass a trial first.
 
-    That is sound if no token reaches across the space before a word. A tokenizer that fails a trial
-    of this is given whole texts.
+    If no token reaches across the edge of a word, each different word is encoded only once. If the
+    tokenizer prepares Latin words letter by letter, these go straight to its model.
     """
 
     def __init__(self, definition: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        if isinstance(self._tokenizer.model, BPE):
+            # No word is asked twice, and the model's own cache outlives it in a reused worker.
+            self._tokenizer.model._resize_cache(0)
         probe = Texts.join([_PROBE.encode()])
-        whole, by_word = (self._ask(probe.cut_at(at)) for at in ([0], _word_starts(probe)))
-        self._by_word = whole.flatten().equals(by_word.flatten())
-        self._words = pa.array([], pa.large_binary())
+        words, expected = probe.cut_at(_word_starts(probe)), self._ask(probe.cut_at([0])).flatten()
+        self._by_word = self._ask(words).flatten().equals(expected)
+        self._spelling = {ord(letter): self._prepare(letter) for letter in _LATIN}
+        self._spelling[ord(" ")] = self._prepare(" a")[:-1]
+        self._by_letter = self._by_word and self._ask_model(words).flatten().equals(expected)
+        self._words = words[:0]
         self._ids = self._ask(self._words)
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -74,25 +86,57 @@ class _Encoder:
         known = min(len(self._words), REMEMBERED_WORDS if self._by_word else 0)
         coded = pa.concat_arrays([self._words[:known], texts.cut_at(starts)]).dictionary_encode()
         self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids[:known], self._ask(self._words[known:])])
+        ask = self._ask_model if self._by_letter else self._ask
+        self._ids = pa.concat_arrays([self._ids[:known], ask(self._words[known:])])
         ids = self._ids.take(coded.indices[known:])
         bounds = ids.offsets.to_numpy()[np.searchsorted(starts, texts.bounds)]
         return ids.flatten().to_numpy(), bounds.astype(np.int64)
 
+    def _prepare(self, text: str) -> str:
+        """The text as the tokenizer's model would get it."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
     def _ask(self, parts: pa.Array) -> pa.Array:
-        answers = [pa.array([], pa.list_(pa.int32()))]
-        for some in batched(parts.view(pa.large_string()).to_numpy(zero_copy_only=False), 500):
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            flat = np.fromiter(chain.from_iterable(ids), np.int32)
-            answers.append(lists_of(flat, bounds_of(list(map(len, ids)))))
-        return pa.concat_arrays(answers)
+        encode = self._tokenizer.encode
+        return _id_lists(encode(part, add_special_tokens=False).ids for part in _strings(parts))
+
+    def _ask_model(self, words: pa.Array) -> pa.Array:
+        is_latin = pc.match_substring_regex(words.view(pa.large_string()), f"^ ?[{_LATIN}]+$")
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        latin = _id_lists(
+            [token.id for token in tokenize(word.translate(spelling))]
+            for word in _strings(words.filter(is_latin))
+        )
+        others = self._ask(words.filter(pc.invert(is_latin)))
+        places = pc.rank(is_latin, tiebreaker="first").to_numpy() - 1
+        return pa.concat_arrays([others, latin]).take(places)
+
+
+def _strings(parts: pa.Array) -> np.ndarray:
+    return parts.view(pa.large_string()).to_numpy(zero_copy_only=False)
+
+
+def _id_lists(lists: Iterable[list[int]]) -> pa.Array:
+    flat, bounds = array("i"), array("i", [0])
+    for ids in lists:
+        flat.fromlist(ids)
+        bounds.append(len(flat))
+    return lists_of(np.frombuffer(flat, np.int32), np.frombuffer(bounds, np.int32))
 
 
 def _word_starts(texts: Texts) -> np.ndarray:
-    """Where a text begins, or a space that a visible character follows."""
-    starts = np.zeros(len(texts.data) + 1, bool)
-    starts[:-2] = (texts.octets[:-1] == ord(" ")) & texts.flags(_VISIBLE)[1:]
+    """Where a text begins, a space before a visible character, or a mark after a Latin letter.
+
+    A letter also begins a word after a line feed that follows such a mark.
+    """
+    octets, letters, marks = texts.octets, texts.flags(_A_TO_Z).copy(), texts.flags(_MARKS)
+    letters[1:] |= (octets[:-1] == 0xC3) & texts.flags(_LATIN_SECOND_BYTES)[1:]
+    starts = np.zeros(len(octets) + 1, bool)
+    starts[:-2] = (octets[:-1] == ord(" ")) & texts.flags(_VISIBLE)[1:]
     starts[texts.bounds - 1] = False
+    starts[1:-1] |= letters[:-1] & marks[1:]
+    starts[2:-1] |= marks[:-2] & (octets[1:-1] == ord("\n")) & letters[2:]
     starts[texts.bounds] = True
     return np.flatnonzero(starts[:-1])

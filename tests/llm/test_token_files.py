@@ -16,7 +16,7 @@ from countinghouse.llm.token_files import read_token_files, write_token_files
 from countinghouse.llm.tokens import tokenizer_path
 from tests.llm.corpus import documents, prose, with_odd_texts
 
-FRAGMENTS = [*" \n\t  　\x85\x1c'.1aÉΣ字́", "  ", "'s", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  　\x85\x1c'.1aÉΣ字́", *"×é-", "  ", "'s", " the", "<|endoftext|>"]
 
 
 @pytest.mark.parametrize("count", [0, 40])
