@@ -42,3 +42,8 @@ MALE = "Male"
 FEMALE = "Female"
 OWNER = "Owner"
 SALARY_ACCOUNT = "Salary account"
+
+# What campaigns offer, and how clients answer.
+OFFERS = ("EFT", "Digital wallet", "Service package", "Automatic payments")
+ADOPTED = "Adopted"
+DECLINED = "Declined"

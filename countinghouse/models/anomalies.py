@@ -11,7 +11,6 @@ from countinghouse.models.features import as_float, level
 from countinghouse.operators.joins import null_safe_join, with_values
 from countinghouse.sources.scratch import materialize
 
-HISTORY_MONTHS = 12
 # A comparison needs at least this many earlier months, or this many accounts of the type.
 MIN_COMPARISONS = 3
 # Signals are on a log scale. This floor keeps a steady account from alarming at a small change.
@@ -19,21 +18,24 @@ MIN_DEVIATION = 0.25
 
 
 def anomaly_scores(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Score each account's active months by their activity, money flows, cash use and balance.
+    """Score each account's active months by activity, money flows, balance and idle time before.
 
-    `own_score` is the root mean square of the signals' z-scores against the account's previous
-    year, net of what all accounts did in each month. `peer_score` is the same against the accounts
+    `own_score` is the root mean square of the signals' z-scores against the account's whole past,
+    net of what all accounts did in each month. `peer_score` is the same against the accounts
     of its type in that month. Either is null if there is too little to compare with, and then
     counts as an ordinary 1. `anomaly_score` is their geometric mean, so neither an account that is
     always large nor a month that is busy for everyone ranks high. `main_signal` names the signal
     that stands out most.
     """
     signals = _signals()
-    names = list(signals)
+    names = [*signals, "idle_gap"]
+    month = month_number("month_start")
+    idle_months = month - 1 - F.lag(month).over(Window.partitionBy("account_id").orderBy(month))
     months = (
         with_values(ledger, "account_id", "date")
         .groupBy("account_id", month_start("date").alias("month_start"))
-        .agg(F.count("*").alias("txn_count"), *(signals[name].alias(name) for name in names))
+        .agg(F.count("*").alias("txn_count"), *(signals[name].alias(name) for name in signals))
+        .withColumn("idle_gap", F.log1p(F.zeroifnull(idle_months)))
         .join(accounts.select("account_id", "account_type").distinct(), "account_id", "left")
     )
     compared = _against_past(_against_peers(materialize(months, "account-months"), names), names)
@@ -94,17 +96,14 @@ def _against_peers(months: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _against_past(months: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add the z-score `own_*` of each `net_*` signal."""
-    past_year = (
-        Window.partitionBy("account_id")
-        .orderBy("month_number")
-        .rangeBetween(-HISTORY_MONTHS, -1)
-    )
+    in_order = Window.partitionBy("account_id").orderBy("month_start")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     added = {}
     for name in names:
         net = F.col(f"net_{name}")
-        past = (figure.over(past_year) for figure in (F.count("*"), F.avg(net), F.stddev_pop(net)))
+        past = (figure.over(earlier) for figure in (F.count("*"), F.avg(net), F.stddev_pop(net)))
         added[f"own_{name}"] = _z_score(net, *past)
-    return months.withColumn("month_number", month_number("month_start")).withColumns(added)
+    return months.withColumns(added)
 
 
 def _z_score(value: Column, comparisons: Column, mean: Column, deviation: Column) -> Column:

@@ -8,36 +8,37 @@ from pyspark.sql import functions as F
 from countinghouse import labels
 from countinghouse.functions.dates import month_number
 from countinghouse.operators.joins import count_copies
+from countinghouse.sources.scratch import materialize
 
-HISTORY_MONTHS = 24
 # Pulls the seasonal factor of a month with only a handful of entries towards 1.
-SEASONAL_SMOOTHING = 20
+SEASONAL_SMOOTHING = 5
 
 
-def forecast_volumes(ledger: DataFrame, start: date, months: int = 6) -> DataFrame:
+def forecast_volumes(
+    ledger: DataFrame, start: date, months: int = 6, half_life_months: float = 6
+) -> DataFrame:
     """The forecast and the actual count of each standard operation in the months from `start`.
 
-    The trend is the line through the means of the two years before `start`, in which seasons
-    cancel out. A calendar month's factor is how far its counts lay above that line in those years.
+    Every month from the ledger's first up to `start` is learnt from, with a weight that halves
+    every `half_life_months`. The trend is the weighted least-squares line through them. A calendar
+    month's factor is how far its counts lay above that line.
     """
     offset = F.col("offset")
     dated = ledger.withColumn("offset", month_number("date") - month_number(F.lit(start)))
-    counts = count_copies(
-        dated.where(offset.between(-HISTORY_MONTHS, months - 1)), "operation", "offset"
-    )
+    counts = count_copies(dated.where(offset < months), "operation", "offset")
+    counts = materialize(counts.where(F.col("operation").isin(*labels.OPERATIONS)), "volumes")
     series = (
-        ledger.sparkSession.range(-HISTORY_MONTHS, months, numPartitions=1)
-        .select(
-            F.col("id").cast("int").alias("offset"),
-            F.explode(F.lit(list(labels.OPERATIONS))).alias("operation"),
-        )
+        counts.agg(F.least(F.min(offset), F.lit(0)).alias("first"))
+        .select(F.explode(F.sequence("first", F.lit(months - 1))).alias("offset"))
+        .withColumn("operation", F.explode(F.lit(list(labels.OPERATIONS))))
         .join(counts, ["operation", "offset"], "left")
         .withColumn("actual_count", F.zeroifnull("copies"))
+        .withColumn("weight", F.when(offset < 0, F.pow(2.0, offset / half_life_months)))
         .withColumn("trend", _trend())
     )
     same_season = Window.partitionBy("operation", F.pmod(offset, F.lit(12)))
     observed, expected = (
-        F.sum(F.when(offset < 0, F.col(name))).over(same_season) + SEASONAL_SMOOTHING
+        F.zeroifnull(F.sum(F.col("weight") * F.col(name)).over(same_season)) + SEASONAL_SMOOTHING
         for name in ("actual_count", "trend")
     )
     return (
@@ -53,13 +54,14 @@ def forecast_volumes(ledger: DataFrame, start: date, months: int = 6) -> DataFra
 
 
 def _trend() -> Column:
-    offset = F.col("offset")
-    last_year, year_before = (
-        F.avg(F.when(offset.between(first, first + 11), F.col("actual_count"))).over(
-            Window.partitionBy("operation")
-        )
-        for first in (-12, -24)
-    )
-    middle_of_last_year = -6.5
-    slope = (last_year - year_before) / 12
-    return F.greatest(last_year + slope * (offset - middle_of_last_year), F.lit(0.0))
+    """The fitted line at each month. It is level with one month to learn from, and 0 with none."""
+    operation = Window.partitionBy("operation")
+    offset, count = F.col("offset").cast("double"), F.col("actual_count")
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value).over(operation) / F.sum("weight").over(operation)
+
+    covariance = mean(offset * count) - mean(offset) * mean(count)
+    variance = mean(offset * offset) - mean(offset) ** 2
+    slope = F.when(F.count("weight").over(operation) > 1, covariance / variance).otherwise(0)
+    return F.greatest(mean(count) + slope * (offset - mean(offset)), F.lit(0.0))

@@ -1,99 +1,136 @@
-"""Which cheaper way of paying to offer to clients with many high-cost entries."""
+"""Which cheaper way of paying, or which package, to offer to clients with many high-cost entries.
 
-from pyspark.sql import DataFrame
+Adoption is learnt from past offers and their outcomes. A client is described by their age and by
+the payments that they started themselves. Incoming money says nothing about how they like to pay.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse import labels
-from countinghouse.functions.arithmetic import quotient
-from countinghouse.functions.dates import month_start
-from countinghouse.functions.entries import is_client_activity, latest_date
+from countinghouse.functions.dates import month_number
+from countinghouse.functions.entries import is_withdrawal, latest_date
 from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
+from countinghouse.models import logistic
 from countinghouse.operators.accounts import owners
 from countinghouse.operators.costs import high_cost_clients, high_cost_usage
-from countinghouse.operators.demographics import age_band
-from countinghouse.operators.joins import lookup_join, null_safe_join, with_values
+from countinghouse.operators.joins import lookup_join, stack, with_values
 from countinghouse.schemas import MONEY_TOTAL
 from countinghouse.sources.scratch import materialize
 
 # The operations by which a client can choose to pay.
-PAYMENT_METHODS = (
-    labels.ELECTRONIC_TRANSFER,
-    labels.CASH_WITHDRAWAL,
-    labels.CARD_WITHDRAWAL,
-    labels.REMITTANCE,
-)
-# The habits of a client's age band weigh as much as this many months of the client's own.
-PEER_MONTHS = 6
+PAYMENT_METHODS = {
+    "transfer": labels.ELECTRONIC_TRANSFER,
+    "cash": labels.CASH_WITHDRAWAL,
+    "card": labels.CARD_WITHDRAWAL,
+    "remittance": labels.REMITTANCE,
+}
+# Stands in for an age that is unknown or impossible.
+TYPICAL_AGE = 45
+
+_COUNTS = ("payments", "months", *PAYMENT_METHODS)
+
+
+def monthly_payments(ledger: DataFrame, links: DataFrame) -> DataFrame:
+    """The stored counts of each owner's payments, under the first `month` that can know of them."""
+    operation = F.col("operation")
+    per_account = (
+        with_values(ledger, "date")
+        .where(is_withdrawal())
+        .groupBy("account_id", (month_number("date") + 1).alias("month"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.lit(1).alias("months"),
+            *(F.count_if(operation == way).alias(name) for name, way in PAYMENT_METHODS.items()),
+        )
+    )
+    owned = lookup_join(owners(links), per_account, ["account_id"])
+    return materialize(_sum_per_month(owned), "monthly-payments")
+
+
+def decided_offers(campaign: DataFrame) -> DataFrame:
+    """The standard offers that were answered: `client_id`, `date`, `offer` and `adopted`."""
+    return (
+        with_values(campaign.distinct(), "client_id", "date")
+        .where(F.col("offer").isin(*labels.OFFERS))
+        .where(F.col("outcome").isin(labels.ADOPTED, labels.DECLINED))
+        .select("client_id", "date", "offer", (F.col("outcome") == labels.ADOPTED).alias("adopted"))
+    )
+
+
+def describe(offers: DataFrame, payments: DataFrame, clients: DataFrame) -> DataFrame:
+    """Add the model's inputs to offers, from all `monthly_payments` before the month of each."""
+    offers = offers.withColumn("month", F.zeroifnull(month_number("date")))
+    so_far = Window.partitionBy("client_id").orderBy("month")
+    habits = _sum_per_month(stack([payments, offers.select("client_id", "month")])).withColumns(
+        {name: F.zeroifnull(F.sum(name).over(so_far)) for name in _COUNTS}
+    )
+    births = clients.groupBy("client_id").agg(F.max("birth_date").alias("birth_date"))
+    habits = habits.join(births, "client_id", "left")
+    return lookup_join(offers, habits, ["client_id", "month"]).withColumns(_inputs())
+
+
+def train(described: DataFrame) -> DataFrame:
+    """Learn `adopted` from described offers. Each kind of offer has weights of its own."""
+    return logistic.train(described, list(_inputs()), "adopted")
 
 
 def cheaper_channel_offers(
-    ledger: DataFrame, links: DataFrame, clients: DataFrame, fees: FeeSchedule = STANDARD_FEES
+    ledger: DataFrame,
+    links: DataFrame,
+    clients: DataFrame,
+    campaign: DataFrame,
+    fees: FeeSchedule = STANDARD_FEES,
 ) -> DataFrame:
-    """One offer per high-cost client, based on their latest high-cost year.
+    """For each high-cost client, the `offer` that they are most likely to adopt.
 
-    Of the methods that are cheaper than the client's most used high-cost operation, the offer is
-    the one they are most likely to use. `yearly_saving` is what the bank would have saved that year
-    had those entries gone the cheaper way, and `expected_saving` weights it by that likelihood.
+    `yearly_saving` is what the bank would have saved in the client's latest high-cost year, had
+    the entries of their most used costly operation been electronic, as every offer makes them.
+    `expected_saving` weights it by the `adoption_probability`.
     """
-    latest = F.max_by(F.struct("txn_year", "top_operation", "top_operation_count"), "txn_year")
-    targets = (
+    payments = monthly_payments(ledger, links)
+    model = train(describe(decided_offers(campaign), payments, clients))
+    usage = F.struct(
+        "txn_year",
+        F.col("top_operation").alias("current_method"),
+        F.col("top_operation_count").alias("high_cost_count"),
+    )
+    candidates = materialize(
         high_cost_clients(high_cost_usage(ledger, links, fees))
         .groupBy("client_id")
-        .agg(latest.alias("latest"))
-        .select("client_id", "latest.*")
+        .agg(F.max(usage).alias("usage"))
+        .withColumn("date", F.add_months(latest_date(ledger), 1))
+        .withColumn("offer", F.explode(F.lit(list(labels.OFFERS)))),
+        "candidate-offers",
     )
-    cheaper_by = fees.operation_charge("top_operation") - fees.operation_charge("method")
-    saving = (cheaper_by * F.col("top_operation_count")).cast(MONEY_TOTAL)
-    best = F.max(F.struct("adoption_probability", "yearly_saving", "method"))
+    chance = logistic.probability(model).alias("adoption_probability")
+    electronic = F.lit(fees.by_operation[labels.ELECTRONIC_TRANSFER])
+    saving = (fees.operation_charge("current_method") - electronic) * F.col("high_cost_count")
     return (
-        targets.join(adoption_probabilities(ledger, links, clients), "client_id")
-        .withColumn("yearly_saving", saving)
-        .where(F.col("yearly_saving") > 0)
-        .groupBy(targets.columns)
-        .agg(best.alias("best"))
-        .select(
-            "client_id",
-            "txn_year",
-            F.col("top_operation").alias("current_method"),
-            F.col("top_operation_count").alias("high_cost_count"),
-            F.col("best.method").alias("offered_method"),
-            "best.adoption_probability",
-            "best.yearly_saving",
-        )
+        describe(candidates, payments, clients)
+        .groupBy("client_id", "usage")
+        .agg(F.max(F.struct(chance, "offer")).alias("best"))
+        .select("client_id", "usage.*", "best.offer", "best.adoption_probability")
+        .withColumn("yearly_saving", saving.cast(MONEY_TOTAL))
         .withColumn("expected_saving", F.col("adoption_probability") * F.col("yearly_saving"))
     )
 
 
-def adoption_probabilities(ledger: DataFrame, links: DataFrame, clients: DataFrame) -> DataFrame:
-    """Per account owner and payment `method`: the chance that they use it in an active month.
+def _sum_per_month(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("client_id", "month").agg(*(F.sum(name).alias(name) for name in _COUNTS))
 
-    This is the share of their active months in which they did. For clients with a short history
-    it leans on the same share in their age band.
-    """
-    uses = [F.bool_or(F.col("operation") == method).alias(method) for method in PAYMENT_METHODS]
-    per_account = (
-        with_values(ledger, "date")
-        .where(is_client_activity())
-        .groupBy("account_id", month_start("date"))
-        .agg(*uses)
-        .unpivot("account_id", list(PAYMENT_METHODS), "method", "used")
-        .groupBy("account_id", "method")
-        .agg(F.count("*").alias("months"), F.count_if("used").alias("months_used"))
-    )
-    bands = clients.select("client_id", age_band(F.year(latest_date(ledger)))).distinct()
-    habits = materialize(
-        lookup_join(owners(links), per_account, ["account_id"])
-        .groupBy("client_id", "method")
-        .agg(F.sum("months").alias("months"), F.sum("months_used").alias("months_used"))
-        .join(bands, "client_id", "left"),
-        "habits",
-    )
-    peers = habits.groupBy("age_band", "method").agg(
-        quotient(F.sum("months_used"), F.sum("months")).alias("peer_share")
-    )
-    probability = (F.col("months_used") + PEER_MONTHS * F.col("peer_share")) / (
-        F.col("months") + PEER_MONTHS
-    )
-    return null_safe_join(habits, peers, ["age_band", "method"]).select(
-        "client_id", "method", probability.alias("adoption_probability")
-    )
+
+def _inputs() -> dict[str, Column]:
+    age = F.year("date") - F.year("birth_date")
+    traits = {
+        "base": F.lit(1),
+        "age": F.zeroifnull(F.when(age.between(0, 110), age - TYPICAL_AGE)),
+        "pace": F.log1p(F.col("payments") / (F.col("months") + 1)),
+        "methods": sum(F.signum(name) for name in PAYMENT_METHODS),
+        **{name: F.col(name) / (F.col("payments") + 1) for name in PAYMENT_METHODS},
+    }
+    return {
+        f"offer_{number}_{name}": (F.col("offer") == offer).cast("double") * trait
+        for number, offer in enumerate(labels.OFFERS)
+        for name, trait in traits.items()
+    }

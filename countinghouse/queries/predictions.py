@@ -16,7 +16,8 @@ from countinghouse.models import (
 )
 from countinghouse.operators.cards import card_holdings
 from countinghouse.operators.cleaning import clean_ledger
-from countinghouse.sources.bank import Bank
+from countinghouse.schemas import CAMPAIGN
+from countinghouse.sources.bank import Bank, read_table
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
 
@@ -79,6 +80,7 @@ def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cheaper_channel_offers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each high-cost client, the cheaper way of paying that they are most likely to adopt."""
-    bank = Bank(spark, data_dir)
-    return offers.cheaper_channel_offers(clean_ledger(bank.ledger), bank.links, bank.clients)
+    """For each high-cost client, the way of paying or package that they would most likely adopt."""
+    bank, campaign = Bank(spark, data_dir), read_table(spark, data_dir, "campaign_offer", CAMPAIGN)
+    ledger = clean_ledger(bank.ledger)
+    return offers.cheaper_channel_offers(ledger, bank.links, bank.clients, campaign)

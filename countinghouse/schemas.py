@@ -158,3 +158,12 @@ LEDGER = BaseTable(
 )
 
 BASE_TABLES = (LEDGER, ACCOUNTS, CLIENTS, LINKS, CARDS, ORDERS, LOANS, DISTRICTS)
+
+# The cleaned tables, which are stored beside the base tables.
+CLEAN_CLIENTS = "client_age"
+CLEAN_LEDGER = "clean_transactions"
+
+# The log of past offers. It is no base table and has no landing folder.
+CAMPAIGN = columns(
+    offer_id=INTEGER, client_id=INTEGER, date=DATE, offer=TEXT, contact=TEXT, outcome=TEXT
+)

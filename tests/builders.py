@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, DateType, DecimalType, StructType
 
-from countinghouse.schemas import BASE_TABLES, LEDGER
+from countinghouse.schemas import BASE_TABLES, CAMPAIGN, LEDGER
 from countinghouse.sources.landing import LANDED_LINES, LINES
 
 SCHEMAS = {table.name: table.schema for table in BASE_TABLES} | {
+    "campaign_offer": CAMPAIGN,
     "stage_line": LANDED_LINES,
     "card_extract": LINES,
     "loan_extract": LINES,

@@ -8,14 +8,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from countinghouse import labels
-from countinghouse.models import card_uptake, loan_default, offers, purposes, segments
+from countinghouse.models import card_uptake, loan_default, logistic, offers, purposes, segments
 from countinghouse.models.anomalies import anomaly_scores
 from countinghouse.models.forecast import forecast_volumes
 from countinghouse.operators.cards import card_holdings
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.queries import predictions
-from countinghouse.schemas import ACCOUNTS, CLIENTS, LINKS, LOANS
-from countinghouse.sources.bank import Bank
+from countinghouse.schemas import ACCOUNTS, CAMPAIGN, CLIENTS, LINKS, LOANS
+from countinghouse.sources.bank import Bank, read_table
 from tests import awkward_bank
 from tests.builders import frame, ledger_of, write_tables
 from tests.comparison import assert_same_rows, fetch, rows_of
@@ -66,18 +66,14 @@ def test_the_forecast_is_close_to_what_happened(spark, large_dir):
     assert error <= 0.15 * months.actual_count.sum()
 
 
-def test_adoption_probabilities_predict_the_next_years_methods(spark, large_dir):
+def test_adoption_of_later_offers_is_predicted(spark, large_dir):
     bank = Bank(spark, large_dir)
-    past = clean_ledger(bank.ledger).where("date < '2022-01-01'")
-    habits = offers.adoption_probabilities(past, bank.links, bank.clients).toPandas()
-    later_use = """
-    SELECT DISTINCT client_id, operation FROM $clean_transactions
-    JOIN bank_disposition d USING (account_id) WHERE d.type = 'Owner' AND year(date) = 2022
-    """
-    habits["used"] = habits.set_index(["client_id", "method"]).index.isin(
-        fetch(large_dir, later_use)
-    )
-    assert area_under_curve(habits.used, habits.adoption_probability) >= 0.75
+    campaign = read_table(spark, large_dir, "campaign_offer", CAMPAIGN)
+    payments = offers.monthly_payments(clean_ledger(bank.ledger), bank.links)
+    made = offers.describe(offers.decided_offers(campaign), payments, bank.clients)
+    chance = logistic.probability(offers.train(made.where("year(date) < 2022"))).alias("chance")
+    later = made.where("year(date) = 2022").select("adopted", chance).toPandas()
+    assert area_under_curve(later.adopted, later.chance) >= 0.65
 
 
 @pytest.mark.parametrize(
@@ -218,6 +214,31 @@ def test_a_steady_trend_is_continued(spark):
     assert counts == pytest.approx([0] * 10 + [25, 26])
 
 
+def test_the_forecast_learns_from_the_first_month_on(spark):
+    def forecast(counts: list[int]) -> list[float]:
+        rows = [
+            {"date": date(2022 + month // 12, month % 12 + 1, 9), "operation": labels.REMITTANCE}
+            for month, count in enumerate(counts, -len(counts))
+            for _ in range(count)
+        ]
+        months = forecast_volumes(ledger_of(spark, *rows), date(2022, 1, 1)).collect()
+        return [row.forecast_count for row in months if row.operation == labels.REMITTANCE]
+
+    assert forecast([100] * 12) == pytest.approx([100] * 6)
+    assert forecast([900] + [100] * 59) != pytest.approx([100] * 6, rel=1e-3)
+
+
+def test_a_spike_counts_no_less_on_a_dormant_account(spark):
+    def spent(account: int, month: int) -> dict:
+        day = date(2018 + month // 12, month % 12 + 1, 5)
+        amount = 150_000 if account < 2 and month == 30 else 5000
+        return {"account_id": account, "date": day, "type": labels.WITHDRAWAL, "amount": amount}
+
+    rows = [spent(n, month) for n in range(20) for month in range(31) if n or not 6 <= month < 30]
+    scores = anomaly_scores(ledger_of(spark, *rows), frame(spark, ACCOUNTS.schema))
+    assert [row.account_id for row in scores.orderBy(F.desc("anomaly_score")).take(2)] == [0, 1]
+
+
 def test_a_planted_month_outranks_a_large_account_and_a_busy_season(spark):
     def month_of(account: int, month: int) -> dict:
         amount = (5000 + 40 * account) * (100 if account == 0 else 1) * (20 if month == 12 else 1)
@@ -245,23 +266,35 @@ def test_every_active_month_gets_an_anomaly_score(spark, data_dir):
     assert_same_rows(rows_of(scored.select("account_id", "month_start")), fetch(data_dir, months))
 
 
-def test_clients_are_offered_the_cheaper_method_that_they_already_know(spark):
-    habits = {1: labels.CASH_WITHDRAWAL, 2: labels.ELECTRONIC_TRANSFER, 3: labels.REMITTANCE}
-    rows = []
-    for client, habit in habits.items():
-        for month in range(1, 9):
-            entry = {"account_id": client, "date": date(2021, month, 1), "type": labels.WITHDRAWAL}
-            rows.append(entry | {"operation": habit, "amount": 100})
-            if client != 3:
-                rows.append(entry | {"operation": labels.REMITTANCE, "amount": 20_000})
+def test_offers_follow_own_payments_and_not_incoming_wages(spark):
+    habits = {1: labels.CARD_WITHDRAWAL, 2: labels.REMITTANCE, 3: labels.REMITTANCE}
+    liked = {1: "Digital wallet", 2: "Service package"}
+    wages = {"account_id": 3, "type": labels.CREDIT, "operation": labels.ELECTRONIC_TRANSFER}
+    payments = [
+        {"account_id": client, "type": labels.WITHDRAWAL, "operation": habit}
+        for client, habit in habits.items()
+    ]
+    rows = [
+        entry | {"date": date(2021, month, 1), "amount": 20_000}
+        for entry in (*payments, wages)
+        for month in range(1, 9)
+    ]
+    campaign = [
+        {"client_id": client, "date": "2021-08-02", "offer": offer}
+        | {"outcome": labels.ADOPTED if offer == liked[client] else labels.DECLINED}
+        for client in liked
+        for offer in labels.OFFERS
+    ]
     owned = ({"client_id": key, "account_id": key, "type": labels.OWNER} for key in habits)
     result = offers.cheaper_channel_offers(
-        ledger_of(spark, *rows), frame(spark, LINKS.schema, *owned), frame(spark, CLIENTS.schema)
+        ledger_of(spark, *rows),
+        frame(spark, LINKS.schema, *owned),
+        frame(spark, CLIENTS.schema),
+        frame(spark, CAMPAIGN, *campaign),
     )
-    assert sorted(rows_of(result.select("client_id", "offered_method", "yearly_saving"))) == [
-        (1, labels.CASH_WITHDRAWAL, 8),
-        (2, labels.ELECTRONIC_TRANSFER, 12),
-    ]
+    first, second, earner = sorted(result.collect())
+    assert (first.offer, second.offer, second.yearly_saving) == (liked[1], liked[2], 12)
+    assert earner[1:] == second[1:]
 
 
 def test_every_high_cost_client_gets_one_offer_that_saves_money(spark, data_dir):
