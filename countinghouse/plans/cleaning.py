@@ -9,12 +9,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from countinghouse.operators import cleaning
+from countinghouse.schemas import CLEAN_CLIENTS, CLEAN_LEDGER
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
 
-CLEAN_CLIENTS = "clean_client"
-CLEAN_LEDGER = "clean_txn"
-
 
 class Cleaned(NamedTuple):
     """The cleaned tables as stored, and what cleaning changed per year and bank."""

@@ -7,7 +7,6 @@ from countinghouse.concurrency import run_for_each
 from countinghouse.functions.aggregates import total
 from countinghouse.operators.joins import stack, with_values
 from countinghouse.schemas import BASE_TABLES, LEDGER, BaseTable
-from countinghouse.sources import catalog
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.delimited import REJECTS
 from countinghouse.sources.landing import list_files, require_root
@@ -58,12 +57,14 @@ def load_new_files(warehouse: Warehouse, landing_root: str) -> None:
 
 
 def load_base_tables(warehouse: Warehouse, landing_root: str, database: str) -> DataFrame:
-    """Build the database from nothing but the landing folders, and return `load_summary`."""
+    """Build the database from nothing but the landing folders, and return `load_summary`.
+
+    From then on the database shows every table of the warehouse, and every later write.
+    """
     require_root(warehouse.spark, landing_root)
-    catalog.create_database(warehouse, database)
     create_base_tables(warehouse)
     load_new_files(warehouse, landing_root)
-    catalog.publish(warehouse, database, {table.name: table.columns for table in BASE_TABLES})
+    warehouse.publish_as(database)
     return load_summary(warehouse, landing_root)
 
 

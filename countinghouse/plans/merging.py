@@ -1,8 +1,8 @@
 """Merging raw extracts into the stored card and loan tables.
 
 A merge writes the whole new table before it takes the place of the old one. Merging the same
-extract again changes nothing. Rows that came from a landed file keep its path until they are
-replaced.
+extract again changes nothing. Rows that were loaded twice count once. Rows that came from a landed
+file keep its path until they are replaced.
 """
 
 from collections.abc import Sequence
@@ -15,29 +15,39 @@ from countinghouse.plans.preparation import PARSERS, extract_rejects
 from countinghouse.schemas import CARDS, LOANS, BaseTable
 from countinghouse.sources.delimited import accepted_lines, rejected_lines
 from countinghouse.sources.scratch import materialize
-from countinghouse.sources.warehouse import Warehouse
+from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming.feeds import traced_schema
 
+_MERGED = "merged"
+
 
 def upsert_cards(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Insert new cards and replace restated ones. Returns the stored cards with their outcome."""
     table = warehouse.table(CARDS.name)
-    before = table.read(traced_schema(CARDS))
+    before = _distinct_rows(table, CARDS)
     changes = _prepare_changes(warehouse, lines, CARDS, required=["card_id"])
-    after = table.replace(merges.upsert(before, changes, CARDS.key))
+    after = table.replace(merges.upsert(before, changes, CARDS.key), label=_MERGED)
     return merges.label_outcomes(before, after.select(CARDS.columns), CARDS.key)
 
 
 def merge_loans(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Insert new loans and update the status of known ones. Returns how statuses moved."""
     table = warehouse.table(LOANS.name)
-    loans = table.read(traced_schema(LOANS))
+    loans = _distinct_rows(table, LOANS)
     changes = _prepare_changes(warehouse, lines, LOANS, required=["loan_id", "status"])
     merged = merges.merge_loan_statuses(loans, changes)
-    table.replace(merged.select(loans.columns))
+    table.replace(merged.select(loans.columns), label=_MERGED)
     return merges.status_moves(merged)
 
 
+def _distinct_rows(stored: Table, table: BaseTable) -> DataFrame:
+    """The stored rows without loaded copies. Rows that only the last merge made equal both stay."""
+    rows = stored.read(traced_schema(table))
+    if stored.last_label() == _MERGED:
+        return rows
+    return rows.groupBy(table.columns).agg(F.min("file_path").alias("file_path"))
+
+
 def _prepare_changes(
     warehouse: Warehouse, lines: DataFrame, table: BaseTable, required: Sequence[str]
 ) -> DataFrame:

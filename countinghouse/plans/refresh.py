@@ -16,6 +16,11 @@ def refresh_warehouse(warehouse: Warehouse, landing_root: str) -> dict[str, Data
     the job can be run again after a stop at any point. Returns the KPI tables as stored.
     """
     load_new_files(warehouse, landing_root)
+    return rebuild_derived_tables(warehouse)
+
+
+def rebuild_derived_tables(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Clean the warehouse's base tables, and return the KPI tables that are built from them."""
     bank = Bank(warehouse.spark, warehouse.root)
     cleaned = run_cleaning(bank, warehouse)
     return build_kpi_tables(warehouse, bank, cleaned.clients, cleaned.ledger)

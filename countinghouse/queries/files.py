@@ -28,7 +28,7 @@ def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def card_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Merge the card extract into the stored cards, which start as the distinct base rows."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.table(CARDS.name).seed(Bank(spark, data_dir).cards.distinct())
+    warehouse.table(CARDS.name).seed(Bank(spark, data_dir).cards)
     return merging.upsert_cards(warehouse, read_table(spark, data_dir, "card_extract", LINES))
 
 
@@ -37,7 +37,7 @@ def loan_status_merge(
 ) -> DataFrame:
     """Merge the loan extract into the stored loans, and report how statuses moved."""
     warehouse = Warehouse(spark, warehouse_dir)
-    warehouse.table(LOANS.name).seed(Bank(spark, data_dir).loans.distinct())
+    warehouse.table(LOANS.name).seed(Bank(spark, data_dir).loans)
     return merging.merge_loans(warehouse, read_table(spark, data_dir, "loan_extract", LINES))
 
 

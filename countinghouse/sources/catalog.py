@@ -1,32 +1,39 @@
-"""Making stored tables available to SQL."""
+"""Making stored tables available to SQL, as views. Replacing one can never delete data."""
 
-from collections.abc import Mapping, Sequence
-from posixpath import basename
+from collections.abc import Sequence
 
+from pyspark.sql import SparkSession
+
+from countinghouse.schemas import BASE_TABLES, CLEAN_LEDGER, LEDGER
 from countinghouse.sources.storage import escape_glob
-from countinghouse.sources.warehouse import Warehouse
+
+# These tables are stored with further columns that trace their rows. SQL does not see those.
+_VISIBLE_COLUMNS = {table.name: table.columns for table in BASE_TABLES} | {
+    CLEAN_LEDGER: LEDGER.columns
+}
 
 
-def create_database(warehouse: Warehouse, database: str) -> None:
+def create_database(spark: SparkSession, database: str, folder: str) -> None:
     """Create the database if it is absent. Dropping it later leaves the stored tables alone."""
-    warehouse.spark.sql(
+    spark.sql(
         f"CREATE DATABASE IF NOT EXISTS {_quoted(database)} LOCATION :folder",
-        args={"folder": f"{warehouse.root}/_database"},
+        args={"folder": folder},
     )
 
 
-def publish(warehouse: Warehouse, database: str, tables: Mapping[str, Sequence[str]]) -> None:
-    """Point `database.<name>` at the given columns of each table, as the table is now.
+def point_view(spark: SparkSession, database: str, path: str, folders: Sequence[str]) -> None:
+    """Let the view that is named like the last part of `path` read these folders inside it."""
+    name = path.rpartition("/")[2]
+    inside = ",".join(folder.removeprefix(f"{path}/") for folder in folders)
+    columns = ", ".join(map(_quoted, _VISIBLE_COLUMNS.get(name, ()))) or "*"
+    spark.sql(
+        f"CREATE OR REPLACE VIEW {qualified(database, name)} AS "
+        f"SELECT {columns} FROM parquet.{_quoted(f'{escape_glob(path)}/{{{inside}}}')}"
+    )
+
 
-    The catalog entries are views. Replacing one is atomic and can never delete data.
-    """
-    for name, columns in tables.items():
-        table = warehouse.table(name)
-        files = f"{escape_glob(table.path)}/{{{','.join(map(basename, table.folders()))}}}"
-        warehouse.spark.sql(
-            f"CREATE OR REPLACE VIEW {_quoted(database)}.{_quoted(name)} AS "
-            f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(files)}"
-        )
+def qualified(database: str, name: str) -> str:
+    return f"{_quoted(database)}.{_quoted(name)}"
 
 
 def _quoted(identifier: str) -> str:

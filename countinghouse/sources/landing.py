@@ -1,4 +1,13 @@
-"""Text files under a landing root: their listing, and their lines with file and line number."""
+"""Text files under a landing root: their listing, and their lines with file and line number.
+
+A file that is too long for one writer can land in parts. The folder `a.csv.parts` stands for the
+file `a.csv`, and holds each part as `arrived=<microseconds since 1970>/first_line=<number>/<any>`.
+
+Spark cannot read a file if its name, or a folder's, starts with a dot or an underscore. Such files
+are listed, and whatever would have read them reports them.
+"""
+
+import warnings
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,6 +27,8 @@ LANDED_LINES = columns(
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_AGE = "365000d"
 
+_PART = r"\.parts/arrived=(-?\d+)/first_line=(\d+)/[^/]+$"
+
 
 def require_root(spark: SparkSession, root: str) -> None:
     """Fail if `root` is missing, so that a mistyped path is not taken for an empty folder."""
@@ -28,20 +39,21 @@ def require_root(spark: SparkSession, root: str) -> None:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, with its top folder, size and time of last change in UTC.
 
-    No file is opened. Like every Spark reader, this passes over empty files and names that start
-    with a dot or an underscore.
+    No file is opened. Like every Spark reader, this passes over visible files that are empty.
     """
     require_root(spark, root)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return (
-        files.load(escape_glob(root))
-        .withColumn("file_path", _relative_path(spark, F.col("_metadata.file_path"), root))
-        .select(
-            "file_path",
-            top_folder().alias("folder"),
-            F.col("length").alias("size_bytes"),
-            _in_utc(F.col("modificationTime")).alias("last_modified"),
-        )
+    uri = F.col("_metadata.file_path")
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(escape_glob(root)).select(
+        _relative_path(spark, uri, root).alias("file_path"), "length", _arrival()
+    )
+    if hidden := Folder(spark, root).hidden_files():
+        listed = spark.createDataFrame(hidden, "file_path string, length long, millis long")
+        files = files.union(listed.withColumn("millis", _in_utc(F.col("millis") * 1000)))
+    return files.groupBy("file_path").agg(
+        top_folder().alias("folder"),
+        F.sum("length").alias("size_bytes"),
+        F.max("arrived_at").alias("last_modified"),
     )
 
 
@@ -58,9 +70,10 @@ def lines_for(lines: DataFrame, table: BaseTable) -> DataFrame:
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """All files under `root`, in the form of `LANDED_LINES`. They are read once, into scratch."""
     require_root(spark, root)
+    for hidden in Folder(spark, root).hidden_files():
+        warnings.warn(f"{hidden.file_path} has a hidden name and is not read", stacklevel=2)
     text = spark.read.text(escape_glob(root), recursiveFileLookup=True)
-    arrived_at = _in_utc(F.col("_metadata.file_modification_time")).alias("arrived_at")
-    scanned = materialize(with_positions(text.select(*_line_columns(), arrived_at)), "lines")
+    scanned = materialize(with_positions(text.select(*_line_columns(), _arrival())), "lines")
     return number_lines(scanned, index_blocks(scanned, root)).select(LANDED_LINES.fieldNames())
 
 
@@ -91,6 +104,7 @@ def index_blocks(positioned: DataFrame, root: str) -> DataFrame:
         Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     )
     lines_before = F.zeroifnull(F.sum("lines").over(earlier_blocks))
+    first_line = F.coalesce(F.regexp_extract("_file", _PART, 2).try_cast("long"), F.lit(1))
     return (
         positioned.groupBy("_file", "_block")
         .agg(F.count("*").alias("lines"), F.min("_position").alias("first_position"))
@@ -98,7 +112,7 @@ def index_blocks(positioned: DataFrame, root: str) -> DataFrame:
             "_file",
             "_block",
             _relative_path(positioned.sparkSession, F.col("_file"), root).alias("file_path"),
-            (lines_before + 1 - F.col("first_position")).alias("_offset"),
+            (first_line + lines_before - F.col("first_position")).alias("_offset"),
         )
     )
 
@@ -121,13 +135,19 @@ def _line_columns() -> list[Column]:
 
 
 def _relative_path(spark: SparkSession, uri: Column, root: str) -> Column:
-    encoded = F.regexp_replace(uri, "^[^/]*:(//[^/]*)?", "")
+    encoded = F.regexp_replace(uri, f"^[^/]*:(//[^/]*)?|{_PART}", "")
     # In a URI a plus is a plus, but `url_decode` would take it for a space.
     absolute = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
     prefix = Folder(spark, root).absolute_path.rstrip("/") + "/"
     return F.substr(absolute, F.lit(len(prefix) + 1))
 
 
-def _in_utc(moment: Column) -> Column:
-    epoch = F.lit("1970-01-01").cast(TimestampNTZType())
-    return F.timestamp_add("MICROSECOND", F.unix_micros(moment), epoch)
+def _arrival() -> Column:
+    """The time that a part states, or else that of the file's last change."""
+    stated = F.regexp_extract("_metadata.file_path", _PART, 1).try_cast("long")
+    micros = F.coalesce(stated, F.unix_micros("_metadata.file_modification_time"))
+    return _in_utc(micros).alias("arrived_at")
+
+
+def _in_utc(micros: Column) -> Column:
+    return F.timestamp_add("MICROSECOND", micros, F.lit("1970-01-01").cast(TimestampNTZType()))

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames lack, for any storage that Spark can read."""
 
 import re
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +14,18 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+class HiddenFile(NamedTuple):
+    file_path: str
+    size_bytes: int
+    modified_millis: int
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
         self._path = self._hadoop_path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -28,11 +37,29 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
-    def names(self) -> list[str]:
-        """The names of the files and folders directly inside, sorted."""
+    def names(self, pattern: str | None = None) -> list[str]:
+        """The sorted names of the files and folders directly inside, or of those that match."""
         if not self.exists():
             return []
-        return sorted(item.getPath().getName() for item in self._file_system.listStatus(self._path))
+        filters = [self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)] if pattern else []
+        items = self._file_system.listStatus(self._path, *filters)
+        return sorted(item.getPath().getName() for item in items)
+
+    def hidden_files(self) -> list[HiddenFile]:
+        """The files at any depth that Spark passes over, for their own or a folder's name."""
+        found, prefix = set(), self.absolute_path.rstrip("/") + "/"
+        level = escape_glob(self._path.toString())
+        while len(self._glob(f"{level}/*")):
+            for hidden in self._glob(f"{level}/[._]*"):
+                if re.match("_.*=", hidden.getPath().getName()):
+                    continue
+                files = self._file_system.listFiles(hidden.getPath(), True)
+                while files.hasNext():
+                    file = files.next()
+                    path = file.getPath().toUri().getPath().removeprefix(prefix)
+                    found.add(HiddenFile(path, file.getLen(), file.getModificationTime()))
+            level += "/*"
+        return sorted(found)
 
     def touch(self, name: str) -> None:
         """Create an empty file inside. Fails if the file exists."""
@@ -44,3 +71,6 @@ class Folder:
 
     def delete_when_spark_ends(self) -> None:
         self._file_system.deleteOnExit(self._path)
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._file_system.globStatus(self._hadoop_path(pattern)) or []

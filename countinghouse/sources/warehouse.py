@@ -4,30 +4,37 @@ Nothing is ever overwritten. Each write goes to a new folder inside the table's
 only once an empty file of the same name exists in `_done`. So a write that fails leaves the earlier
 table readable, a table can be rebuilt from itself, and no storage needs an atomic rename. A table
 has one writer at a time.
+
+A write can be divided into parts, as Spark's `partitionBy` does it. A job then reads and replaces
+only the parts that its delivery touches.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from enum import StrEnum
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from countinghouse.operators.joins import salted_join
+from countinghouse.concurrency import run_for_each
+from countinghouse.sources import catalog
 from countinghouse.sources.scratch import new_folder
 from countinghouse.sources.storage import Folder, escape_glob
 
-# Upserts are applied whenever their table is read, and folded into it once there are this many.
-MAX_PENDING_UPSERTS = 8
+# Holds the rows of undivided writes, which may belong to any part.
+_ANY_PART = "part=any"
+# The label of writes that are not Parquet.
+_OTHER_FILES = "other"
 
 
 class Mode(StrEnum):
     CREATE = "create"
     REPLACE = "replace"
     APPEND = "append"
-    UPSERT = "upsert"
+    REPLACE_PARTS = "parts"
 
 
 class Write(NamedTuple):
@@ -49,65 +56,70 @@ class Write(NamedTuple):
 
 
 class Table:
-    """A table that can be replaced as a whole, and either appended to or upserted into."""
+    """A table that can be appended to, and replaced as a whole or by parts."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._done = Folder(spark, f"{path}/_done")
-        self._key = Folder(spark, f"{path}/_key")
+    def __init__(self, warehouse: "Warehouse", name: str):
+        self.spark = warehouse.spark
+        self.path = f"{warehouse.root}/{name}"
+        self._warehouse = warehouse
+        self._done = Folder(self.spark, f"{self.path}/_done")
 
     def exists(self) -> bool:
         return bool(self._writes())
 
-    def folders(self) -> list[str]:
-        """The folders that make up the table now, oldest first."""
+    def folders(self, parts: Collection[int] | None = None) -> list[str]:
+        """The folders that make up the table now, or those that can hold rows of some `parts`."""
         current = self._writes_since(Mode.CREATE, Mode.REPLACE)
         if not current:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        return [f"{self.path}/{write.name}" for write in current]
+        by_part = defaultdict(list)
+        for write in current:
+            for part, folder in self._parts_of(write.name).items():
+                if write.mode is Mode.REPLACE_PARTS and part != _ANY_PART:
+                    by_part[part].clear()
+                by_part[part].append(folder)
+        wanted = by_part if parts is None else [_ANY_PART, *(f"part={part}" for part in parts)]
+        return sorted(folder for part in wanted for folder in by_part[part])
 
     def obsolete_folders(self) -> list[str]:
         """Folders of superseded and failed writes. They can go once no job is using the table."""
         names = [name for name in Folder(self.spark, self.path).names() if name[0].isdigit()]
-        return sorted({f"{self.path}/{name}" for name in names}.difference(self.folders()))
+        written = {folder for name in names for folder in self._parts_of(name).values()}
+        return sorted(written.difference(self.folders()))
 
     def progress_folder(self, feed: str) -> str:
         """Where a stream that feeds this table keeps its checkpoint."""
         created = [write.number for write in self._writes() if write.mode is Mode.CREATE]
         return f"{self.path}/_progress/{feed}-{max(created, default=0)}"
 
-    def read(self, schema: StructType | None = None) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned DataFrame."""
-        folders, key = self.folders(), self._key.names()
-        rows = self._read_folders(folders, schema)
-        if not key or len(folders) == 1:
-            return rows
-        # Folder names start with the number of the write, so the latest one sorts last.
-        folder = F.element_at(F.split("_metadata.file_path", "/"), -2).alias("_folder")
-        latest = (
-            self._read_folders(folders[1:], rows.schema)
-            .select(*key, folder)
-            .groupBy(key)
-            .agg(F.max("_folder").alias("_latest"))
-        )
-        return (
-            salted_join(rows.select("*", folder), latest, key, "left")
-            .where(F.col("_latest").isNull() | (F.col("_latest") == F.col("_folder")))
-            .select(rows.columns)
-        )
+    def read(
+        self, schema: StructType | None = None, parts: Collection[int] | None = None
+    ) -> DataFrame:
+        """The table, or at least some `parts` of it. Later writes do not change the result."""
+        return self._read_folders(self.folders(parts), schema)
 
     def create(self, schema: StructType) -> None:
-        """Start over with an empty table. Its feeds start over too, and load every file again."""
+        """`start_over` with an empty table."""
         nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        self._write(Mode.CREATE, self.spark.range(0).select(nulls).write.parquet)
+        self.start_over(self.spark.range(0).select(nulls))
+
+    def create_if_absent(self, schema: StructType) -> "Table":
+        if not self.exists():
+            self.create(schema)
+        return self
+
+    def start_over(self, rows: DataFrame) -> None:
+        """Make `rows` the whole table. Its feeds start over too, and load every file again."""
+        self._write(Mode.CREATE, rows.write.parquet)
 
-    def seed(self, rows: DataFrame) -> None:
+    def seed(self, rows: DataFrame, part: Column | None = None) -> None:
         """Store `rows` as the table's first content. Does nothing if the table exists."""
         if not self.exists():
-            self.replace(rows)
+            self._write(Mode.REPLACE, _writer(rows, part))
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, expected_rows: int | None = None, label: str = "batch"
+    ) -> DataFrame:
         """Make `rows` the whole table, and return them as stored.
 
         If the written files do not hold `expected_rows`, this fails and the table stays as it was.
@@ -121,32 +133,39 @@ class Table:
             if written != expected_rows:
                 raise ValueError(f"{self.path} should get {expected_rows} rows, not {written}")
 
-        return self._read_folders([self.replace_files(write_and_verify)], rows.schema)
+        return self._read_folders([self._write(Mode.REPLACE, write_and_verify, label)], rows.schema)
 
     def replace_files(self, write_to: Callable[[str], None]) -> str:
         """Replace the table by whatever `write_to` puts into a folder, and return that folder."""
-        return self._write(Mode.REPLACE, write_to)
+        return self._write(Mode.REPLACE, write_to, _OTHER_FILES)
 
-    def append(self, rows: DataFrame, label: str) -> None:
-        """Add `rows`, unless a write with this label has already finished."""
-        if not self.holds(label):
-            self._write(Mode.APPEND, rows.write.parquet, label)
+    def append(self, rows: DataFrame, label: str, part: Column | None = None) -> None:
+        """Add `rows`, divided by `part`, unless a write with this label has already finished."""
+        self._write_once(Mode.APPEND, _writer(rows, part), label)
 
-    def upsert(self, changes: DataFrame, label: str, key: Sequence[str]) -> None:
-        """Replace all rows of each key in `changes`, unless this label has already been written.
+    def replace_parts(self, rows: DataFrame, label: str, part: Column) -> None:
+        """Make `rows` all there is in the parts they fall into, unless this label was written.
 
-        Only the changes are written. The key columns never change, and are never null.
+        Every earlier write with rows must have been divided by the same `part`.
         """
-        for column in set(key).difference(self._key.names()):
-            self._key.touch(column)
-        if not self.holds(label):
-            self._write(Mode.UPSERT, changes.write.parquet, label)
-        if len(self.folders()) > MAX_PENDING_UPSERTS:
-            self.compact()
+        self._write_once(Mode.REPLACE_PARTS, _writer(rows, part), label)
 
     def compact(self) -> None:
-        """Rewrite the table's many small writes as one. Its feeds go on where they were."""
-        self.replace(self.read())
+        """Rewrite the table's many small writes as one. Its parts stay, and its feeds go on."""
+        named = F.regexp_extract("_metadata.file_path", "/part=([^/]+)/[^/]+$", 1)
+        part = F.coalesce(F.nullif(named, F.lit("")), F.lit(_ANY_PART.removeprefix("part=")))
+        is_divided = any("/part=" in folder.removeprefix(self.path) for folder in self.folders())
+        self._write(Mode.REPLACE, _writer(self.read(), part if is_divided else None))
+
+    def publish(self) -> None:
+        """Show the table as it is now in the warehouse's databases. Every write ends with this."""
+        for database in self._warehouse.databases():
+            if self.last_label() != _OTHER_FILES:
+                catalog.create_database(self.spark, database, f"{self._warehouse.root}/_database")
+                catalog.point_view(self.spark, database, self.path, self.folders())
+
+    def last_label(self) -> str:
+        return self._writes()[-1].label
 
     def holds(self, label: str) -> bool:
         """Whether a write with this label has finished since the table was created."""
@@ -161,6 +180,18 @@ class Table:
         starts = [place for place, write in enumerate(writes) if write.mode in modes]
         return writes[max(starts, default=0) :]
 
+    def _parts_of(self, write_name: str) -> dict[str, str]:
+        folder = f"{self.path}/{write_name}"
+        parts = Folder(self.spark, folder).names("part=*")
+        return {part: f"{folder}/{part}" for part in parts} or {_ANY_PART: folder}
+
+    def _write_once(self, mode: Mode, write_to: Callable[[str], None], label: str) -> None:
+        if self.holds(label):
+            # The job may have stopped between the write and its publication.
+            self.publish()
+        else:
+            self._write(mode, write_to, label)
+
     def _write(self, mode: Mode, write_to: Callable[[str], None], label: str = "batch") -> str:
         earlier = self._writes()
         number = earlier[-1].number + 1 if earlier else 1
@@ -170,9 +201,12 @@ class Table:
         if self._writes() != earlier:
             raise RuntimeError(f"another job wrote to {self.path} at the same time")
         self._done.touch(write.name)
+        self.publish()
         return folder
 
     def _read_folders(self, folders: Sequence[str], schema: StructType | None) -> DataFrame:
+        if not folders:
+            return self._read_folders(self.folders()[:1], schema).where(F.lit(False))
         reader = self.spark.read
         reader = reader.option("mergeSchema", True) if schema is None else reader.schema(schema)
         return reader.parquet(*map(escape_glob, folders))
@@ -186,7 +220,7 @@ class Warehouse:
         self.root = root or new_folder(spark, "warehouse")
 
     def table(self, name: str) -> Table:
-        return Table(self.spark, f"{self.root}/{name}")
+        return Table(self, name)
 
     def table_names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.root).names() if self.table(name).exists()]
@@ -194,3 +228,20 @@ class Warehouse:
     def store(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the table `name` by `rows`, and return them as stored."""
         return self.table(name).replace(rows)
+
+    def publish_as(self, database: str) -> None:
+        """From now on let SQL find every table as `database.<name>`, with all finished writes."""
+        if database not in self.databases():
+            Folder(self.spark, f"{self.root}/_published").touch(database)
+        if names := self.table_names():
+            run_for_each(self.spark, lambda name: self.table(name).publish(), names)
+
+    def databases(self) -> list[str]:
+        return Folder(self.spark, f"{self.root}/_published").names()
+
+
+def _writer(rows: DataFrame, part: Column | None) -> Callable[[str], None]:
+    if part is None:
+        return rows.write.parquet
+    # Rebalancing gives each part few files, and still divides a large part among tasks.
+    return rows.withColumn("part", part).hint("rebalance", "part").write.partitionBy("part").parquet

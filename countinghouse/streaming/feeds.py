@@ -3,6 +3,7 @@
 Files are known by their path and must not change once they have landed.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,17 @@ from countinghouse.concurrency import run_for_each
 from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import null_safe_join
 from countinghouse.schemas import BASE_TABLES, LEDGER, TEXT, BaseTable, columns
-from countinghouse.sources.delimited import Layout, accepted_lines, parse_lines, rejected_lines
+from countinghouse.sources import parts
+from countinghouse.sources.delimited import (
+    REJECTS,
+    Layout,
+    accepted_lines,
+    parse_lines,
+    rejected_lines,
+)
 from countinghouse.sources.landing import index_blocks, number_lines, stream_lines, with_positions
 from countinghouse.sources.scratch import cached
+from countinghouse.sources.storage import Folder
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -56,7 +65,10 @@ def start_file_stream(
             numbered = number_lines(positioned, blocks)
             rejects.append(rejected_lines(numbered), label)
             store(accepted_lines(numbered).select(traced_schema(table).fieldNames()), label)
+        if follow:
+            _report_hidden_files(landing_root, table, rejects)
 
+    _report_hidden_files(landing_root, table, rejects)
     return runner.start(parsed, split_and_store, progress_folder, follow)
 
 
@@ -85,14 +97,17 @@ def start_new_entries_feed(
 ) -> StreamingQuery:
     """Like the ledger's `start_feed`, but inserts only rows that the ledger does not hold yet.
 
-    The ledger itself is the memory of what was delivered, so copies may be any time apart.
+    The ledger itself is the memory of what was delivered, so copies may be any time apart. It is
+    written by month. If it was seeded that way too, a delivery reads only its own months.
     """
     ledger = _base_table(warehouse, LEDGER)
 
     def insert_new(rows: DataFrame, label: str) -> None:
         entries = rows.groupBy(LEDGER.columns).agg(F.min("file_path").alias("file_path"))
-        stored = relevant_history(ledger.read(LEDGER.schema), rows, LEDGER.columns).distinct()
-        ledger.append(null_safe_join(entries, stored, LEDGER.columns, "left_anti"), label)
+        months = ledger.read(LEDGER.schema, parts.touched(rows, parts.by_month()))
+        stored = relevant_history(months, rows, LEDGER.columns).distinct()
+        new = null_safe_join(entries, stored, LEDGER.columns, "left_anti")
+        ledger.append(new, label, parts.by_month())
 
     rejects = quarantine(warehouse, LEDGER.name)
     progress = ledger.progress_folder(FILE_FEED)
@@ -100,7 +115,17 @@ def start_new_entries_feed(
 
 
 def _base_table(warehouse: Warehouse, table: BaseTable) -> Table:
-    stored = warehouse.table(table.name)
-    if not stored.exists():
-        stored.create(traced_schema(table))
-    return stored
+    return warehouse.table(table.name).create_if_absent(traced_schema(table))
+
+
+def _report_hidden_files(landing_root: str, table: BaseTable, rejects: Table) -> None:
+    """Quarantine each file that cannot be read for its name, once. It loads when it is renamed."""
+    hidden = Folder(rejects.spark, f"{landing_root}/{table.landing_folder}").hidden_files()
+    if not hidden:
+        return
+    paths = [f"{table.landing_folder}/{file.file_path}" for file in hidden]
+    found = rejects.spark.createDataFrame([(path, None, "hidden", None) for path in paths], REJECTS)
+    known = rejects.create_if_absent(REJECTS).read(REJECTS).where(F.col("reason") == "hidden")
+    new = found.join(known, "file_path", "left_anti")
+    if not new.isEmpty():
+        rejects.append(new, f"hidden-{uuid.uuid4().hex}")

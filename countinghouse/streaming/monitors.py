@@ -8,8 +8,9 @@ from countinghouse.functions.entries import is_credit, is_withdrawal, txn_month,
 from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.cleaning import shift_dates
 from countinghouse.operators.history import relevant_history
-from countinghouse.operators.joins import count_copies, expand_copies, with_values
-from countinghouse.sources.scratch import cached
+from countinghouse.operators.joins import count_copies, expand_copies, salted_join, with_values
+from countinghouse.sources import parts
+from countinghouse.sources.scratch import cached, discard, materialize
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -37,7 +38,6 @@ def start_high_cost_alerts(
     just enough to count up to the limit. Unlike `dropDuplicates`, it stays small for a busy account
     and absorbs resent copies before the shuffle.
     """
-    log = alert_table(warehouse)
     costly = with_values(ledger, "account_id", "date").where(fees.is_high_cost())
     distinct_entries = F.theta_sketch_agg("entry", max(4, min_entries.bit_length()))
     months_over_limit = (
@@ -47,11 +47,14 @@ def start_high_cost_alerts(
         .where(F.col("entries") >= min_entries)
         .drop("entries")
     )
+    log = alert_table(warehouse).create_if_absent(months_over_limit.schema)
+    month = parts.by_month(F.make_date("txn_year", "txn_month", F.lit(1)))
 
     def store(alerts: DataFrame, label: str) -> None:
-        if log.exists():
-            alerts = alerts.join(log.read(alerts.schema), alerts.columns, "left_anti")
-        log.append(alerts, label)
+        alerts = materialize(alerts, "alerts")
+        raised = log.read(alerts.schema, parts.touched(alerts, month))
+        log.append(alerts.join(raised, alerts.columns, "left_anti"), label, month)
+        discard(alerts)
 
     return runner.start_aggregate(months_over_limit, store, log, follow)
 
@@ -63,19 +66,21 @@ def start_transfer_matching(
 
     The credit is dated at most `max_days` after the withdrawal, but either leg may arrive any time
     before the other. No leg can ever be forgotten, so legs are kept in a table, not in state.
+    It is stored by month, and a delivery reads only the months around its own legs.
     """
     pairs, legs = transfer_table(warehouse), warehouse.table("transfer_legs")
+    near = [parts.by_month(F.date_add("date", days)) for days in range(-max_days, max_days + 1)]
 
     def store(delivery: DataFrame, label: str) -> None:
         with cached(count_copies(delivery, *delivery.columns)) as new:
-            stored = legs.read(new.schema) if legs.exists() else new.where(F.lit(False))
+            stored = legs.create_if_absent(new.schema).read(new.schema, parts.touched(new, *near))
             old = relevant_history(stored, new, _TRANSFER, max_days)
             completed = _match(new, old.unionByName(new), max_days).unionByName(
                 _match(old, new, max_days)
             )
             # Pairs go first. A replay after a stop in between must not find its own legs stored.
             pairs.append(expand_copies(completed), label)
-            legs.append(new, label)
+            legs.append(new, label, parts.by_month())
 
     return runner.start(_transfer_legs(ledger), store, pairs.progress_folder("ledger"), follow)
 
@@ -119,7 +124,7 @@ def _match(sent_among: DataFrame, received_among: DataFrame, max_days: int) -> D
         F.col("copies").alias("received_copies"),
     )
     return (
-        sent.join(received, [*_TRANSFER, "period"])
+        salted_join(sent, received, [*_TRANSFER, "period"])
         .where(F.datediff("received_date", "sent_date").between(0, max_days))
         .select(
             "from_account",

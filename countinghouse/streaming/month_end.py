@@ -2,48 +2,41 @@
 
 The stored table holds the entries of every type on each account-month's last active day. That is
 all it takes to merge a delivery, however late, and the ledger is never read again. The month-end
-balances are the credits among those entries.
+balances are the credits among those entries. The table is stored by month.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from countinghouse.functions.dates import month_start
 from countinghouse.operators.cleaning import clean_ledger
-from countinghouse.operators.history import relevant_history
-from countinghouse.operators.joins import salted_join
 from countinghouse.operators.performance import credit_balances, on_last_days
 from countinghouse.schemas import DATE, INTEGER, LEDGER, MONEY, TEXT, columns
-from countinghouse.sources.scratch import cached
+from countinghouse.sources import parts
 from countinghouse.sources.warehouse import Warehouse
 from countinghouse.streaming.feeds import FILE_FEED, quarantine, start_file_stream
 
 MONTH_END_ENTRIES = "month_end_entries"
-_SCHEMA = columns(account_id=INTEGER, month=DATE, date=DATE, type=TEXT, balance=MONEY)
-_KEY = ("account_id", "month")
+_SCHEMA = columns(account_id=INTEGER, date=DATE, type=TEXT, balance=MONEY)
 
 
 def seed_month_ends(warehouse: Warehouse, loaded_ledger: DataFrame) -> None:
     """Start the table from entries that are in no landed file. Does nothing if it exists."""
     table, entries = warehouse.table(MONTH_END_ENTRIES), _cleaned_entries(loaded_ledger)
     if not table.exists():
-        table.replace(on_last_days(entries, entries))
+        table.seed(on_last_days(entries, entries), parts.by_month())
 
 
 def start_month_end_refresh(
     warehouse: Warehouse, landing_root: str, follow: bool = False
 ) -> StreamingQuery:
-    """Replace the account-months that newly landed ledger files touch, and write no others."""
-    table = warehouse.table(MONTH_END_ENTRIES)
-    if not table.exists():
-        table.create(_SCHEMA)
+    """Merge newly landed ledger files into their months. Others are neither read nor written."""
+    table = warehouse.table(MONTH_END_ENTRIES).create_if_absent(_SCHEMA)
 
     def merge(rows: DataFrame, label: str) -> None:
         delivered = _cleaned_entries(rows)
-        stored = relevant_history(table.read(_SCHEMA), delivered, _KEY, within_days=31)
-        touched = salted_join(stored, delivered.select(*_KEY).distinct(), _KEY, "left_semi")
-        with cached(touched.unionByName(delivered)) as candidates:
-            table.upsert(on_last_days(candidates, candidates), label, _KEY)
+        stored = table.read(_SCHEMA, parts.touched(delivered, parts.by_month()))
+        candidates = stored.unionByName(delivered)
+        table.replace_parts(on_last_days(candidates, candidates), label, parts.by_month())
 
     rejects = quarantine(warehouse, MONTH_END_ENTRIES)
     progress = table.progress_folder(FILE_FEED)
@@ -56,5 +49,4 @@ def read_month_end_balance(warehouse: Warehouse) -> DataFrame:
 
 
 def _cleaned_entries(loaded_ledger: DataFrame) -> DataFrame:
-    cleaned = clean_ledger(loaded_ledger).withColumn("month", month_start("date"))
-    return cleaned.select(_SCHEMA.fieldNames())
+    return clean_ledger(loaded_ledger).select(_SCHEMA.fieldNames())

@@ -15,6 +15,8 @@ from countinghouse.operators.balances import latest_balances
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.costs import monthly_cost
 from countinghouse.operators.joins import stack, with_values
+from countinghouse.sources import parts
+from countinghouse.sources.scratch import discard, materialize
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -49,9 +51,9 @@ def start_latest_balance(
     warehouse: Warehouse, ledger: DataFrame, follow: bool = False
 ) -> StreamingQuery:
     """Upsert the current balance of the accounts that each delivery touches."""
-    table = latest_balance_table(warehouse)
-    upsert = partial(table.upsert, key=["account_id"])
-    return runner.start_aggregate(latest_balances(clean_ledger(ledger)), upsert, table, follow)
+    balances = latest_balances(clean_ledger(ledger))
+    table = latest_balance_table(warehouse).create_if_absent(balances.schema)
+    return runner.start_aggregate(balances, partial(_upsert_accounts, table), table, follow)
 
 
 def start_account_usage(
@@ -60,10 +62,10 @@ def start_account_usage(
     """Keep `accounts.account_usage` current while entries and accounts arrive in any order.
 
     Joining the two streams would keep every entry in state. They are aggregated together instead,
-    to one row of state per account, which starts to count once both sides have arrived.
+    to one row of state per account, which starts to count once both sides have arrived. Subtotals
+    are kept per part of the accounts, so a delivery adds up only the parts that it touches.
     """
     usage = account_usage_table(warehouse)
-    account_totals = warehouse.table("live_account_totals")
     arrivals = stack(
         [
             ledger.select("account_id", "balance", "amount", F.lit(True).alias("is_entry")),
@@ -81,9 +83,29 @@ def start_account_usage(
         )
         .where((F.col("entries") > 0) & (F.col("copies") > 0))
     )
+    account_totals = warehouse.table("live_account_totals").create_if_absent(per_account.schema)
+    part_totals = warehouse.table("live_part_totals")
 
     def store(changed: DataFrame, label: str) -> None:
-        account_totals.upsert(changed, label, key=["account_id"])
-        usage.replace(usage_by_type(account_totals.read(changed.schema)))
+        touched = _upsert_accounts(account_totals, changed, label)
+        subtotals = (
+            account_totals.read(changed.schema, touched)
+            .groupBy(parts.by_account().alias("part"), "account_type", "copies")
+            .agg(*(F.sum(name).alias(name) for name in ("entries", "balance", "amount")))
+        )
+        if part_totals.exists():
+            others = part_totals.read(subtotals.schema).where(~F.col("part").isin(touched))
+            subtotals = subtotals.union(others)
+        usage.replace(usage_by_type(part_totals.replace(subtotals)))
 
     return runner.start_aggregate(per_account, store, account_totals, follow)
+
+
+def _upsert_accounts(table: Table, changed: DataFrame, label: str) -> list[int]:
+    """Replace the rows of the changed accounts, and return the parts that hold them."""
+    changed = materialize(changed, "changed-accounts")
+    touched = parts.touched(changed, parts.by_account())
+    others = table.read(changed.schema, touched).join(changed, "account_id", "left_anti")
+    table.replace_parts(changed.unionByName(others), label, parts.by_account())
+    discard(changed)
+    return touched

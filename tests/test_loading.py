@@ -1,13 +1,13 @@
 import os
 import time
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
 
 from countinghouse.plans import loading
 from countinghouse.schemas import BASE_TABLES, CARDS, CLIENTS, LEDGER
-from countinghouse.sources.landing import number_lines
+from countinghouse.sources.landing import list_files, number_lines
 from countinghouse.streaming import feeds, runner
 from countinghouse.streaming.runner import wait_for
 from tests.builders import land, ledger_of
@@ -78,6 +78,31 @@ def test_catching_up_loads_each_path_once_however_old_the_file(warehouse, landin
     ]
 
 
+def test_files_with_hidden_names_are_listed_and_quarantined_once(spark, warehouse, landing):
+    paths = ["trnx/_late.csv", "trnx/_resent/b.csv", "trnx/a.csv"]
+    for number, path in enumerate(paths):
+        land(landing, path, entry(number))
+    for _ in range(2):
+        loading.copy_into(warehouse, str(landing), LEDGER)
+    assert sorted(row.file_path for row in list_files(spark, str(landing)).collect()) == paths
+    rejects = feeds.quarantine(warehouse, LEDGER.name).read().select("file_path", "reason")
+    assert sorted(rows_of(rejects)) == [(path, "hidden") for path in paths[:2]]
+    assert loaded_ids(warehouse) == [2]
+
+
+def test_a_file_in_parts_is_one_file(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr(runner, "DELIVERY_BYTES", 1)
+    first = land(landing, "trnx/a.csv.parts/arrived=-1/first_line=1/x", entry(1))
+    second = land(landing, "trnx/a.csv.parts/arrived=-1/first_line=3/x")
+    second.write_text(f"{entry(2)}\nbad\n")
+    loading.copy_into(warehouse, str(landing), LEDGER)
+    assert loaded_ids(warehouse) == [1, 2]
+    assert feeds.quarantine(warehouse, LEDGER.name).read().first()[:2] == ("trnx/a.csv", 4)
+    size = first.stat().st_size + second.stat().st_size
+    arrival = datetime(1969, 12, 31, 23, 59, 59, 999_999)
+    assert rows_of(list_files(spark, str(landing))) == [("trnx/a.csv", "trnx", size, arrival)]
+
+
 def test_a_backlog_is_loaded_in_several_deliveries(warehouse, landing, monkeypatch):
     monkeypatch.setattr(runner, "DELIVERY_BYTES", 1)
     for number in range(3):

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.operators import joins
 from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import count_copies, expand_copies, lookup_join, salted_join
 from countinghouse.operators.sequences import filter_by_predecessor
@@ -56,6 +57,13 @@ def test_salting_spreads_hot_and_null_keys_without_adaptive_execution(skewed, lo
     assert largest_task_share(salted_join(skewed, lookup, ["key"], "left")) < 0.12
 
 
+def test_any_number_of_hot_keys_is_salted(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1000"})
+    rows = spark.range(3_000_000).select((F.col("id") % 300).alias("key"))
+    hot_keys = joins._hot_keys_by_salt_count(rows, F.xxhash64("key"))
+    assert sum(map(len, hot_keys.values())) == 300
+
+
 def test_adaptive_execution_splits_a_lookup_join_but_not_a_plain_one(skewed, lookup, configure):
     tiny_partitions = {
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",

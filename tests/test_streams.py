@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
@@ -139,5 +140,23 @@ def test_month_ends_are_inserted_replaced_and_deleted(spark, warehouse, landing)
     land(landing, "trnx/late.csv", line("01-15", "Credit", 60), line("03-01", "Credit", 70))
     days = [(2, 10, 2), (2, 10, 20), (3, 31, 30), (4, 10, 4), (5, 1, 50)]
     assert refresh() == [(date(2021, month, day), Decimal(balance)) for month, day, balance in days]
-    last_write = warehouse.table(month_end.MONTH_END_ENTRIES).folders()[-1]
-    assert {row.month.month for row in spark.read.parquet(last_write).collect()} == {1, 3}
+
+
+def test_deliveries_neither_read_nor_rewrite_other_months(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr(runner, "DELIVERY_BYTES", 1)
+    credits = [{"date": f"{year}-01-10", "type": "Credit", "balance": 1} for year in (2016, 2018)]
+    month_end.seed_month_ends(warehouse, ledger_of(spark, *credits))
+    table = warehouse.table(month_end.MONTH_END_ENTRIES)
+    untouched = table.folders()[-1]
+    # The file is corrupted for the test, so that any read of it fails.
+    (file,) = Path(untouched).glob("*.parquet")
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+    for number in range(12):
+        day = "2016-01-20" if number == 5 else f"2020-03-{10 + number}"
+        land(landing, f"trnx/{number}.csv", f"9,1,{day},Credit,,1,{number},,,")
+    wait_for(month_end.start_month_end_refresh(warehouse, str(landing)))
+    file.write_bytes(content)
+    assert untouched in table.folders()
+    balances = month_end.read_month_end_balance(warehouse).select("txn_year", "balance")
+    assert sorted(rows_of(balances)) == [(2017, 5), (2019, 1), (2021, 11)]

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countinghouse.schemas import INTEGER, TEXT, columns
-from countinghouse.sources.scratch import materialize, shared_folder
-from countinghouse.sources.warehouse import MAX_PENDING_UPSERTS
+from countinghouse.sources.scratch import discard, materialize, shared_folder
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -69,20 +68,30 @@ def test_creating_a_table_again_starts_everything_over(table, things):
     assert content(table) == [(2, "b")]
 
 
-def test_an_upsert_replaces_all_rows_of_its_keys(table, things):
-    table.replace(things((1, "a"), (1, "b"), (2, "c")))
-    table.upsert(things((1, "d"), (3, "e")), "first", ["id"])
-    table.upsert(things((3, "f"), (3, "f")), "second", ["id"])
-    table.upsert(things((1, "replayed")), "first", ["id"])
+def test_parts_are_replaced_alone_even_across_a_compaction(table, things):
+    table.seed(things((1, "a"), (1, "b"), (2, "c")), F.col("id"))
+    table.replace_parts(things((1, "d"), (3, "e")), "first", F.col("id"))
+    table.compact()
+    table.replace_parts(things((3, "f"), (3, "f")), "second", F.col("id"))
+    table.replace_parts(things((1, "replayed")), "first", F.col("id"))
     assert content(table) == [(1, "d"), (2, "c"), (3, "f"), (3, "f")]
+    assert rows_of(table.read(parts=[2, 9])) == [(2, "c")]
+    assert rows_of(table.read(parts=[9])) == []
+
 
+def test_sql_sees_every_write(spark, warehouse, table, things):
+    warehouse.publish_as("current")
+    table.seed(things((1, "a"), (2, "b")), F.col("id"))
+    assert spark.table("current.things").count() == 2
+    table.replace_parts(things((1, "c")), "first", F.col("id"))
+    table.append(things((3, "d")), "second")
+    assert sorted(rows_of(spark.table("current.things"))) == [(1, "c"), (2, "b"), (3, "d")]
 
-def test_upserts_do_not_pile_up(table, things):
-    last = MAX_PENDING_UPSERTS + 1
-    for number in range(last + 1):
-        table.upsert(things((min(number, 1), str(number))), f"delivery-{number}", ["id"])
-    assert len(table.folders()) == 2
-    assert content(table) == [(0, "0"), (1, str(last))]
+
+def test_only_scratch_results_can_be_discarded(table, things):
+    with pytest.raises(KeyError):
+        discard(table.replace(things((1, "a"))))
+    assert content(table) == [(1, "a")]
 
 
 def test_the_slower_of_two_writers_fails(table, things):
