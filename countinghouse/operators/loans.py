@@ -1,15 +1,17 @@
 """The loan book: its size, its risk and who carries it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse import labels
 from countinghouse.functions.aggregates import heaviest, total
-from countinghouse.functions.dates import month_number
+from countinghouse.functions.arithmetic import quotient
+from countinghouse.functions.dates import month_number, month_start
 from countinghouse.functions.entries import is_withdrawal, latest_date
 from countinghouse.operators.accounts import owners
 from countinghouse.operators.demographics import age_band
-from countinghouse.operators.joins import count_copies, lookup_join, with_values
+from countinghouse.operators.joins import count_copies, lookup_join, stack, with_values
+from countinghouse.sources.scratch import materialize
 
 
 def is_bad_loan() -> Column:
@@ -104,30 +106,82 @@ def loan_arrears(loans: DataFrame, ledger: DataFrame) -> DataFrame:
 
     An instalment falls due in each month after the loan's own. Resent payments count once.
     """
-    terms = ("account_id", "date", "duration", "payments")
-    elapsed = month_number("reporting_day") - month_number("date")
-    instalments = F.least(F.greatest(elapsed, F.lit(0)), F.col("duration"))
+    instalments = F.least(F.greatest("elapsed", F.lit(0)), F.col("duration"))
     due = (
-        with_values(loans, *terms)
-        .where(F.col("duration") > 0)
-        .select("loan_id", *terms)
-        .distinct()
-        .withColumn("reporting_day", latest_date(ledger))
-        .where(F.col("reporting_day").isNotNull())
+        _scheduled_loans(loans, ledger)
         .groupBy("account_id")
         .agg(
             F.count("*").alias("loan_count"),
             F.sum(instalments * F.col("payments")).alias("amount_due"),
         )
     )
-    paid = (
-        ledger.where(is_withdrawal() & (F.col("purpose") == labels.LOAN_PAYMENT))
-        .distinct()
-        .groupBy("account_id")
-        .agg(F.sum("amount").alias("amount_paid"))
-    )
+    paid = _loan_payments(ledger).groupBy("account_id").agg(F.sum("amount").alias("amount_paid"))
     return (
         due.join(paid, "account_id", "left")
         .withColumn("amount_paid", F.zeroifnull("amount_paid"))
         .withColumn("arrears", F.greatest(F.col("amount_due") - F.col("amount_paid"), F.lit(0)))
     )
+
+
+def vintage_arrears(loans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Arrears of the loans granted in each month, at every month's end up to the ledger's latest.
+
+    Instalments fall due as in `loan_arrears`. Each time, all that an account has paid so far is set
+    afresh against all that is due, oldest loan first. That is done among its vintages and then
+    within each, so the loans of one account never meet in a single task.
+    """
+    loans = _scheduled_loans(loans, ledger).where((F.col("payments") > 0) & (F.col("elapsed") >= 0))
+    observed = (
+        materialize(loans, "scheduled-loans")
+        .withColumn("months_since", F.explode(F.sequence(F.lit(0), "elapsed")))
+        .withColumn("vintage_month", month_start("date"))
+        .withColumn("month", month_number("date") + F.col("months_since"))
+        .withColumn("due", F.col("payments") * F.least("months_since", "duration"))
+    )
+    payments = _loan_payments(with_values(ledger, "account_id", "date")).select(
+        "account_id", month_number("date").alias("month"), F.col("amount").alias("paid")
+    )
+    cohort = ["account_id", "month", "vintage_month"]
+    so_far = Window.partitionBy("account_id").orderBy("month")
+    paid = F.greatest(F.sum("paid").over(so_far), F.lit(0))
+    older = F.sum("due").over(Window.partitionBy("account_id", "month").orderBy("vintage_month"))
+    cover = (
+        stack([observed.select(*cohort, "due"), payments])
+        .groupBy(cohort)
+        .agg(F.sum("due").alias("due"), F.sum("paid").alias("paid"))
+        .select(*cohort, (paid - older + F.col("due")).alias("cover"))
+    )
+    oldest_first = Window.partitionBy(cohort).orderBy(
+        "date", F.asc_nulls_last("loan_id"), "duration", "payments"
+    )
+    uncovered = F.greatest(F.sum("due").over(oldest_first) - F.col("cover"), F.lit(0))
+    return (
+        observed.join(cover, cohort)
+        .withColumn("arrears", F.least("due", uncovered))
+        .groupBy("vintage_month", "months_since")
+        .agg(
+            F.count("*").alias("loan_count"),
+            F.sum("due").alias("amount_due"),
+            F.sum("arrears").alias("arrears"),
+            F.count_if(F.col("arrears") > 0).alias("loans_in_arrears"),
+        )
+        .withColumn("arrears_rate", quotient(F.col("arrears"), F.col("amount_due")))
+    )
+
+
+def _scheduled_loans(loans: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The distinct loans with usable terms, and the months `elapsed` by the ledger's latest."""
+    terms = ("account_id", "date", "duration", "payments")
+    return (
+        with_values(loans, *terms)
+        .where(F.col("duration") > 0)
+        .select("loan_id", *terms)
+        .distinct()
+        .withColumn("reporting_day", latest_date(ledger))
+        .where(F.col("reporting_day").isNotNull())
+        .withColumn("elapsed", month_number("reporting_day") - month_number("date"))
+    )
+
+
+def _loan_payments(ledger: DataFrame) -> DataFrame:
+    return ledger.where(is_withdrawal() & (F.col("purpose") == labels.LOAN_PAYMENT)).distinct()

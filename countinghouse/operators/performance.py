@@ -80,18 +80,27 @@ def banking_kpi(activity: Activity, months: DataFrame) -> DataFrame:
     )
 
 
-def account_months(month_ends: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per account, type and month: the `month_end_rows` and their summed `balance`.
+def account_months(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per account, type and month: the rows of `month_end_balance` and their summed `balance`.
 
-    Both are multiplied by the account's number of rows. An unknown account has a null type.
+    Both are multiplied by the account's number of rows. An unknown account has a null type. The
+    ledger is read once, and reduced to days and then to each month's last day.
     """
     types = count_copies(accounts, "account_id", "account_type")
     copies = F.coalesce("copies", F.lit(1))
+    figures = ("month_end_rows", "balance")
     return (
-        month_ends.groupBy("account_id", "txn_year", "txn_month")
-        .agg(F.count("*").alias("month_end_rows"), F.sum("balance").alias("balance"))
+        with_values(ledger, "account_id", "date")
+        .groupBy("account_id", "date")
+        .agg(
+            F.count_if(is_credit()).alias("month_end_rows"),
+            F.sum(F.when(is_credit(), F.col("balance"))).alias("balance"),
+        )
+        .groupBy("account_id", txn_year(), txn_month())
+        .agg(*(F.max_by(name, "date").alias(name) for name in figures))
+        .where(F.col("month_end_rows") > 0)
         .join(types, "account_id", "left")
-        .withColumns({name: F.col(name) * copies for name in ("month_end_rows", "balance")})
+        .withColumns({name: F.col(name) * copies for name in figures})
         .drop("copies")
     )
 

@@ -38,7 +38,7 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def banking_kpi_counts(ledger: DataFrame, month_ends: DataFrame, accounts: DataFrame) -> DataFrame:
+def banking_kpi_counts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """The banking KPI's distinct counts without a shuffle by entry number.
 
     Accounts are counted exactly. Entry numbers are sketched per account and merged, first among
@@ -48,7 +48,7 @@ def banking_kpi_counts(ledger: DataFrame, month_ends: DataFrame, accounts: DataF
         F.hll_sketch_agg("trans_id", HLL_BITS).alias("ids")
     )
     alike_accounts = (
-        per_account.join(month_sets(account_months(month_ends, accounts)), "account_id")
+        per_account.join(month_sets(account_months(ledger, accounts)), "account_id")
         .groupBy("txn_year", "month_set", "bank", "account_type")
         .agg(F.count("*").alias("accounts"), F.hll_union_agg("ids").alias("ids"))
     )

@@ -34,13 +34,13 @@ def build_kpi_tables(
     `clients` and `ledger` are the cleaned tables; the others come from `bank`. The ledger is
     summarised once for the tables that can share it. A table whose build fails keeps its content.
     """
-    month_ends, activity, years = run_together(
+    month_ends, activity, years, months = run_together(
         bank.spark,
         lambda: warehouse.store("month_end_balance", performance.month_end_balance(ledger)),
         lambda: summarize_activity(ledger),
         lambda: materialize(accounts.yearly_totals(ledger), "yearly-totals"),
+        lambda: materialize(performance.account_months(ledger, bank.accounts), "account-months"),
     )
-    months = materialize(performance.account_months(month_ends, bank.accounts), "account-months")
     holdings = cards.client_card_holdings(bank.links, bank.cards, clients)
     results = {
         "banking_kpi": performance.banking_kpi(activity, months),
@@ -55,6 +55,16 @@ def build_kpi_tables(
     return {"month_end_balance": month_ends, **dict(zip(results, stored, strict=True))}
 
 
+def compute_banking_kpi(ledger: DataFrame, account_rows: DataFrame) -> DataFrame:
+    """The banking KPI alone, from the cleaned ledger."""
+    activity, months = run_together(
+        ledger.sparkSession,
+        lambda: summarize_activity(ledger),
+        lambda: materialize(performance.account_months(ledger, account_rows), "account-months"),
+    )
+    return performance.banking_kpi(activity, months)
+
+
 def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
     """The row count and the control total of each stored KPI table."""
     return stack(

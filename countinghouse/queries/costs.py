@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from countinghouse.operators import costs
+from countinghouse.operators import costs, recurring
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
@@ -32,3 +32,9 @@ def account_type_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How common each account type is, how much it is used and what it costs the bank."""
     bank = Bank(spark, data_dir)
     return costs.account_type_costs(bank.ledger, bank.accounts)
+
+
+def automation_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that were made three months in a row without a standing order, and their cost."""
+    bank = Bank(spark, data_dir)
+    return recurring.automation_candidates(clean_ledger(bank.ledger), bank.orders)

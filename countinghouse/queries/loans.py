@@ -40,6 +40,12 @@ def loan_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
     return loans.loan_arrears(bank.loans, clean_ledger(bank.ledger))
 
 
+def loan_vintage_arrears(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrears by the month in which loans were granted and the months since."""
+    bank = Bank(spark, data_dir)
+    return loans.vintage_arrears(bank.loans, clean_ledger(bank.ledger))
+
+
 def bad_loan_exposure_hops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where money from accounts with bad loans can have gone, by the fewest transfers."""
     bank = Bank(spark, data_dir)

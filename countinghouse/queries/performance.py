@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countinghouse.concurrency import run_together
 from countinghouse.operators import performance, sketches, trends
-from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.cleaning import age_year, clean_ledger, set_ages
-from countinghouse.plans import kpis
+from countinghouse.plans import kpis, reports, star_schema
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
 
 
@@ -37,38 +34,51 @@ def month_end_balance(
 
 def banking_kpi(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Store accounts, transactions and balances per month, bank and account type."""
-    stored = Warehouse(spark, warehouse_dir).store("banking_kpi", _kpi(spark, data_dir))
+    bank = Bank(spark, data_dir)
+    kpi = kpis.compute_banking_kpi(clean_ledger(bank.ledger), bank.accounts)
+    stored = Warehouse(spark, warehouse_dir).store("banking_kpi", kpi)
     return stored.orderBy(*map(F.asc_nulls_last, performance.KPI_GRAIN))
 
 
 def kpi_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows that the banking KPI must have."""
-    return performance.kpi_grain_check(*_kpi_inputs(spark, data_dir))
+    bank = Bank(spark, data_dir)
+    ledger = clean_ledger(bank.ledger)
+    return performance.kpi_grain_check(ledger, performance.month_end_balance(ledger), bank.accounts)
 
 
 def approx_banking_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the banking KPI's distinct accounts and transactions."""
-    return sketches.banking_kpi_counts(*_kpi_inputs(spark, data_dir))
+    bank = Bank(spark, data_dir)
+    return sketches.banking_kpi_counts(clean_ledger(bank.ledger), bank.accounts)
 
 
-def bank_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def bank_performance(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The monthly report per bank on accounts, balances and transactions per account."""
-    return performance.bank_performance(_kpi(spark, data_dir))
+    return performance.bank_performance(_stored_kpi(spark, data_dir, warehouse_dir))
 
 
-def mom_txn_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def mom_txn_growth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Growth in transactions against each bank's previous KPI row."""
-    return performance.mom_txn_growth(_kpi(spark, data_dir))
+    return performance.mom_txn_growth(_stored_kpi(spark, data_dir, warehouse_dir))
 
 
-def yoy_txn_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_txn_growth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Yearly transaction totals per bank, and their growth."""
-    return performance.yoy_txn_growth(_kpi(spark, data_dir))
+    return performance.yoy_txn_growth(_stored_kpi(spark, data_dir, warehouse_dir))
 
 
-def yoy_balance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def yoy_balance_growth(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """The yearly mean of the total balance per bank, and its growth."""
-    return performance.yoy_balance_growth(_kpi(spark, data_dir))
+    return performance.yoy_balance_growth(_stored_kpi(spark, data_dir, warehouse_dir))
 
 
 def monthly_activity_kpi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,19 +101,21 @@ def approx_active_accounts(
     return sketches.active_accounts(stored)
 
 
-def _kpi_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bank = Bank(spark, data_dir)
-    ledger = clean_ledger(bank.ledger)
-    return ledger, performance.month_end_balance(ledger), bank.accounts
+def kpi_report_pack(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """The rows of six reports in presentation order, drawn from the stored KPI tables."""
+    drawn = reports.draw_reports(Warehouse(spark, warehouse_dir), Bank(spark, data_dir))
+    return reports.key_figures(drawn)
 
 
-def _kpi(spark: SparkSession, data_dir: str) -> DataFrame:
-    bank = Bank(spark, data_dir)
-    ledger = clean_ledger(bank.ledger)
+def reporting_star_schema(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store facts and dimensions for dashboards, and split the ledger's totals by owner traits."""
+    model = star_schema.build_star_schema(Warehouse(spark, warehouse_dir), Bank(spark, data_dir))
+    return star_schema.totals_by_owner(model)
 
-    def summarize_months() -> DataFrame:
-        month_ends = performance.month_end_balance(ledger)
-        return materialize(performance.account_months(month_ends, bank.accounts), "account-months")
 
-    activity, months = run_together(spark, lambda: summarize_activity(ledger), summarize_months)
-    return performance.banking_kpi(activity, months)
+def _stored_kpi(spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
+    return reports.stored_kpi(Warehouse(spark, warehouse_dir), Bank(spark, data_dir), "banking_kpi")

@@ -37,7 +37,7 @@ def credit(day: str, balance: int, **rest) -> dict:
 
 
 def kpi_of(ledger, account_rows):
-    months = performance.account_months(performance.month_end_balance(ledger), account_rows)
+    months = performance.account_months(ledger, account_rows)
     return performance.banking_kpi(summarize_activity(ledger), months)
 
 
