@@ -39,7 +39,7 @@ def require_root(spark: SparkSession, root: str) -> None:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under `root`, with its top folder, size and time of last change in UTC.
 
-    No file is opened. Like every Spark reader, this passes over visible files that are empty.
+    No file is opened. Like every Spark reader, this passes over empty files.
     """
     require_root(spark, root)
     uri = F.col("_metadata.file_path")

@@ -59,7 +59,8 @@ class Folder:
                     path = file.getPath().toUri().getPath().removeprefix(prefix)
                     found.add(HiddenFile(path, file.getLen(), file.getModificationTime()))
             level += "/*"
-        return sorted(found)
+        # Empty ones, such as the marker `_SUCCESS`, hold nothing that could be lost.
+        return sorted(file for file in found if file.size_bytes)
 
     def touch(self, name: str) -> None:
         """Create an empty file inside. Fails if the file exists."""
