@@ -27,7 +27,10 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 # Elements, and words in a class, id or role, by which pages mark what is not their article.
-FURNITURE = set("aside button dialog footer label menu nav select svg template".split())
+FURNITURE = set(
+    "aside audio button canvas datalist dialog footer label menu nav object search select svg "
+    "template video".split()
+)
 FURNITURE_NAMES = set(
     "ad ads adsbygoogle advert adverts advertisement advertising alert alertdialog banner "
     "breadcrumb breadcrumbs comment comments commentlist complementary consent contentinfo cookie "
@@ -38,6 +41,16 @@ FURNITURE_NAMES = set(
 )
 # A class such as "tag-social" or "has-sidebar" tells what an element is about or stands beside.
 DESCRIPTIVE_PREFIXES = ("category-", "has-", "no-", "tag-")
+# Headings above reader comments, in English, German, French and Spanish.
+DISCUSSION_HEADING = re.compile(
+    r"""(?: (?:\d+\s|readers?'?\s|user\s)?(?:comments|kommentare|commentaires|comentarios)
+          | \d+\s(?:comment|responses?|reply|replies)
+          | (?:leave|add|post)\sa\s(?:comment|reply)
+        )(?:\s?\(\d+\))?:?""",
+    re.IGNORECASE | re.VERBOSE,
+)
+# With less text than this beside the articles and furniture in it, an article is only a wrapper.
+OWN_TEXT_CHARS = 300
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -48,6 +61,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -66,13 +80,14 @@ class Element:
     is_main: bool = False
     # Known once the element has ended.
     chars: int = 0
+    own_chars: int = 0
     has_blocks: bool = False
     has_headline: bool = False
     has_main: bool = False
     # Inherited once the page has ended. The section is the article or container around the text.
     hidden: bool = False
     in_link: bool = False
-    in_heading: bool = False
+    heading: "Element | None" = None
     in_byline: bool = False
     in_main: bool = False
     section: "Element | None" = None
@@ -121,7 +136,9 @@ class _Tree:
     def add_text(self, text: str) -> None:
         if text:
             self.runs.append((self.line_number, self.current, text))
-            self.current.chars += len(text.strip())
+            chars = len(text.strip())
+            self.current.chars += chars
+            self.current.own_chars += chars
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCKS:
@@ -147,14 +164,20 @@ class _Tree:
             self._close(self.current.tag)
         for element in self.elements:
             _inherit(element, self.root.chars)
+        discussion = None
         for _, runs in groupby(self.runs, key=lambda run: run[0]):
             visible = [(at, html.unescape(text)) for _, at, text in runs if _shows_text(at)]
             line = " ".join("".join(text for _, text in visible).split())
-            if line:
-                first = next(at for at, text in visible if text.strip())
-                linked = sum(len(text) for at, text in visible if at.in_link and not at.in_heading)
-                weight = len(line) - linked if 5 * linked < 3 * len(line) else 0
-                yield Line(line, weight, first.section, "h1" in (first.tag, _parent_tag(first)))
+            if not line:
+                continue
+            first = next(at for at, text in visible if text.strip())
+            is_headline = bool(first.heading) and first.heading.tag == "h1"
+            if discussion and _stands_under(first, discussion):
+                continue
+            opens = first.heading and not is_headline and DISCUSSION_HEADING.fullmatch(line)
+            discussion = first.heading if opens else None
+            if not discussion:
+                yield Line(line, _weight(line, visible), first.section, is_headline)
 
     def _close(self, tag: str) -> None:
         """End the innermost open element with this tag, if there is one, and all inside it."""
@@ -163,6 +186,8 @@ class _Tree:
             self.open_tags[ended.tag] -= 1
             ended.end = len(self.elements) + 1
             self.current.chars += ended.chars
+            if not (ended.is_article or ended.is_furniture or ended.seems_furniture):
+                self.current.own_chars += ended.own_chars
             self.current.has_blocks |= ended.has_blocks
             self.current.has_headline |= ended.has_headline
             self.current.has_main |= ended.has_main or (ended.is_article and ended.has_headline)
@@ -182,7 +207,7 @@ def _describe(element: Element, attributes: str) -> None:
     labels = f"{element.classes} {given.get('id', '')} {given.get('role', '')}".split()
     labels = [label for label in labels if not label.startswith(DESCRIPTIVE_PREFIXES)]
     names = {word.lower() for label in labels for word in _NAME_WORD.findall(label)}
-    invisible = "hidden" in given or "display:none" in given.get("style", "").replace(" ", "")
+    invisible = "hidden" in given or bool(_INVISIBLE.search(given.get("style", "")))
     element.is_furniture |= invisible or given.get("aria-hidden") == "true"
     element.seems_furniture |= not names.isdisjoint(FURNITURE_NAMES)
     element.is_article |= given.get("role") == "article" or given.get("itemprop") == "articleBody"
@@ -194,7 +219,7 @@ def _inherit(element: Element, page_chars: int) -> None:
     parent = element.parent
     element.in_main = parent.in_main or element.is_main or element.is_article
     element.in_link = parent.in_link or element.tag == "a"
-    element.in_heading = parent.in_heading or element.tag in HEADINGS
+    element.heading = parent.heading or (element if element.tag in HEADINGS else None)
     # Some pages wrap everything in a form, or name a wrapper after the sidebar beside the article.
     wraps_article = element.has_main or (element.has_headline and 2 * element.chars > page_chars)
     is_header = element.tag == "header" or (element.in_byline and not wraps_article)
@@ -205,6 +230,7 @@ def _inherit(element: Element, page_chars: int) -> None:
         or element.is_furniture
         or (element.seems_furniture and not wraps_article)
         or (is_header and not heads_article)
+        or _is_reply(element)
     )
     opens_section = element.is_article or (element.tag in CONTAINERS and element.has_blocks)
     stays = parent.section.is_article or element.in_byline or not opens_section
@@ -213,8 +239,25 @@ def _inherit(element: Element, page_chars: int) -> None:
 
 def _shows_text(element: Element) -> bool:
     """Of an article's own header only the headings count."""
-    return not element.hidden and (element.in_heading or not element.in_byline)
+    return not element.hidden and (bool(element.heading) or not element.in_byline)
+
+
+def _is_reply(element: Element) -> bool:
+    """An article inside another that has a text of its own comments on it, as HTML defines."""
+    outer = element.parent.section
+    is_nested = element.tag == outer.tag == "article" and not element.has_headline
+    return is_nested and outer.own_chars >= OWN_TEXT_CHARS
+
+
+def _stands_under(element: Element, heading: Element) -> bool:
+    """A heading reaches to the end of its container, or to the next of the same or higher rank."""
+    outranks = element.heading and element.heading.tag <= heading.tag
+    return heading.parent.covers(element) and not outranks
 
 
-def _parent_tag(element: Element) -> str:
-    return element.parent.tag if element.parent else ""
+def _weight(line: str, runs: list[tuple[Element, str]]) -> int:
+    """The unlinked characters of a line. If it is mostly links, it counts only as a sentence."""
+    own = "".join(text for at, text in runs if at.heading or not at.in_link).strip()
+    unlinked = len(" ".join(own.split()))
+    is_sentence = own.endswith((".", "!", "?")) and any(map(str.isalpha, own))
+    return unlinked if is_sentence or 5 * unlinked > 2 * len(line) else 0

@@ -28,6 +28,13 @@ LAYOUTS = {
     f"<section><p>{OTHER}</section></main>",
     "in parts": f'<div class="part"><h1>Title</h1><p>{FIRST}<p>Short.</div><div><p>{OTHER}</div>'
     f'<div class="part"><p>{SECOND}</div>',
+    "replies as articles": f"<article>{BODY}<article><p>{OTHER * 9}</article></article>",
+    "article in a wrapper": f"<article><h1>Title</h1><article><p>{FIRST}<p>Short.<p>{SECOND}",
+    "replies under a heading": f"<div>{BODY}<h2><b>2 Comments</b></h2><h3>A reader</h3>"
+    f"<p>{OTHER * 9}<h3>Another</h3><div><p>{OTHER}</div></div>",
+    "replies first": f"<div><h3>Kommentare (1)</h3><p>{OTHER * 30}</div><div>{BODY}</div>",
+    "invisible parts": f'<article>{BODY}<p style="Visibility: Hidden">{OTHER}</p>'
+    f"<video>{OTHER}</video></article>",
     "headline apart": f"<div><h1>Title</h1><div><p>{FIRST}<p>Short.<p>{SECOND}</div></div>",
 }
 
@@ -37,6 +44,16 @@ def test_only_the_article_is_kept(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+def test_the_article_goes_on_after_the_comments_on_one_section():
+    page = f"<article>{BODY}<h2>Comments</h2><p>{OTHER}<h2>Part two</h2><p>{FIRST}</article>"
+    assert main_text(page) == f"{ARTICLE}\nPart two\n{FIRST}"
+
+
+def test_a_sentence_stays_even_if_most_of_it_is_a_link():
+    page = f"<article>{BODY}<p>See <a href=x>{OTHER}</a>.<p>Tags: <a href=y>{OTHER}</a></article>"
+    assert main_text(page) == f"{ARTICLE}\nSee {OTHER}."
+
+
 def test_blocks_are_decoded_and_single_spaced():
     page = "<article><p> a&amp;b &lt;p&gt;\n\t<B>c<i>d</i> <a href=x>e</a>&#233; 1 < 2<br>f"
     assert main_text(page) == "a&b <p> cd eé 1 < 2\nf"
