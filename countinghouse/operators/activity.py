@@ -6,12 +6,12 @@ are computed from these counts instead, so the pairs never exist and a busy acco
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.functions.entries import is_credit, is_withdrawal
-from countinghouse.operators.joins import count_copies, fits_broadcast, salted_join, with_values
-from countinghouse.sources.scratch import materialize, materialize_and_measure
+from countinghouse.operators.joins import fits_broadcast, salted_join, with_values
+from countinghouse.sources.scratch import materialize, materialize_and_count
 
 
 class Activity(NamedTuple):
@@ -35,20 +35,19 @@ def entries_per_bank(ledger: DataFrame) -> DataFrame:
 
 
 def mark_repeated_ids(ledger: DataFrame) -> DataFrame:
-    """Add `id_repeats`, which tells whether an entry's number also occurs in another row.
+    """Add `id_may_repeat`, which is false only if no other row has the entry's number.
 
     The repeated numbers are found at once, in a job of their own. While they are few, the entries
-    themselves are not shuffled.
+    themselves are not shuffled, and otherwise once.
     """
-    counts = count_copies(with_values(ledger, "trans_id"), "trans_id", name="_uses")
-    repeated, size = materialize_and_measure(
-        counts.where(F.col("_uses") > 1), "repeated-ids", F.count("*")
-    )
+    repeated, size = materialize_and_count(_blocks_with_repeats(ledger), "repeated-ids")
+    entries = ledger.withColumn("_block", _id_block())
     if fits_broadcast(size):
-        marked = ledger.join(F.broadcast(repeated), "trans_id", "left")
+        marked = entries.join(F.broadcast(repeated), "_block", "left")
     else:
-        marked = salted_join(ledger, repeated, ["trans_id"], "left")
-    return marked.select(*ledger.columns, F.col("_uses").isNotNull().alias("id_repeats"))
+        marked = salted_join(entries, repeated, ["_block"], "left")
+    may_repeat = F.bit_get("_repeats", _id_bit()).eqNullSafe(1)
+    return marked.select(*ledger.columns, may_repeat.alias("id_may_repeat"))
 
 
 def summarize_activity(ledger: DataFrame) -> Activity:
@@ -57,7 +56,7 @@ def summarize_activity(ledger: DataFrame) -> Activity:
         with_values(ledger, "account_id").select("trans_id", "account_id", "bank", "type")
     )
     # Every entry counts in its account's row. One with a repeated number also gets a row for that.
-    rows = F.when(F.col("id_repeats"), F.array(F.lit(None), "trans_id"))
+    rows = F.when(F.col("id_may_repeat"), F.array(F.lit(None), "trans_id"))
     summary = materialize(
         entries.withColumn("listed_id", F.explode_outer(rows))
         .groupBy("account_id", "bank", "listed_id")
@@ -65,7 +64,7 @@ def summarize_activity(ledger: DataFrame) -> Activity:
             F.count("*").alias("entries"),
             F.count_if(is_credit()).alias("credits"),
             F.count_if(is_withdrawal()).alias("withdrawals"),
-            F.count_if(F.col("trans_id").isNotNull() & ~F.col("id_repeats")).alias("unique_ids"),
+            F.count_if(F.col("trans_id").isNotNull() & ~F.col("id_may_repeat")).alias("unique_ids"),
         ),
         "activity",
     )
@@ -75,3 +74,30 @@ def summarize_activity(ledger: DataFrame) -> Activity:
             "account_id", "bank", F.col("listed_id").alias("trans_id")
         ),
     )
+
+
+def _blocks_with_repeats(ledger: DataFrame) -> DataFrame:
+    """Per `_block` of 64 entry numbers, those that may repeat as the bits of `_repeats`.
+
+    Numbers rise in booking order, so a task sends one row for a whole block of its entries. A
+    number that occurs twice sets its bit in the block's OR but not in its XOR. If such pairs do not
+    explain all rows of the block, some number occurs more often, and all of them are marked.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _id_bit())
+    used = F.bit_or(bit)
+    paired = used.bitwiseXOR(F.bit_xor(bit))
+    only_pairs = F.count("*") == F.bit_count(used) + F.bit_count(paired)
+    return (
+        with_values(ledger, "trans_id")
+        .groupBy(_id_block().alias("_block"))
+        .agg(F.when(only_pairs, paired).otherwise(used).alias("_repeats"))
+        .where(F.col("_repeats") != 0)
+    )
+
+
+def _id_block() -> Column:
+    return F.shiftright("trans_id", 6)
+
+
+def _id_bit() -> Column:
+    return F.col("trans_id").bitwiseAND(63).cast("int")

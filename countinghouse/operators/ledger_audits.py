@@ -11,10 +11,15 @@ from countinghouse.functions.dates import month_number, month_start
 from countinghouse.functions.entries import is_credit, is_withdrawal, txn_year
 from countinghouse.operators.activity import mark_repeated_ids
 from countinghouse.operators.cleaning import clean_ledger
-from countinghouse.operators.joins import count_copies, lookup_join, salted_join, with_values
+from countinghouse.operators.joins import (
+    count_copies,
+    lookup_join,
+    null_safe_join,
+    salted_join,
+    with_values,
+)
 from countinghouse.operators.sequences import filter_by_predecessor
 from countinghouse.schemas import MONEY_TOTAL
-from countinghouse.sources.scratch import materialize
 
 # Amounts are rounded to whole units and balances are not, so they may disagree by this much.
 ROUNDING_GAP = Decimal("0.50")
@@ -28,14 +33,16 @@ def deduplicate(ledger: DataFrame) -> DataFrame:
     copy nor in conflict, so only the few others are compared in full.
     """
     marked = mark_repeated_ids(ledger)
-    is_suspect = F.col("id_repeats") | F.col("trans_id").isNull()
+    # No part of this test can move below the join, so both branches read the same shuffle.
+    is_suspect = F.col("id_may_repeat") != F.col("trans_id").isNull()
     unique = marked.where(~is_suspect).select(
         *ledger.columns, F.lit(1).cast("long").alias("copies"), F.lit(False).alias("id_conflict")
     )
-    suspects = materialize(count_copies(marked.where(is_suspect), *ledger.columns), "suspects")
+    suspects = count_copies(marked.where(is_suspect), *ledger.columns)
     variants = count_copies(suspects, "trans_id", name="variants")
-    judged = lookup_join(suspects, variants, ["trans_id"], "left").select(
-        *suspects.columns, (F.zeroifnull("variants") > 1).alias("id_conflict")
+    in_conflict = F.col("trans_id").isNotNull() & (F.col("variants") > 1)
+    judged = null_safe_join(suspects, variants, ["trans_id"]).select(
+        *suspects.columns, in_conflict.alias("id_conflict")
     )
     return unique.unionByName(judged)
 

@@ -5,6 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from countinghouse.operators.joins import shuffle_partitions
+from countinghouse.sources.scratch import discard, materialize_and_count, materialize_and_measure
+
+CUT_SAMPLE = 0.01
+# Ranges between random cuts differ in size. A task gets several, which evens that out.
+RANGES_PER_TASK = 8
+
 
 def filter_by_predecessor(
     rows: DataFrame, key: str, order: Sequence[str], keep: Column
@@ -15,17 +22,12 @@ def filter_by_predecessor(
     the predecessor as the struct `previous`, which is null for the first row of a key.
 
     A window by key would put a whole sequence into one task. Instead, all rows are cut into ranges
-    of about equal size and compared within them. Only the first and last row of a key in each
+    before their one shuffle, and compared within them. Only the first and last row of a key in each
     range then meet, to close the gaps between the ranges.
     """
     in_order = [F.asc_nulls_last(column) for column in order]
     predecessor = F.lag(F.struct(*order))
-    # The input partition lets a range end in the middle of a long run of equal rows.
-    ranged = (
-        rows.withColumn("_source", F.spark_partition_id())
-        .repartitionByRange(key, *in_order, "_source")
-        .withColumn("_range", F.spark_partition_id())
-    )
+    ranged = _with_ranges(rows, [key, *order])
     within_range = Window.partitionBy(key, "_range").orderBy(*in_order)
     is_first = F.col("previous").isNull()
     at_edge = is_first | F.col("_is_last")
@@ -42,3 +44,28 @@ def filter_by_predecessor(
         .where(keep)
         .select(*rows.columns, "previous")
     )
+
+
+def _with_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add a `_range` that rises with `order`, nulls last, by a binary search among sampled cuts."""
+    fields = [field for column in order for field in (F.isnull(column), F.col(column))]
+    # The input partition lets a range end in the middle of a long run of equal rows.
+    fields.append(F.spark_partition_id())
+    place = F.struct(*(field.alias(f"_{number}") for number, field in enumerate(fields)))
+    ranged = rows.withColumns({"_place": place, "_range": F.lit(0)})
+    cuts, count = _draw_cuts(ranged.select("_place"), RANGES_PER_TASK * shuffle_partitions(rows))
+    for power in reversed(range(count.bit_length())):
+        further = F.col("_range") + 2**power
+        is_beyond = F.get(cuts.scalar(), further - 1) <= F.col("_place")
+        ranged = ranged.withColumn("_range", F.when(is_beyond, further).otherwise(F.col("_range")))
+    return ranged.drop("_place")
+
+
+def _draw_cuts(places: DataFrame, wanted: int) -> tuple[DataFrame, int]:
+    """One sorted array of about `wanted` places, and its size. They only divide the work."""
+    sample, size = materialize_and_count(places.sample(CUT_SAMPLE, seed=0), "range-sample")
+    drawn = sample.sample(wanted / max(size, wanted), seed=1)
+    cuts = drawn.agg(F.sort_array(F.collect_list("_place")).alias("cuts"))
+    stored = materialize_and_measure(cuts, "range-cuts", F.sum(F.size("cuts")))
+    discard(sample)
+    return stored

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.operators import joins
+from countinghouse.operators.activity import mark_repeated_ids
 from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import count_copies, expand_copies, lookup_join, salted_join
+from countinghouse.operators.ledger_audits import deduplicate
 from countinghouse.operators.sequences import filter_by_predecessor
 from countinghouse.queries import quality
 from countinghouse.queries.definitions import definition
 from countinghouse.queries.directory import QUERIES
 from countinghouse.schemas import DATE, INTEGER, columns
-from tests.builders import frame
+from countinghouse.sources.bank import Bank
+from tests.builders import frame, ledger_of
 from tests.comparison import assert_matches_sql, assert_same_rows, rows_of
 
 # As on a cluster, where no table is small enough to broadcast and no partitions are merged.
@@ -103,8 +106,10 @@ def test_history_is_cut_down_even_for_a_delivery_too_large_to_broadcast(spark, m
     assert sorted(key for key, _ in rows_of(kept)) == [2, 19, 20, 21, 50]
 
 
-def test_predecessors_are_found_across_ranges(spark, configure):
+@pytest.mark.parametrize("sample", [0.0, 0.02, 1.0])
+def test_predecessors_are_found_across_ranges(spark, configure, monkeypatch, sample):
     configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr("countinghouse.operators.sequences.CUT_SAMPLE", sample)
     dice = random.Random(1)
     pairs = [(dice.choice([0, 0, dice.randrange(9)]), dice.randrange(150)) for _ in range(400)]
     pairs += [(0, 77)] * 200
@@ -152,3 +157,19 @@ def test_results_do_not_depend_on_how_the_work_is_divided(
 )
 def test_filters_and_column_choices_reach_the_scan(spark, awkward_dir, query, scan_detail):
     assert scan_detail in plan_of(query(spark, awkward_dir))
+
+
+def test_no_repeated_entry_number_goes_unmarked(spark):
+    uses = {-1: 2, -2: 1, 0: 1, 63: 2, 64: 3, 65: 1, 200: 4, 2**63 - 1: 2, 2**40: 1, None: 2}
+    ledger = ledger_of(spark, *({"trans_id": number} for number in Counter(uses).elements()))
+    marked = mark_repeated_ids(ledger).where("id_may_repeat")
+    assert {row.trans_id for row in marked.collect()} == {-1, 63, 64, 65, 200, 2**63 - 1}
+
+
+def test_deduplication_shuffles_the_ledger_once(spark, awkward_dir, configure, monkeypatch):
+    configure(NOTHING_IS_SMALL)
+    monkeypatch.setattr("countinghouse.operators.joins.BROADCAST_ROWS", 0)
+    result = deduplicate(Bank(spark, awkward_dir).ledger)
+    result.collect()
+    plan = result._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
+    assert plan.count("FileScan parquet [trans_id") == 1
