@@ -42,6 +42,9 @@ IMPERSONAL_CUES = (
 _PHONE_CUES = "call cell contact fax mobile phone tel telefon teléfono telephone téléphone"
 _MAIL_CUES = "contact correo courriel e-mail email mail reach write"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+_HEX = "[0-9A-Fa-f]"
+_GROUP = f"{_HEX}{{1,4}}+"
+_KEY_LABEL = "[A-Z ]{0,12}PRIVATE KEY-----"
 
 
 class Kind(NamedTuple):
@@ -73,6 +76,9 @@ def signs(text: Column) -> dict[str, Column]:
         "text": text.isNotNull(),
         "digit": text.rlike("[0-9]"),
         "at_sign": text.contains("@"),
+        "colon": text.contains(":"),
+        "password": text.contains("assw") | text.contains("ASSW"),
+        "private_key": text.contains("PRIVATE KEY"),
         "spelled_at": text.contains("[at]") | text.contains("(at)"),
     }
 
@@ -185,6 +191,36 @@ KINDS = (
         cues=_MAIL_CUES,
         well_formed=lambda value: F.lit(True),
     ),
+    Kind(
+        "ipv6",
+        rf"(?<![\w:])(?:(?:{_GROUP}:){{7}}{_GROUP}"
+        rf"|{_HEX}{{4}}(?::{_GROUP}){{0,5}}:(?::{_GROUP}){{1,6}})(?!:?\w)",
+        needs="colon",
+        cues="address client host ip ipv6 login server",
+        well_formed=lambda value: value.rlike("[0-9]"),
+    ),
+    Kind(
+        "mac_address",
+        rf"(?<![\w:])(?:{_HEX}{{2}}:){{5}}{_HEX}{{2}}(?!:?\w)",
+        needs="colon",
+        cues="address device ether mac",
+        well_formed=lambda value: F.when(value.rlike("[A-Fa-f]"), True),
+    ),
+    Kind(
+        "password",
+        r"""(?<=(?i:passw(?:or)?[dt]) ?[=:] ?["']?)(?=\p{L}*+[^\p{L}\s"'.,])[^\s"']{6,}+""",
+        needs="password",
+        cues="passwd password passwort",
+        well_formed=lambda value: ~value.rlike(r"^[$<{*]"),
+    ),
+    Kind(
+        "private_key",
+        rf"-----BEGIN {_KEY_LABEL}[\w\s+/=]++-----END {_KEY_LABEL}",
+        needs="private_key",
+        cues="key",
+        gazetteer="^-----BEGIN (?:DSA|EC|ENCRYPTED|OPENSSH|PRIVATE|RSA) ",
+        well_formed=lambda value: F.lit(True),
+    ),
     Kind(
         "name",
         rf"\p{{Lu}}\p{{Ll}}++(?= \p{{Lu}})(?<!{any_of(NAME_CUES)})(?: \p{{Lu}}\p{{Ll}}++){{1,2}}",
