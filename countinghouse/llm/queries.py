@@ -7,7 +7,7 @@ from countinghouse.llm.decontamination import flag_contamination
 from countinghouse.llm.documents import read_corpus_table
 from countinghouse.llm.html_extraction import extract_main_text
 from countinghouse.llm.licenses import scan_licenses
-from countinghouse.llm.packing import cut_pieces, place_pieces
+from countinghouse.llm.packing import cut_pieces, join_sequences, place_pieces
 from countinghouse.llm.pii import find_personal_data
 from countinghouse.llm.pii_kinds import KINDS
 from countinghouse.llm.quality import assess_quality
@@ -16,7 +16,7 @@ from countinghouse.llm.substring_dedup import remove_copied_passages
 from countinghouse.llm.suffix_dedup import remove_repeated_bytes
 from countinghouse.llm.token_files import read_token_files, write_token_files
 from countinghouse.llm.tokens import tokenizer_path
-from countinghouse.sources.scratch import new_folder
+from countinghouse.sources.scratch import materialize, new_folder
 
 SEQUENCE_TOKENS = 2048
 
@@ -66,9 +66,13 @@ def packing_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def packing_plan(documents: DataFrame) -> DataFrame:
     """The place and the checksum of each piece, for sequences of `SEQUENCE_TOKENS`."""
-    tokenizer = tokenizer_path("word_bpe_49k.json")
-    pieces = cut_pieces(documents, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
-    return place_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return place_pieces(_with_checksum(_training_pieces(documents)), SEQUENCE_TOKENS)
+
+
+def packed_sequences(documents: DataFrame) -> DataFrame:
+    """The training sequences that `packing_plan` describes, with their token ids."""
+    pieces = materialize(_training_pieces(documents), "token-pieces")
+    return join_sequences(pieces, place_pieces(pieces.drop("ids"), SEQUENCE_TOKENS))
 
 
 def quality_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -129,6 +133,11 @@ def near_duplicate_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     return groups.select("doc_id", fingerprint, "component_id")
 
 
+def _training_pieces(documents: DataFrame) -> DataFrame:
+    tokenizer = tokenizer_path("word_bpe_49k.json")
+    return cut_pieces(documents, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS)
+
+
 def _total_length(ranges: str) -> Column:
     return F.aggregate(ranges, F.lit(0).cast("long"), lambda n, at: n + at["end"] - at["start"])
 

@@ -1,6 +1,7 @@
 """The reports on the sample tables, against plain Python."""
 
 import html
+import random
 import re
 from hashlib import sha256
 
@@ -8,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from countinghouse.llm import queries
-from tests.llm.corpus import by_id
+from countinghouse.llm.decontamination import find_leaks
+from countinghouse.llm.documents import read_corpus_table
+from tests.llm.corpus import by_id, documents
 from tests.llm.test_pii import BASE_KINDS, base_spans
 from tests.llm.test_repeats import copied_words
 
@@ -65,3 +68,22 @@ def test_whole_items_are_flagged_and_unrelated_documents_are_not(spark, sample_d
     for doc_id, text in column_by_id(sample_dir, "documents", "text").items():
         holds_item, shares_run = any(item in text for item in items), bool(runs(text) & item_runs)
         assert holds_item <= report[doc_id].contaminated <= shares_run
+
+
+def test_randomly_edited_items_are_found_in_sample_documents(spark, sample_dir):
+    """The leaks are made up for the test: a quarter of each item's words is edited."""
+    draw = random.Random(0)
+    texts = column_by_id(sample_dir, "documents", "text")
+    vocabulary = " ".join(texts.values()).split()
+
+    def edit(word: str) -> str:
+        other = draw.choice(vocabulary)
+        return draw.choice(["", other, f"{word} {other}"]) if draw.random() < 0.25 else word
+
+    items = column_by_id(sample_dir, "benchmark", "text")
+    planted = {doc_id: draw.choice(list(items)) for doc_id in draw.sample(list(texts), 300)}
+    for doc_id, item_id in planted.items():
+        texts[doc_id] += " " + " ".join(map(edit, items[item_id].split()))
+    benchmark = read_corpus_table(spark, sample_dir, "benchmark")
+    found = {row[:2] for row in find_leaks(documents(spark, texts), benchmark).collect()}
+    assert len(found & planted.items()) >= 0.97 * len(planted)
