@@ -1,9 +1,11 @@
-"""From raw documents to a plan of packed training sequences.
+"""From raw documents to packed training sequences.
 
 Each stage takes all documents that the one before it kept, and the folder of the input tables. Its
 result is written to the shared checkpoint folder, so a lost executor never costs an earlier stage.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +13,12 @@ from countinghouse.llm.decontamination import drop_contaminated
 from countinghouse.llm.documents import read_corpus_table
 from countinghouse.llm.pii import redact_personal_data
 from countinghouse.llm.quality import drop_low_quality
-from countinghouse.llm.queries import packing_plan
+from countinghouse.llm.queries import packed_sequences, packing_plan
 from countinghouse.llm.simhash import drop_near_duplicates
 from countinghouse.sources.scratch import discard, materialize
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are short, repetitive or outside their language's perplexity band.
@@ -57,8 +61,23 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` table, and return the place of every packed piece."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Write the cleaned `documents` and their packed `sequences` as tables into `output_dir`.
+
+    Nothing is overwritten: if either table exists, writing it fails.
+    """
+    cleaned = _apply(STAGES[:-1], spark, sf_dir)
+    cleaned.write.parquet(f"{output_dir}/documents.parquet")
+    packed_sequences(cleaned).write.parquet(f"{output_dir}/sequences.parquet")
+    discard(cleaned)
+
+
+def _apply(stages: list[tuple[str, Stage]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, finished = read_corpus_table(spark, sf_dir), []
-    for name, stage in STAGES:
+    for name, stage in stages:
         docs = materialize(stage(spark, docs, sf_dir), name)
         discard(*finished)
         finished = [docs]
