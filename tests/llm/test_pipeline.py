@@ -1,8 +1,11 @@
 """Each stage of the pipeline acts on what the one before it kept."""
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from countinghouse.llm.tokens import tokenizer_path
 from countinghouse.sources.scratch import materialize
 from tests.llm.corpus import by_id, documents, prose, with_odd_texts
 
@@ -39,3 +42,19 @@ def test_every_stage_takes_effect(spark, tmp_path):
 def test_a_corpus_that_the_first_stage_empties_gives_no_sequences(spark, tmp_path):
     data_dir = write_tables(spark, tmp_path, with_odd_texts([]))
     assert corpus_pipeline.run(spark, data_dir).count() == 0
+
+
+def test_written_sequences_hold_the_tokens_of_the_cleaned_documents(spark, tmp_path):
+    # The address is made up for the test.
+    texts = {n: prose(n, 300) for n in range(20)} | {20: None, 21: f"{prose(21, 300)} an@be.ci"}
+    output = f"{tmp_path}/output"
+    corpus_pipeline.write_training_data(spark, write_tables(spark, tmp_path, texts), output)
+    cleaned = by_id(spark.read.parquet(f"{output}/documents.parquet"))
+    assert set(cleaned) == set(texts) - {20} and cleaned[21].text.endswith("[EMAIL]")
+    tokenizer = Tokenizer.from_file(tokenizer_path("word_bpe_49k.json"))
+    for sequence in spark.read.parquet(f"{output}/sequences.parquet").collect():
+        members = [cleaned.pop(doc_id).text for doc_id in sequence.doc_ids]
+        encoded = tokenizer.encode_batch(members, add_special_tokens=False)
+        expected = [token for text in encoded for token in [*text.ids, 0]]
+        assert np.frombuffer(sequence.ids, "<u4").tolist() == expected
+    assert not cleaned
