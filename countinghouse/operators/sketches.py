@@ -5,10 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.functions.entries import txn_month, txn_year
-from countinghouse.operators.joins import salted_join, with_values
-from countinghouse.operators.performance import KPI_GRAIN, account_months, month_sets, unpack_months
+from countinghouse.concurrency import run_together
+from countinghouse.functions.entries import is_credit, txn_month, txn_year
+from countinghouse.operators.activity import summarize_activity
+from countinghouse.operators.joins import lookup_join, salted_join, stack, with_values
+from countinghouse.operators.performance import KPI_GRAIN, month_sets, unpack_months
 from countinghouse.schemas import MONEY
+from countinghouse.sources.scratch import materialize
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%, so 5% is six standard errors.
 HLL_BITS = 14
@@ -39,26 +42,28 @@ def active_accounts(sketches: DataFrame) -> DataFrame:
 
 
 def banking_kpi_counts(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The banking KPI's distinct counts without a shuffle by entry number.
+    """The banking KPI's distinct counts, without its balances or its shuffle of repeated numbers.
 
-    Accounts are counted exactly. Entry numbers are sketched per account and merged, first among
-    accounts that appear in the same months of a year and then per month.
+    Accounts, and entry numbers that occur once, simply add up. Only the repeated numbers are
+    sketched, per group of the KPI and before they are shuffled.
     """
-    per_account = ledger.groupBy("account_id", "bank").agg(
-        F.hll_sketch_agg("trans_id", HLL_BITS).alias("ids")
+    activity, months = run_together(
+        ledger.sparkSession,
+        lambda: summarize_activity(ledger),
+        lambda: _months_ending_in_credit(ledger, accounts),
     )
-    alike_accounts = (
-        per_account.join(month_sets(account_months(ledger, accounts)), "account_id")
-        .groupBy("txn_year", "month_set", "bank", "account_type")
-        .agg(F.count("*").alias("accounts"), F.hll_union_agg("ids").alias("ids"))
+    counted = unpack_months(activity.per_account.join(months, "account_id")).select(
+        *KPI_GRAIN, "account_id", F.col("unique_ids").alias("ids")
+    )
+    estimated = (
+        unpack_months(lookup_join(activity.repeated_ids, months, ["account_id"]))
+        .groupBy(*KPI_GRAIN)
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("trans_id", HLL_BITS)).alias("ids"))
     )
     return (
-        unpack_months(alike_accounts)
+        stack([counted, estimated])
         .groupBy(*KPI_GRAIN)
-        .agg(
-            F.sum("accounts").alias("tot_account"),
-            F.hll_sketch_estimate(F.hll_union_agg("ids")).alias("tot_txns"),
-        )
+        .agg(F.count("account_id").alias("tot_account"), F.sum("ids").alias("tot_txns"))
     )
 
 
@@ -106,3 +111,16 @@ def frequent_partners(ledger: DataFrame, one_in: int = 200) -> DataFrame:
         .agg(F.count("*").alias("txn_count"))
         .where(F.col("txn_count") * one_in >= partners.select(F.count("*")).scalar())
     )
+
+
+def _months_ending_in_credit(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """The stored `month_sets` of the months whose last active day has a credit."""
+    ends_in_credit = F.max(F.when(is_credit(), F.col("date"))) == F.max("date")
+    months = (
+        with_values(ledger, "account_id", "date")
+        .groupBy("account_id", txn_year(), txn_month())
+        .agg(ends_in_credit.alias("ends_in_credit"))
+        .where("ends_in_credit")
+        .join(accounts.select("account_id", "account_type").distinct(), "account_id", "left")
+    )
+    return materialize(month_sets(months), "month-sets")
