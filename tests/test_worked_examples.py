@@ -1,11 +1,20 @@
 """Audits and reports on tiny made-up banks, with results that were worked out by hand."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from countinghouse.queries import accounts, cards, clients, loans, performance, quality
-from tests.builders import write_tables
+from countinghouse.queries import (
+    accounts,
+    cards,
+    cleaning,
+    clients,
+    files,
+    loans,
+    performance,
+    quality,
+)
+from tests.builders import file_lines, write_tables
 from tests.comparison import assert_same_rows, rows_of
 
 
@@ -191,3 +200,30 @@ def test_a_shared_account_counts_in_full_for_each_client_but_its_card_does_not(e
         bank_loan=table("account_id amount", (1, 70), (1, 70)),
         bank_txn=table("account_id date balance", (1, "2021-01-01", 8), (1, "2021-02-01", None)),
     )
+
+
+def test_the_usual_bank_of_a_partner_can_contradict_the_default(expect):
+    expect(
+        cleaning.bank_fill_audit,
+        [(2022, "Sky Bank", 4, 3, 2)],
+        bank_txn=table(
+            "date account bank",
+            *((None, 7, bank) for bank in ("Other", "Other", "Sky Bank")),
+            (None, 8, "Sky Bank"),
+            *(("2021-05-01", account, None) for account in (7, 7, 8, 9)),
+        ),
+    )
+
+
+def test_rows_are_late_after_seven_days_and_resent_only_across_files(expect):
+    def file(name: str, hour: int, *days: str) -> list[dict]:
+        lines = file_lines(f"trnx/{name}.csv", [f"1,1,{day},,,,,,," for day in days])
+        return [line | {"arrived_at": datetime(2022, 11, 1, hour)} for line in lines]
+
+    expect(
+        files.late_delivery_report,
+        [("trnx/a.csv", 4, date(2022, 3, 10), 1, 0), ("trnx/b.csv", 2, date(2022, 4, 1), 1, 2)],
+        bank_txn=table("trans_id account_id date", (1, 1, "2021-03-10")),
+        stage_line=file("a", 1, "2021-03-02", "2021-03-03", "2021-04-01", "2021-04-01")
+        + file("b", 2, "2021-04-01", "2021-03-10"),
+    )
