@@ -14,6 +14,7 @@ from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.costs import monthly_cost
 from countinghouse.schemas import ACCOUNTS, LEDGER
 from countinghouse.sources.bank import Bank
+from countinghouse.sources.parts import ACCOUNTS_PER_RANGE
 from countinghouse.streaming import monitors, month_end, runner, totals
 from countinghouse.streaming.runner import stream_table, wait_for
 from tests.builders import land, ledger_of, write_rows
@@ -160,3 +161,29 @@ def test_deliveries_neither_read_nor_rewrite_other_months(spark, warehouse, land
     assert untouched in table.folders()
     balances = month_end.read_month_end_balance(warehouse).select("txn_year", "balance")
     assert sorted(rows_of(balances)) == [(2017, 5), (2019, 1), (2021, 11)]
+
+
+@pytest.mark.parametrize("name", ["latest_balance", "live_account_totals"])
+def test_a_delivery_leaves_other_ranges_of_accounts_alone(warehouse, deliver, tmp_path, name):
+    both = [{"account_id": account} for account in (1, ACCOUNTS_PER_RANGE)]
+    write_rows(tmp_path / "accounts/0.parquet", ACCOUNTS.schema, both)
+
+    def start(warehouse, ledger):
+        if name == "latest_balance":
+            return totals.start_latest_balance(warehouse, ledger)
+        accounts = stream_table(warehouse.spark, str(tmp_path / "accounts"), ACCOUNTS)
+        return totals.start_account_usage(warehouse, ledger, accounts)
+
+    deliver(start, [account | {"date": "2020-01-01", "balance": 0} for account in both])
+    table = warehouse.table(name)
+    untouched = table.folders()[-1]
+    # The file is corrupted for the test, so that any read of it fails.
+    (file,) = Path(untouched).glob("*.parquet")
+    content = file.read_bytes()
+    file.write_bytes(bytes(len(content)))
+    deliver(start, [{"account_id": 1, "date": "2020-02-01", "balance": 5}])
+    deliver(start, [{"account_id": 1, "date": "2016-02-01", "balance": 0}])
+    file.write_bytes(content)
+    assert untouched in table.folders()
+    balances = table.read().select("account_id", "balance")
+    assert sorted(rows_of(balances)) == [(1, 5), (ACCOUNTS_PER_RANGE, 0)]
