@@ -1,6 +1,7 @@
 """Audits and reports on tiny made-up banks, with results that were worked out by hand."""
 
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -227,3 +228,12 @@ def test_rows_are_late_after_seven_days_and_resent_only_across_files(expect):
         stage_line=file("a", 1, "2021-03-02", "2021-03-03", "2021-04-01", "2021-04-01")
         + file("b", 2, "2021-04-01", "2021-03-10"),
     )
+
+
+def test_a_balance_held_for_one_day_earns_no_time_weighted_tier(expect):
+    expect(
+        accounts.bonus_tier_moves,
+        [(2022, Decimal("0.03"), 0, 1, 3000, 0)],
+        bank_account=table("account_id account_type", (1, "Salary account")),
+        bank_txn=table("account_id date balance", (1, "2021-01-01", 0), (1, "2021-12-31", 100_000)),
+    )
