@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of, mix, run_starts
 from countinghouse.llm.batches import Batches, Texts, portions
+from countinghouse.llm.copy_weights import Weigher, equal_weights
 from countinghouse.operators.joins import broadcast_if_small, lookup_join, stack
 from countinghouse.sources.scratch import discard, materialize, materialize_and_count
 
@@ -37,15 +38,16 @@ def language_key(column: str = "lang") -> Column:
     return F.xxhash64(F.col(column).cast("string")).alias("language")
 
 
-def train(texts: DataFrame, order: int) -> tuple[DataFrame, int]:
+def train(texts: DataFrame, order: int, weigh: Weigher = equal_weights) -> tuple[DataFrame, int]:
     """The model of the `text` of each `language`, and its number of entries.
 
     An entry has a `language`, a `key`, and a base-2 `log_weight`: the interpolated probability of
-    an n-gram's last byte, or the back-off weight of a context.
+    an n-gram's last byte, or the back-off weight of a context. An occurrence counts with the weight
+    of its text. Counts are rounded up, so the model has every n-gram however light its texts are.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-    longest = materialize(_count_ngrams(texts, order), "longest-ngrams")
+    longest = materialize(_count_ngrams(texts, order, weigh), "longest-ngrams")
     counts = materialize(_adjusted_counts(longest, order), "ngram-counts")
     terms = materialize(_interpolation_terms(counts), "ngram-terms")
     contexts = terms.where("is_first").select(
@@ -114,7 +116,7 @@ class ModelArrays(NamedTuple):
 
 def needed_entries(rows: pa.RecordBatch, order: int) -> Batches:
     """The `language` and `key` of every entry that scoring `rows` may look up."""
-    for language, grams, _ in _distinct_ngrams(rows, order):
+    for language, grams, _ in _distinct_ngrams(rows, order, equal_weights(rows)):
         suffixes = np.concatenate([_suffix(grams, length) for length in range(1, order + 1)])
         keys = np.union1d(suffixes, (suffixes >> 8) | _CONTEXT)
         yield pa.record_batch({"language": np.full(len(keys), language), "key": keys})
@@ -141,33 +143,34 @@ def _ngrams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _distinct_ngrams(
-    rows: pa.RecordBatch, order: int
+    rows: pa.RecordBatch, order: int, weights: np.ndarray
 ) -> Iterator[tuple[np.int64, np.ndarray, np.ndarray]]:
-    """Each language of `rows`, with its different n-grams and their counts."""
+    """Each language of `rows`, with its different n-grams and their weighted counts."""
     languages = rows["language"].to_numpy()
     for language in np.unique(languages):
-        counted = [
-            np.unique(_ngrams(portion["text"], order)[0], return_counts=True)
-            for portion in portions([rows.filter(languages == language)], size=2**20)
-        ]
+        in_language, counted = languages == language, []
+        for weight in np.unique(weights[in_language]):
+            for portion in portions([rows.filter(in_language & (weights == weight))], size=2**20):
+                grams, counts = np.unique(_ngrams(portion["text"], order)[0], return_counts=True)
+                counted.append((grams, weight * counts))
         grams, counts = map(np.concatenate, zip(*counted, strict=True))
         by_gram = np.argsort(grams)
         starts = run_starts(grams[by_gram])
         yield language, grams[by_gram[starts]], np.add.reduceat(counts[by_gram], starts)
 
 
-def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
+def _count_ngrams(texts: DataFrame, order: int, weigh: Weigher) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            for language, grams, counts in _distinct_ngrams(batch, order):
+            for language, grams, counts in _distinct_ngrams(batch, order, weigh(batch)):
                 languages = np.full(len(grams), language)
                 yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
 
     return (
         texts.select("language", "text")
-        .mapInArrow(count, "language long, gram long, count long")
+        .mapInArrow(count, "language long, gram long, count double")
         .groupBy("language", "gram")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.ceil(F.sum("count")).alias("count"))
     )
 
 

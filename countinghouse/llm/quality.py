@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import expand, window_hashes
 from countinghouse.llm.batches import LETTERS, Batches, Spans, Texts, portions
+from countinghouse.llm.copy_weights import Weigher, copy_weights
 from countinghouse.llm.documents import document_texts, without
 from countinghouse.llm.language_model import ModelArrays, language_key, needed_entries, train
 from countinghouse.operators.joins import broadcast_if_small, lookup_join
@@ -27,7 +28,7 @@ STEPS_PER_DOUBLING = 512
 
 _MEASURES = (
     "doc_id long, language long, n_words long, word_chars long, n_symbols long, "
-    "n_dup_lines long, n_repeat_words long, log_perplexity double"
+    "n_dup_lines long, n_repeat_words long, log_perplexity double, weight double"
 )
 
 
@@ -65,16 +66,20 @@ def assess_quality(
       the base rules. Text below is formulaic or made of n-grams that nothing else has. Text above
       is cluttered or run together.
 
+    All documents enter the model and the bands, but exact and near copies share one weight. So a
+    text is not judged by how often it was copied, and does not set the standard for the others.
+
     A null or empty text has no words and fails the base rules. A null language is one of its own.
     Rows without an id are ignored, and rows with one id are one document.
     """
     texts = document_texts(documents, "lang").select("doc_id", "text", language_key())
-    model, entries = train(texts, rules.order)
+    weigh = copy_weights(texts)
+    model, entries = train(texts, rules.order, weigh)
     measure = _measure_by_broadcast if entries <= broadcast_entries else _measure_in_bundles
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    measures = measure(texts, model, rules.order).withColumn("base_failed", base_failed)
+    measures = measure(texts, model, rules.order, weigh).withColumn("base_failed", base_failed)
     measures = materialize(measures, "quality")
     discard(model)
     bands = _bands(measures.where(~F.col("base_failed")), rules)
@@ -83,7 +88,7 @@ def assess_quality(
     return (
         lookup_join(measures, bands, ["language"], "left")
         .withColumn("kept", ~F.col("base_failed") & in_band)
-        .drop("language")
+        .drop("language", "weight")
     )
 
 
@@ -92,13 +97,19 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return without(documents, assess_quality(documents, rules).where(~F.col("kept")))
 
 
-def _measure_by_broadcast(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
+def _measure_by_broadcast(
+    texts: DataFrame, model: DataFrame, order: int, weigh: Weigher
+) -> DataFrame:
     context = texts.sparkSession.sparkContext
     arrays = context.broadcast(tuple(ModelArrays.of(model.toArrow(), order)))
-    return texts.mapInArrow(lambda rows: _measure(rows, ModelArrays(*arrays.value)), _MEASURES)
+    return texts.mapInArrow(
+        lambda rows: _measure(rows, ModelArrays(*arrays.value), weigh), _MEASURES
+    )
 
 
-def _measure_in_bundles(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
+def _measure_in_bundles(
+    texts: DataFrame, model: DataFrame, order: int, weigh: Weigher
+) -> DataFrame:
     """For a model of any size: each bundle of documents fetches the entries that it needs."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     bundle = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / BUNDLE_BYTES)))
@@ -110,14 +121,15 @@ def _measure_in_bundles(texts: DataFrame, model: DataFrame, order: int) -> DataF
                 yield keys.append_column("asker", pa.repeat(batch["bundle"][0], len(keys)))
 
     def measure(rows: pa.Table, entries: pa.Table) -> pa.Table:
-        return pa.Table.from_batches(_measure(rows.to_batches(), ModelArrays.of(entries, order)))
+        arrays = ModelArrays.of(entries, order)
+        return pa.Table.from_batches(_measure(rows.to_batches(), arrays, weigh))
 
     requests = bundles.applyInArrow(ask, "language long, key long, asker long").distinct()
     answers = lookup_join(requests, model, ["language", "key"]).groupBy("asker")
     return bundles.cogroup(answers).applyInArrow(measure, _MEASURES)
 
 
-def _measure(batches: Batches, model: ModelArrays) -> Batches:
+def _measure(batches: Batches, model: ModelArrays, weigh: Weigher) -> Batches:
     for batch in portions(batches):
         texts = Texts.of(batch["text"])
         words = texts.words()
@@ -133,6 +145,7 @@ def _measure(batches: Batches, model: ModelArrays) -> Batches:
                 "n_dup_lines": repeated_lines,
                 "n_repeat_words": _repeated_words(texts, words),
                 "log_perplexity": model.bits(batch) / np.maximum(spoken_words, 1),
+                "weight": weigh(batch),
             }
         )
 
@@ -157,7 +170,7 @@ def _repeated_words(texts: Texts, words: Spans) -> np.ndarray:
 
 
 def _bands(measures: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from a histogram of all its scores."""
+    """Each language's band, from a weighted histogram of all its scores."""
     step = F.round(F.log2("log_perplexity") * STEPS_PER_DOUBLING)
     histogram = measures.groupBy("language", F.pow(2.0, step / STEPS_PER_DOUBLING).alias("score"))
     language = Window.partitionBy("language")
@@ -169,7 +182,7 @@ def _bands(measures: DataFrame, rules: QualityRules) -> DataFrame:
     median = quantile(0.5)
     reach = F.greatest(rules.spread * (quantile(0.75) - quantile(0.25)), rules.margin * median)
     return (
-        histogram.count()
+        histogram.agg(F.sum("weight").alias("count"))
         .withColumn("reached", reached)
         .groupBy("language")
         .agg((median - reach).alias("lower_band"), (median + reach).alias("upper_band"))

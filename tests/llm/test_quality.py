@@ -1,6 +1,7 @@
 """Quality measures against plain Python, and verdicts against labels that the model never sees."""
 
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from countinghouse.llm import quality
+from countinghouse.llm.copy_weights import copy_weights
 from countinghouse.llm.documents import read_corpus_table
 from countinghouse.llm.language_model import FALLBACK_DISCOUNTS, ModelArrays, train
 from countinghouse.llm.quality import assess_quality
@@ -105,6 +107,35 @@ def test_both_bands_reject_and_clean_text_stays(assessed):
     assert all(row.kept is (doc_id >= 3) for doc_id, row in assessed.items())
 
 
+def edited(text: str, seed: int, edits: int) -> str:
+    words = text.split()
+    for place in random.Random(seed).sample(range(len(words)), edits):
+        words[place] = prose(seed + place, 1)
+    return " ".join(words)
+
+
+def test_copies_share_a_weight_but_texts_with_a_common_line_do_not(spark):
+    groups = [
+        [prose(0, 100)] * 8,
+        [edited(prose(1, 200), n, edits=2) for n in range(300)],
+        [f"{prose(2, 8)}\n{prose(10 + n, 300)}" for n in range(30)] + ["one", "two"],
+        ["", " ?! "],
+    ]
+    batches = [pa.record_batch({"text": group, "language": [1] * len(group)}) for group in groups]
+    weigh = copy_weights(spark.createDataFrame(pa.Table.from_batches(batches)))
+    exact, near, different, wordless = (weigh(batch).sum() for batch in batches)
+    assert (exact, different, wordless) == (1, 32, 1) and 0.5 < near < 3
+
+
+@pytest.mark.parametrize(("copied", "copies", "edits"), [(3, 50, 0), (3, 900, 2), (0, 900, 0)])
+def test_a_large_group_of_copies_changes_no_verdict(spark, texts, assessed, copied, copies, edits):
+    group = {1000 + n: edited(texts[copied], n, edits) for n in range(copies)}
+    verdicts = by_id(assess_quality(documents(spark, texts | group)))
+    assert {doc_id: row.kept for doc_id, row in verdicts.items()} == {
+        doc_id: assessed[copied if doc_id in group else doc_id].kept for doc_id in texts | group
+    }
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same(spark, texts, assessed, monkeypatch):
     monkeypatch.setattr(quality, "BUNDLE_BYTES", 20_000)
     assert by_id(assess_quality(documents(spark, texts), broadcast_entries=0)) == assessed
