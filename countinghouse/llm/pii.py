@@ -3,14 +3,15 @@
 Patterns propose candidate spans, and regex, gazetteer and context labelers vote on each. From how
 the labelers agree across the corpus, expectation-maximisation estimates how reliable each is. That
 gives every candidate a soft label, on which a span classifier is trained that also sees the span's
-kind and shape. Texts and candidates are handled by column expressions alone.
+kind and shape. So it finds spans that no labeler is for, if nearly all that look like them are
+personal. Texts and candidates are handled by column expressions alone.
 """
 
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from countinghouse.functions.expressions import constant, with_value
@@ -29,15 +30,17 @@ from countinghouse.sources.scratch import materialize
 LABELERS = ("form", "placeholder", "gazetteer", "cue", "impersonal_cue", "edges", "no_evidence")
 SHAPES = ("has_digit", "has_upper", "has_lower", "is_long")
 CONTEXT_CHARS = 40
+# How much an example counts when it is shown to the classifier without its votes.
+UNVOTED_WEIGHT = 0.1
 
 _CHUNK_CHARS = 1024
 
 
 class SpanModel(NamedTuple):
-    """Each labeler's reliability, and the weights of the votes, the shapes and the kinds."""
+    """Each labeler's reliability, and per kind the weights of the votes, the shapes and a bias."""
 
     reliabilities: dict[str, float]
-    weights: list[float]
+    weights: list[list[float]]
 
 
 def find_personal_data(documents: DataFrame, threshold: float = 0.55) -> DataFrame:
@@ -80,7 +83,7 @@ def redact_personal_data(documents: DataFrame, threshold: float = 0.55) -> DataF
 
 
 def label_candidates(texts: DataFrame) -> DataFrame:
-    """One row per candidate span, with its `votes` and `shapes` in the order of their names."""
+    """One row per candidate span, with its `votes`, its `shapes` and a `digest` of its text."""
     text = F.col("text")
     tests = {f"has_{name}": test for name, test in signs(text).items()}
     matches = [
@@ -99,23 +102,45 @@ def label_candidates(texts: DataFrame) -> DataFrame:
         .select("doc_id", "number", "match.*", F.length("match.value").alias("length"))
         .withColumn("well_formed", _of_kind(lambda kind: kind.well_formed(value)))
         .withColumns({"votes": _votes(), "shapes": F.array(shapes).cast("array<int>")})
-        .withColumns({"is_base": is_base, "end": end})
-        .select("doc_id", "kind", "is_base", "votes", "shapes", "end", "length")
+        .withColumns({"is_base": is_base, "end": end, "digest": F.xxhash64(value)})
+        .select("doc_id", "kind", "is_base", "votes", "shapes", "digest", "end", "length")
     )
 
 
 def fit_span_model(candidates: DataFrame) -> SpanModel:
-    """Fit to all candidates. The rows collected are bounded by the kinds, votes and shapes."""
-    rows = sorted(candidates.groupBy("kind", "votes", "shapes").count().collect())
-    kinds = np.eye(len(KINDS))
-    features = np.array([[*row.votes, *row.shapes, *kinds[row.kind]] for row in rows])
-    features = features.reshape(-1, len(LABELERS) + len(SHAPES) + len(KINDS))
-    votes, counts = features[:, : len(LABELERS)], np.array([row["count"] for row in rows])
+    """Fit to all candidates. The rows collected are bounded by the kinds, votes and shapes.
+
+    Equal texts with equal votes are one example, so a much copied template is no heavier than any.
+    """
+    examples = F.count_distinct("digest").alias("count")
+    rows = sorted(candidates.groupBy("kind", "votes", "shapes").agg(examples).collect())
+    votes = np.array([row.votes for row in rows]).reshape(-1, len(LABELERS))
+    counts = np.array([row["count"] for row in rows])
     reliabilities = weak_supervision.estimate_reliabilities(votes, counts)
-    prior = np.pad(weak_supervision.log_odds(reliabilities), (0, len(SHAPES) + len(KINDS)))
-    labels = weak_supervision.soft_labels(votes, reliabilities)
-    weights = weak_supervision.fit_classifier(features, labels, counts, prior)
-    return SpanModel(dict(zip(LABELERS, reliabilities.tolist(), strict=True)), weights.tolist())
+    weights = [
+        _fit_kind([row for row in rows if row.kind == kind], reliabilities)
+        for kind in range(len(KINDS))
+    ]
+    return SpanModel(dict(zip(LABELERS, reliabilities.tolist(), strict=True)), weights)
+
+
+def _fit_kind(examples: list[Row], reliabilities: np.ndarray) -> list[float]:
+    """The classifier's weights for one kind.
+
+    Soft labels follow from the votes alone, which would leave nothing to learn. So each example is
+    also shown as if no labeler had an opinion on it, and must then be told by its shape.
+    """
+    votes = np.array([row.votes for row in examples]).reshape(-1, len(LABELERS))
+    shapes = np.array([[*row.shapes, 1] for row in examples]).reshape(-1, len(SHAPES) + 1)
+    counts = np.array([row["count"] for row in examples])
+    no_opinion = np.zeros_like(votes)
+    no_opinion[:, LABELERS.index("no_evidence")] = -1
+    return weak_supervision.fit_classifier(
+        features=np.block([[votes, shapes], [no_opinion, shapes]]),
+        labels=np.tile(weak_supervision.soft_labels(votes, reliabilities), 2),
+        counts=np.append(counts, UNVOTED_WEIGHT * counts),
+        prior_weights=np.pad(weak_supervision.log_odds(reliabilities), (0, len(SHAPES) + 1)),
+    ).tolist()
 
 
 def _matches(text: Column, kind: int, pattern: str) -> Column:
@@ -181,10 +206,10 @@ def _votes() -> Column:
 
 
 def _probability(model: SpanModel) -> Column:
-    weights = constant(model.weights, "array<double>")
+    weights = constant(model.weights, "array<array<double>>")[F.col("kind")]
     terms = F.transform(F.concat("votes", "shapes"), lambda feature, at: feature * weights[at])
-    of_kind = weights[F.col("kind") + len(LABELERS) + len(SHAPES)]
-    return 1 / (1 + F.exp(-F.aggregate(terms, of_kind, lambda total, term: total + term)))
+    bias = weights[len(LABELERS) + len(SHAPES)]
+    return 1 / (1 + F.exp(-F.aggregate(terms, bias, lambda total, term: total + term)))
 
 
 def _resolve_overlaps(spans: DataFrame) -> DataFrame:
