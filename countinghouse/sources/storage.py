@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -41,9 +42,13 @@ class Folder:
         """The sorted names of the files and folders directly inside, or of those that match."""
         if not self.exists():
             return []
-        filters = [self._spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)] if pattern else []
+        jvm = self._spark._jvm
+        filters = [jvm.org.apache.hadoop.fs.GlobFilter(pattern)] if pattern else []
         items = self._file_system.listStatus(self._path, *filters)
-        return sorted(item.getPath().getName() for item in items)
+        # As one text, a listing of any length takes a single call to the JVM.
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(items)
+        listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(basename(path) for path in listing.split("\0") if path)
 
     def hidden_files(self) -> list[HiddenFile]:
         """The files at any depth that Spark passes over, for their own or a folder's name."""

@@ -63,6 +63,8 @@ class Table:
         self.path = f"{warehouse.root}/{name}"
         self._warehouse = warehouse
         self._done = Folder(self.spark, f"{self.path}/_done")
+        # A finished write never changes, so a job that keeps running lists each only once.
+        self._listed_parts: dict[Write, dict[str, str]] = {}
 
     def exists(self) -> bool:
         return bool(self._writes())
@@ -72,9 +74,12 @@ class Table:
         current = self._writes_since(Mode.CREATE, Mode.REPLACE)
         if not current:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
+        self._listed_parts = {
+            write: self._listed_parts.get(write) or self._parts_of(write.name) for write in current
+        }
         by_part = defaultdict(list)
-        for write in current:
-            for part, folder in self._parts_of(write.name).items():
+        for write, written in self._listed_parts.items():
+            for part, folder in written.items():
                 if write.mode is Mode.REPLACE_PARTS and part != _ANY_PART:
                     by_part[part].clear()
                 by_part[part].append(folder)

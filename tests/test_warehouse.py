@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.schemas import INTEGER, TEXT, columns
 from countinghouse.sources.scratch import discard, materialize, shared_folder
+from countinghouse.sources.storage import Folder
 from tests.builders import frame
 from tests.comparison import rows_of
 
@@ -30,6 +31,30 @@ def test_a_table_that_was_never_stored_cannot_be_read(table):
         table.read()
 
 
+def test_a_folder_lists_names_as_they_are(spark, tmp_path):
+    names = [" a, b ", "100%20", "part=1", "two\nlines", "é[*]"]
+    assert Folder(spark, str(tmp_path)).names() == []
+    for name in names:
+        (tmp_path / name).mkdir()
+    assert Folder(spark, str(tmp_path)).names() == names
+    assert Folder(spark, str(tmp_path)).names("part=*") == ["part=1"]
+
+
+def test_a_reader_lists_only_the_writes_that_are_new_to_it(warehouse, table, things, monkeypatch):
+    table.append(things((1, "a")), "first", F.col("id"))
+    table.folders()
+    warehouse.table("things").append(things((2, "b")), "second", F.col("id"))
+    listed, names = [], Folder.names
+
+    def record(folder: Folder, pattern: str | None = None) -> list[str]:
+        listed.append(folder.absolute_path)
+        return names(folder, pattern)
+
+    monkeypatch.setattr(Folder, "names", record)
+    assert content(table) == [(1, "a"), (2, "b")]
+    assert not any(path.endswith("-first") for path in listed)
+
+
 def test_a_table_can_be_rebuilt_from_itself(table, things):
     first = table.replace(things((1, "a")))
     table.replace(first.withColumn("text", F.upper("text")))
