@@ -1,11 +1,13 @@
-"""Stopping a job at a chosen point, as a crash would."""
+"""Stopping a job at a chosen point, as a crash would, and making stored files unreadable."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 
 from countinghouse.sources.storage import Folder
+from countinghouse.sources.warehouse import Table
 
 
 @contextmanager
@@ -26,3 +28,16 @@ def stopped_while_writing(table_name: str, finished: bool) -> Iterator[None]:
     ):
         patch.setattr(Folder, "touch", touch_or_stop)
         yield
+
+
+@contextmanager
+def last_part_left_alone(table: Table) -> Iterator[None]:
+    """The enclosed jobs must neither read nor replace the last folder of the table."""
+    folder = table.folders()[-1]
+    (file,) = Path(folder).glob("*.parquet")
+    content = file.read_bytes()
+    # The file is corrupted for the test, so that any read of it fails.
+    file.write_bytes(bytes(len(content)))
+    yield
+    file.write_bytes(content)
+    assert folder in table.folders()

@@ -3,7 +3,6 @@
 from collections import Counter
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
 
 import pytest
 
@@ -14,12 +13,15 @@ from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.costs import monthly_cost
 from countinghouse.schemas import ACCOUNTS, LEDGER
 from countinghouse.sources.bank import Bank
-from countinghouse.sources.parts import ACCOUNTS_PER_RANGE
-from countinghouse.streaming import monitors, month_end, runner, totals
+from countinghouse.sources.parts import ACCOUNTS_PER_RANGE, by_month
+from countinghouse.streaming import feeds, monitors, month_end, runner, totals
 from countinghouse.streaming.runner import stream_table, wait_for
 from tests.builders import land, ledger_of, write_rows
 from tests.comparison import assert_same_rows, rows_of
-from tests.faults import stopped_while_writing
+from tests.faults import last_part_left_alone, stopped_while_writing
+
+# The days of twelve small deliveries. The sixth is years late.
+DELIVERY_DAYS = ["2016-01-20" if number == 5 else f"2020-03-{10 + number}" for number in range(12)]
 
 
 @pytest.fixture(scope="module")
@@ -147,18 +149,10 @@ def test_deliveries_neither_read_nor_rewrite_other_months(spark, warehouse, land
     monkeypatch.setattr(runner, "DELIVERY_BYTES", 1)
     credits = [{"date": f"{year}-01-10", "type": "Credit", "balance": 1} for year in (2016, 2018)]
     month_end.seed_month_ends(warehouse, ledger_of(spark, *credits))
-    table = warehouse.table(month_end.MONTH_END_ENTRIES)
-    untouched = table.folders()[-1]
-    # The file is corrupted for the test, so that any read of it fails.
-    (file,) = Path(untouched).glob("*.parquet")
-    content = file.read_bytes()
-    file.write_bytes(bytes(len(content)))
-    for number in range(12):
-        day = "2016-01-20" if number == 5 else f"2020-03-{10 + number}"
+    for number, day in enumerate(DELIVERY_DAYS):
         land(landing, f"trnx/{number}.csv", f"9,1,{day},Credit,,1,{number},,,")
-    wait_for(month_end.start_month_end_refresh(warehouse, str(landing)))
-    file.write_bytes(content)
-    assert untouched in table.folders()
+    with last_part_left_alone(warehouse.table(month_end.MONTH_END_ENTRIES)):
+        wait_for(month_end.start_month_end_refresh(warehouse, str(landing)))
     balances = month_end.read_month_end_balance(warehouse).select("txn_year", "balance")
     assert sorted(rows_of(balances)) == [(2017, 5), (2019, 1), (2021, 11)]
 
@@ -176,14 +170,47 @@ def test_a_delivery_leaves_other_ranges_of_accounts_alone(warehouse, deliver, tm
 
     deliver(start, [account | {"date": "2020-01-01", "balance": 0} for account in both])
     table = warehouse.table(name)
-    untouched = table.folders()[-1]
-    # The file is corrupted for the test, so that any read of it fails.
-    (file,) = Path(untouched).glob("*.parquet")
-    content = file.read_bytes()
-    file.write_bytes(bytes(len(content)))
-    deliver(start, [{"account_id": 1, "date": "2020-02-01", "balance": 5}])
-    deliver(start, [{"account_id": 1, "date": "2016-02-01", "balance": 0}])
-    file.write_bytes(content)
-    assert untouched in table.folders()
+    with last_part_left_alone(table):
+        deliver(start, [{"account_id": 1, "date": "2020-02-01", "balance": 5}])
+        deliver(start, [{"account_id": 1, "date": "2016-02-01", "balance": 0}])
     balances = table.read().select("account_id", "balance")
     assert sorted(rows_of(balances)) == [(1, 5), (ACCOUNTS_PER_RANGE, 0)]
+
+
+def test_new_entries_are_compared_only_with_their_months(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr(runner, "DELIVERY_BYTES", 1)
+    table = warehouse.table(LEDGER.name)
+    known = [{"trans_id": 5, "date": "2016-01-20"}, {"trans_id": 12, "date": "2018-01-10"}]
+    table.seed(ledger_of(spark, *known), by_month())
+    for number, day in enumerate(DELIVERY_DAYS):
+        land(landing, f"trnx/{number}.csv", f"{number},1,{day},,,,,,,", "5,1,2016-01-20,,,,,,,")
+    with last_part_left_alone(table):
+        wait_for(feeds.start_new_entries_feed(warehouse, str(landing)))
+    assert sorted(row.trans_id for row in table.read().collect()) == list(range(13))
+
+
+def test_alerts_are_compared_only_with_their_months(warehouse, deliver):
+    def costly(day: str, *trans_ids: int) -> list[dict]:
+        entry = {"type": labels.WITHDRAWAL, "operation": labels.REMITTANCE, "amount": 10_001}
+        return [entry | {"trans_id": n, "account_id": 1, "date": day} for n in trans_ids]
+
+    start, log = monitors.start_high_cost_alerts, monitors.alert_table(warehouse)
+    deliver(start, costly("2016-01-10", 1, 2, 3) + costly("2018-01-10", 4, 5, 6))
+    with last_part_left_alone(log):
+        deliver(start, costly("2016-01-20", 7) + costly("2020-03-10", 8, 9, 10))
+    assert sorted(rows_of(log.read())) == [(1, 2017, 1), (1, 2019, 1), (1, 2021, 3)]
+
+
+def test_a_transfer_leg_meets_only_the_months_around_it(warehouse, deliver):
+    sent = {"type": labels.WITHDRAWAL, "account_id": 1, "account": 2, "amount": 5}
+    received = {"type": labels.CREDIT, "account_id": 2, "account": 1, "amount": 5}
+    start = monitors.start_transfer_matching
+    deliver(start, [sent | {"date": "2016-01-31"}, sent | {"date": "2018-01-10"}])
+    with last_part_left_alone(warehouse.table("transfer_legs")):
+        deliver(start, [received | {"date": "2016-02-02"}, received | {"date": "2020-04-01"}])
+        deliver(start, [sent | {"date": "2020-03-30"}])
+    pairs = monitors.transfer_table(warehouse).read().select("sent_date", "received_date")
+    assert sorted(rows_of(pairs)) == [
+        (date(2016, 1, 31), date(2016, 2, 2)),
+        (date(2020, 3, 30), date(2020, 4, 1)),
+    ]
