@@ -93,14 +93,19 @@ class Texts:
 
 
 def portions(batches: Batches, column: str = "text", size: int = PORTION_BYTES) -> Batches:
-    """Cut batches between rows into portions with about `size` bytes in `column`."""
+    """The `portions_of` all batches of a task. Its freed memory is handed back at the end."""
     for batch in batches:
-        before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
-        for start, end in pairwise([*run_starts(before // size), len(batch)]):
-            yield batch[start:end]
+        yield from portions_of(batch, column, size)
     release_memory()
 
 
+def portions_of(batch: pa.RecordBatch, column: str = "text", size: int = PORTION_BYTES) -> Batches:
+    """Cut a batch between rows into portions with about `size` bytes in `column`."""
+    before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy())[:-1]
+    for start, end in pairwise([*run_starts(before // size), len(batch)]):
+        yield batch[start:end]
+
+
 def release_memory() -> None:
     """Hand freed memory back. Workers are reused, and would each keep their largest task's."""
     pa.default_memory_pool().release_unused()

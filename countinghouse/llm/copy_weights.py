@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of, expand, mix, window_hashes
-from countinghouse.llm.batches import LETTERS, Batches, Texts, portions
+from countinghouse.llm.batches import LETTERS, Batches, Texts, portions_of
 
 # Gives the weight of each row of a batch with a `text` and a `language`.
 Weigher = Callable[[pa.RecordBatch], np.ndarray]
@@ -69,7 +69,7 @@ def _probes(rows: pa.RecordBatch) -> np.ndarray:
     """For each of `PROBES` hash functions: each row's lowest shingle, salted by its language."""
     multipliers = mix(np.arange(PROBES, dtype=np.uint64)) | np.uint64(1)
     lowest = []
-    for portion in portions([rows]):
+    for portion in portions_of(rows):
         shingles, bounds = _shingles(Texts.of(pc.ascii_lower(portion["text"])))
         lowest.append([np.minimum.reduceat(shingles * by, bounds[:-1]) for by in multipliers])
     return np.hstack(lowest).view(np.int64) ^ rows["language"].to_numpy()

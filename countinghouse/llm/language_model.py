@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of, mix, run_starts
-from countinghouse.llm.batches import Batches, Texts, portions
+from countinghouse.llm.batches import Batches, Texts, portions_of, release_memory
 from countinghouse.llm.copy_weights import Weigher, equal_weights
 from countinghouse.operators.joins import broadcast_if_small, lookup_join, stack
 from countinghouse.sources.scratch import discard, materialize, materialize_and_count
@@ -150,7 +150,7 @@ def _distinct_ngrams(
     for language in np.unique(languages):
         in_language, counted = languages == language, []
         for weight in np.unique(weights[in_language]):
-            for portion in portions([rows.filter(in_language & (weights == weight))], size=2**20):
+            for portion in portions_of(rows.filter(in_language & (weights == weight)), size=2**20):
                 grams, counts = np.unique(_ngrams(portion["text"], order)[0], return_counts=True)
                 counted.append((grams, weight * counts))
         grams, counts = map(np.concatenate, zip(*counted, strict=True))
@@ -165,6 +165,7 @@ def _count_ngrams(texts: DataFrame, order: int, weigh: Weigher) -> DataFrame:
             for language, grams, counts in _distinct_ngrams(batch, order, weigh(batch)):
                 languages = np.full(len(grams), language)
                 yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
+        release_memory()
 
     return (
         texts.select("language", "text")
