@@ -10,22 +10,26 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from countinghouse.llm.arrays import bounds_of, expand, mix, window_hashes
+from countinghouse.llm.arrays import mix
 from countinghouse.llm.batches import LETTERS, Batches, Texts, portions_of
 
 # Gives the weight of each row of a batch with a `text` and a `language`.
 Weigher = Callable[[pa.RecordBatch], np.ndarray]
 
-SHINGLE_WORDS = 5
+# About five words.
+SHINGLE_BYTES = 32
 PROBES = 5
 # A group with at most this share of all documents counts in full. So fewer than
 # PROBES / NEGLIGIBLE_SHARE probes are ever broadcast, which is 21 MB.
 NEGLIGIBLE_SHARE = 2**-18
 
+_SPELLING = bytes(byte if LETTERS[byte] else ord(" ") for byte in range(256)).lower()
+# This byte never occurs in UTF-8.
+_PADDING = b"\xff" * SHINGLE_BYTES
+
 
 def equal_weights(rows: pa.RecordBatch) -> np.ndarray:
     return np.ones(len(rows))
@@ -35,7 +39,7 @@ def copy_weights(texts: DataFrame) -> Weigher:
     """Count the probes of every `text` per `language`, and return what weighs these rows.
 
     A weight is 1 for a text without copies. It is always a power of two, so that sums of weights
-    are exact. ASCII case and punctuation are ignored, and all texts without words are copies.
+    are exact. ASCII case is ignored, marks are spaces, and all texts without words are copies.
     """
 
     def list_probes(batches: Batches) -> Batches:
@@ -70,16 +74,18 @@ def _probes(rows: pa.RecordBatch) -> np.ndarray:
     multipliers = mix(np.arange(PROBES, dtype=np.uint64)) | np.uint64(1)
     lowest = []
     for portion in portions_of(rows):
-        shingles, bounds = _shingles(Texts.of(pc.ascii_lower(portion["text"])))
+        shingles, bounds = _shingles(Texts.of(portion["text"]))
         lowest.append([np.minimum.reduceat(shingles * by, bounds[:-1]) for by in multipliers])
     return np.hstack(lowest).view(np.int64) ^ rows["language"].to_numpy()
 
 
 def _shingles(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The hash of the shingle from each word on, at least one per text, and the texts' bounds."""
-    words = texts.words(LETTERS)
-    padded = np.insert(texts.hashes(words), np.repeat(words.bounds[1:], SHINGLE_WORDS), 1)
-    counts = np.maximum(np.diff(words.bounds), 1)
-    owners, steps = expand(counts)
-    firsts = words.bounds[owners] + SHINGLE_WORDS * owners + steps
-    return window_hashes(padded, SHINGLE_WORDS)[firsts], bounds_of(counts)
+    padded = Texts.join([b" " + text.translate(_SPELLING).strip() + _PADDING for text in texts])
+    spaces = padded.octets == ord(" ")
+    starts = np.flatnonzero(spaces[:-1] & ~spaces[1:]) + 1
+    eights = np.ndarray(len(padded.data) - 7, "<u8", padded.data, strides=(1,))
+    hashes = np.zeros(len(starts), np.uint64)
+    for offset in range(0, SHINGLE_BYTES, 8):
+        hashes = mix(hashes + eights[offset:][starts])
+    return hashes, np.searchsorted(starts, padded.bounds)
