@@ -5,9 +5,6 @@ is probed at a few min-hashed shingles. The median number of documents that have
 tells how many share most of its text, so a common line or a few edits change nothing.
 """
 
-import math
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -15,58 +12,55 @@ from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import mix
 from countinghouse.llm.batches import LETTERS, Batches, Texts, portions_of
-
-# Gives the weight of each row of a batch with a `text` and a `language`.
-Weigher = Callable[[pa.RecordBatch], np.ndarray]
+from countinghouse.operators.joins import broadcast_if_small, lookup_join
+from countinghouse.sources.scratch import discard, materialize, materialize_and_count
 
 # About five words.
 SHINGLE_BYTES = 32
 PROBES = 5
-# A group with at most this share of all documents counts in full. So fewer than
-# PROBES / NEGLIGIBLE_SHARE probes are ever broadcast, which is 21 MB.
-NEGLIGIBLE_SHARE = 2**-18
 
 _SPELLING = bytes(byte if LETTERS[byte] else ord(" ") for byte in range(256)).lower()
 # This byte never occurs in UTF-8.
 _PADDING = b"\xff" * SHINGLE_BYTES
 
 
-def equal_weights(rows: pa.RecordBatch) -> np.ndarray:
-    return np.ones(len(rows))
-
+def copy_weights(texts: DataFrame) -> tuple[DataFrame, int]:
+    """The `weight` of each `doc_id` whose `text` has copies in its `language`, and their number.
 
-def copy_weights(texts: DataFrame) -> Weigher:
-    """Count the probes of every `text` per `language`, and return what weighs these rows.
-
-    A weight is 1 for a text without copies. It is always a power of two, so that sums of weights
-    are exact. ASCII case is ignored, marks are spaces, and all texts without words are copies.
+    A weight is always a power of two, so that sums of weights are exact. ASCII case is ignored,
+    marks are spaces, and all texts without words are copies.
     """
 
     def list_probes(batches: Batches) -> Batches:
         for batch in batches:
-            yield pa.record_batch({"probe": _probes(batch).ravel()})
-
-    allowed = max(math.ceil(texts.count() * NEGLIGIBLE_SHARE), 1)
-    shared = (
-        texts.select("language", "text")
-        .mapInArrow(list_probes, "probe long")
-        .groupBy("probe")
-        .count()
-        .where(F.col("count") > allowed)
-        .toArrow()
-        .sort_by("probe")
+            ids = np.tile(batch["doc_id"].to_numpy(), PROBES)
+            yield pa.record_batch({"doc_id": ids, "probe": _probes(batch).ravel()})
+
+    texts = texts.select("doc_id", "language", "text")
+    probes = materialize(texts.mapInArrow(list_probes, "doc_id long, probe long"), "probes")
+    shared, shared_count = materialize_and_count(
+        probes.groupBy("probe").count().where(F.col("count") > 1), "shared-probes"
     )
-    halvings = np.ceil(np.log2(shared["count"].to_numpy() / allowed))
-    table = texts.sparkSession.sparkContext.broadcast(
-        (np.append(shared["probe"].to_numpy(), np.iinfo(np.int64).max), np.append(0.5**halvings, 1))
+    # A probe that finds no match has the lowest count, 1. The median is null if most are such.
+    median = F.get(F.sort_array(F.collect_list("count"), asc=False), PROBES // 2)
+    # The base-2 logarithm rounded up, without the error of floating point.
+    halvings = F.length(F.bin(F.col("copies") - 1))
+    weights = materialize_and_count(
+        lookup_join(probes, broadcast_if_small(shared, shared_count), ["probe"])
+        .groupBy("doc_id")
+        .agg(median.alias("copies"))
+        .where(F.col("copies").isNotNull())
+        .select("doc_id", F.pow(0.5, halvings).alias("weight")),
+        "copy-weights",
     )
+    discard(probes, shared)
+    return weights
 
-    def weigh(rows: pa.RecordBatch) -> np.ndarray:
-        (known, weights), probes = table.value, _probes(rows)
-        places = np.searchsorted(known, probes)
-        return np.median(np.where(known[places] == probes, weights[places], 1), axis=0)
 
-    return weigh
+def with_weights(rows: DataFrame, weights: DataFrame, weight_count: int) -> DataFrame:
+    """Add the `weight` that `copy_weights` gave each `doc_id`, or 1 for a text without copies."""
+    weighed = lookup_join(rows, broadcast_if_small(weights, weight_count), ["doc_id"], "left")
+    return weighed.fillna(1.0, "weight")
 
 
 def _probes(rows: pa.RecordBatch) -> np.ndarray:

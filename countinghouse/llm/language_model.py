@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import bounds_of, mix, run_starts
 from countinghouse.llm.batches import Batches, Texts, portions_of, release_memory
-from countinghouse.llm.copy_weights import Weigher, equal_weights
 from countinghouse.operators.joins import broadcast_if_small, lookup_join, stack
 from countinghouse.sources.scratch import discard, materialize, materialize_and_count
 
@@ -38,16 +37,18 @@ def language_key(column: str = "lang") -> Column:
     return F.xxhash64(F.col(column).cast("string")).alias("language")
 
 
-def train(texts: DataFrame, order: int, weigh: Weigher = equal_weights) -> tuple[DataFrame, int]:
+def train(texts: DataFrame, order: int, weight: Column | None = None) -> tuple[DataFrame, int]:
     """The model of the `text` of each `language`, and its number of entries.
 
     An entry has a `language`, a `key`, and a base-2 `log_weight`: the interpolated probability of
-    an n-gram's last byte, or the back-off weight of a context. An occurrence counts with the weight
-    of its text. Counts are rounded up, so the model has every n-gram however light its texts are.
+    an n-gram's last byte, or the back-off weight of a context. An occurrence counts with its text's
+    `weight`, 1 by default. Counts are rounded up, so the model has every n-gram however light its
+    texts are.
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order must be from 1 to {MAX_ORDER}")
-    longest = materialize(_count_ngrams(texts, order, weigh), "longest-ngrams")
+    texts = texts.withColumn("weight", F.lit(1.0) if weight is None else weight)
+    longest = materialize(_count_ngrams(texts, order), "longest-ngrams")
     counts = materialize(_adjusted_counts(longest, order), "ngram-counts")
     terms = materialize(_interpolation_terms(counts), "ngram-terms")
     contexts = terms.where("is_first").select(
@@ -116,7 +117,7 @@ class ModelArrays(NamedTuple):
 
 def needed_entries(rows: pa.RecordBatch, order: int) -> Batches:
     """The `language` and `key` of every entry that scoring `rows` may look up."""
-    for language, grams, _ in _distinct_ngrams(rows, order, equal_weights(rows)):
+    for language, grams, _ in _distinct_ngrams(rows, order, np.ones(len(rows))):
         suffixes = np.concatenate([_suffix(grams, length) for length in range(1, order + 1)])
         keys = np.union1d(suffixes, (suffixes >> 8) | _CONTEXT)
         yield pa.record_batch({"language": np.full(len(keys), language), "key": keys})
@@ -159,16 +160,17 @@ def _distinct_ngrams(
         yield language, grams[by_gram[starts]], np.add.reduceat(counts[by_gram], starts)
 
 
-def _count_ngrams(texts: DataFrame, order: int, weigh: Weigher) -> DataFrame:
+def _count_ngrams(texts: DataFrame, order: int) -> DataFrame:
     def count(batches: Batches) -> Batches:
         for batch in batches:
-            for language, grams, counts in _distinct_ngrams(batch, order, weigh(batch)):
+            weights = batch["weight"].to_numpy()
+            for language, grams, counts in _distinct_ngrams(batch, order, weights):
                 languages = np.full(len(grams), language)
                 yield pa.record_batch({"language": languages, "gram": grams, "count": counts})
         release_memory()
 
     return (
-        texts.select("language", "text")
+        texts.select("language", "text", "weight")
         .mapInArrow(count, "language long, gram long, count double")
         .groupBy("language", "gram")
         .agg(F.ceil(F.sum("count")).alias("count"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from countinghouse.llm.arrays import expand, window_hashes
 from countinghouse.llm.batches import LETTERS, Batches, Spans, Texts, portions
-from countinghouse.llm.copy_weights import Weigher, copy_weights
+from countinghouse.llm.copy_weights import copy_weights, with_weights
 from countinghouse.llm.documents import document_texts, without
 from countinghouse.llm.language_model import ModelArrays, language_key, needed_entries, train
 from countinghouse.operators.joins import broadcast_if_small, lookup_join
@@ -28,7 +28,7 @@ STEPS_PER_DOUBLING = 512
 
 _MEASURES = (
     "doc_id long, language long, n_words long, word_chars long, n_symbols long, "
-    "n_dup_lines long, n_repeat_words long, log_perplexity double, weight double"
+    "n_dup_lines long, n_repeat_words long, log_perplexity double"
 )
 
 
@@ -73,22 +73,23 @@ def assess_quality(
     Rows without an id are ignored, and rows with one id are one document.
     """
     texts = document_texts(documents, "lang").select("doc_id", "text", language_key())
-    weigh = copy_weights(texts)
-    model, entries = train(texts, rules.order, weigh)
+    weights, weight_count = copy_weights(texts)
+    model, entries = train(with_weights(texts, weights, weight_count), rules.order, F.col("weight"))
     measure = _measure_by_broadcast if entries <= broadcast_entries else _measure_in_bundles
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
-    measures = measure(texts, model, rules.order, weigh).withColumn("base_failed", base_failed)
+    measures = measure(texts, model, rules.order).withColumn("base_failed", base_failed)
     measures = materialize(measures, "quality")
     discard(model)
-    bands = _bands(measures.where(~F.col("base_failed")), rules)
+    bands = _bands(with_weights(measures.where(~base_failed), weights, weight_count), rules)
     bands = broadcast_if_small(*materialize_and_count(bands, "perplexity-bands"))
+    discard(weights)
     in_band = F.col("log_perplexity").between(F.col("lower_band"), F.col("upper_band"))
     return (
         lookup_join(measures, bands, ["language"], "left")
         .withColumn("kept", ~F.col("base_failed") & in_band)
-        .drop("language", "weight")
+        .drop("language")
     )
 
 
@@ -97,19 +98,13 @@ def drop_low_quality(documents: DataFrame, rules: QualityRules = QualityRules())
     return without(documents, assess_quality(documents, rules).where(~F.col("kept")))
 
 
-def _measure_by_broadcast(
-    texts: DataFrame, model: DataFrame, order: int, weigh: Weigher
-) -> DataFrame:
+def _measure_by_broadcast(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
     context = texts.sparkSession.sparkContext
     arrays = context.broadcast(tuple(ModelArrays.of(model.toArrow(), order)))
-    return texts.mapInArrow(
-        lambda rows: _measure(rows, ModelArrays(*arrays.value), weigh), _MEASURES
-    )
+    return texts.mapInArrow(lambda rows: _measure(rows, ModelArrays(*arrays.value)), _MEASURES)
 
 
-def _measure_in_bundles(
-    texts: DataFrame, model: DataFrame, order: int, weigh: Weigher
-) -> DataFrame:
+def _measure_in_bundles(texts: DataFrame, model: DataFrame, order: int) -> DataFrame:
     """For a model of any size: each bundle of documents fetches the entries that it needs."""
     size = texts.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 1
     bundle = F.pmod(F.xxhash64("doc_id"), F.lit(math.ceil(size / BUNDLE_BYTES)))
@@ -122,14 +117,14 @@ def _measure_in_bundles(
 
     def measure(rows: pa.Table, entries: pa.Table) -> pa.Table:
         arrays = ModelArrays.of(entries, order)
-        return pa.Table.from_batches(_measure(rows.to_batches(), arrays, weigh))
+        return pa.Table.from_batches(_measure(rows.to_batches(), arrays))
 
     requests = bundles.applyInArrow(ask, "language long, key long, asker long").distinct()
     answers = lookup_join(requests, model, ["language", "key"]).groupBy("asker")
     return bundles.cogroup(answers).applyInArrow(measure, _MEASURES)
 
 
-def _measure(batches: Batches, model: ModelArrays, weigh: Weigher) -> Batches:
+def _measure(batches: Batches, model: ModelArrays) -> Batches:
     for batch in portions(batches):
         texts = Texts.of(batch["text"])
         words = texts.words()
@@ -145,7 +140,6 @@ def _measure(batches: Batches, model: ModelArrays, weigh: Weigher) -> Batches:
                 "n_dup_lines": repeated_lines,
                 "n_repeat_words": _repeated_words(texts, words),
                 "log_perplexity": model.bits(batch) / np.maximum(spoken_words, 1),
-                "weight": weigh(batch),
             }
         )
 

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from countinghouse.llm import quality
-from countinghouse.llm.copy_weights import copy_weights
+from countinghouse.llm.copy_weights import copy_weights, with_weights
 from countinghouse.llm.documents import read_corpus_table
 from countinghouse.llm.language_model import FALLBACK_DISCOUNTS, ModelArrays, train
 from countinghouse.llm.quality import assess_quality
+from countinghouse.operators import joins
 from tests.llm.corpus import by_id, documents, prose, with_odd_texts
 
 
@@ -121,9 +122,13 @@ def test_copies_share_a_weight_but_texts_with_a_common_line_do_not(spark):
         [f"{prose(2, 8)}\n{prose(10 + n, 300)}" for n in range(30)] + ["one", "two"],
         ["", " ?! "],
     ]
-    batches = [pa.record_batch({"text": group, "language": [1] * len(group)}) for group in groups]
-    weigh = copy_weights(spark.createDataFrame(pa.Table.from_batches(batches)))
-    exact, near, different, wordless = (weigh(batch).sum() for batch in batches)
+    rows = [(number, text) for number, group in enumerate(groups) for text in group]
+    table = spark.createDataFrame(
+        [(doc_id, 1, *row) for doc_id, row in enumerate(rows)],
+        "doc_id long, language long, group long, text string",
+    )
+    totals = with_weights(table, *copy_weights(table)).groupBy("group").sum("weight")
+    exact, near, different, wordless = (total for _, total in sorted(totals.collect()))
     assert (exact, different, wordless) == (1, 32, 1) and 0.5 < near < 3
 
 
@@ -136,6 +141,27 @@ def test_a_large_group_of_copies_changes_no_verdict(spark, texts, assessed, copi
     }
 
 
+def test_many_documents_of_another_language_change_no_score_or_verdict(spark, texts):
+    pairs = texts | {1000 + doc_id: texts[doc_id] for doc_id in range(40)}
+    own = documents(spark, pairs).select("doc_id", "text", "lang")
+    others = spark.range(10_000, 280_000).select("id", F.col("id").cast("string"), F.lit("de"))
+    among_others = assess_quality(own.union(others)).where(F.col("doc_id") < 10_000)
+    assert by_id(among_others) == by_id(assess_quality(own))
+
+
+def test_weights_too_many_to_broadcast_give_the_same(spark, texts, monkeypatch):
+    table = documents(spark, texts | {1000 + n: edited(texts[3 + n % 5], n, 1) for n in range(60)})
+    expected = by_id(assess_quality(table))
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", 0)
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    threshold = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        assert by_id(assess_quality(table)) == expected
+    finally:
+        spark.conf.set(setting, threshold)
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same(spark, texts, assessed, monkeypatch):
     monkeypatch.setattr(quality, "BUNDLE_BYTES", 20_000)
     assert by_id(assess_quality(documents(spark, texts), broadcast_entries=0)) == assessed
