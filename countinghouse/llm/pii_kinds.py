@@ -77,7 +77,7 @@ def signs(text: Column) -> dict[str, Column]:
         "digit": text.rlike("[0-9]"),
         "at_sign": text.contains("@"),
         "colon": text.contains(":"),
-        "password": text.contains("assw") | text.contains("ASSW"),
+        "password": text.rlike("(?i)passw"),
         "private_key": text.contains("PRIVATE KEY"),
         "spelled_at": text.contains("[at]") | text.contains("(at)"),
     }
