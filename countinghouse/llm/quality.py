@@ -15,8 +15,9 @@ from countinghouse.llm.batches import LETTERS, Batches, Spans, Texts, portions
 from countinghouse.llm.copy_weights import copy_weights, with_weights
 from countinghouse.llm.documents import document_texts, without
 from countinghouse.llm.language_model import ModelArrays, language_key, needed_entries, train
+from countinghouse.llm.word_order import word_orders
 from countinghouse.operators.joins import broadcast_if_small, lookup_join
-from countinghouse.sources.scratch import discard, materialize, materialize_and_count
+from countinghouse.sources.scratch import discard, materialize_and_count, materialize_and_measure
 
 SYMBOLS = b"#*$%&|<>"
 # A model of up to this many entries, about 65 MB as arrays, is broadcast.
@@ -28,7 +29,7 @@ STEPS_PER_DOUBLING = 512
 
 _MEASURES = (
     "doc_id long, language long, n_words long, word_chars long, n_symbols long, "
-    "n_dup_lines long, n_repeat_words long, log_perplexity double"
+    "n_dup_lines long, n_repeat_words long, n_spoken_words long, log_perplexity double"
 )
 
 
@@ -38,6 +39,9 @@ class QualityRules:
 
     A language's band lies around its median log-perplexity. On each side it reaches `spread`
     interquartile ranges, and at least the share `margin` of the median.
+
+    Words are out of order if their score is nearer to that of shuffled text, 0, than to the
+    language's median, and falls short of that by more than `spread` standard errors and `margin`.
     """
 
     min_words: int = 50
@@ -65,6 +69,8 @@ def assess_quality(
     - `lower_band` and `upper_band`: the language's limits for that, from its documents that pass
       the base rules. Text below is formulaic or made of n-grams that nothing else has. Text above
       is cluttered or run together.
+    - `word_order` and `min_word_order`: how far its neighbouring words stand the way round that
+      other documents have them, and the limit for that. Null if the others tell nothing about it.
 
     All documents enter the model and the bands, but exact and near copies share one weight. So a
     text is not judged by how often it was copied, and does not set the standard for the others.
@@ -74,22 +80,28 @@ def assess_quality(
     """
     texts = document_texts(documents, "lang").select("doc_id", "text", language_key())
     weights, weight_count = copy_weights(texts)
-    model, entries = train(with_weights(texts, weights, weight_count), rules.order, F.col("weight"))
+    weighed = with_weights(texts, weights, weight_count)
+    model, entries = train(weighed, rules.order, F.col("weight"))
     measure = _measure_by_broadcast if entries <= broadcast_entries else _measure_in_bundles
     base_failed = (F.col("n_words") < rules.min_words) | (
         100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     )
     measures = measure(texts, model, rules.order).withColumn("base_failed", base_failed)
-    measures = materialize(measures, "quality")
+    measures, word_count = materialize_and_measure(measures, "quality", F.sum("n_spoken_words"))
     discard(model)
+    measures = lookup_join(measures, word_orders(weighed, word_count), ["doc_id"], "left")
     bands = _bands(with_weights(measures.where(~base_failed), weights, weight_count), rules)
     bands = broadcast_if_small(*materialize_and_count(bands, "perplexity-bands"))
     discard(weights)
     in_band = F.col("log_perplexity").between(F.col("lower_band"), F.col("upper_band"))
+    usual, pairs = F.col("usual_order"), F.col("n_pairs")
+    slack = F.greatest(usual / 2, rules.spread / F.sqrt(pairs), F.lit(rules.margin))
+    in_order = F.coalesce(F.col("word_order") >= F.col("min_word_order"), F.lit(True))
     return (
         lookup_join(measures, bands, ["language"], "left")
-        .withColumn("kept", ~F.col("base_failed") & in_band)
-        .drop("language")
+        .withColumn("min_word_order", F.when(pairs > 0, usual - slack))
+        .withColumn("kept", ~F.col("base_failed") & in_band & in_order)
+        .drop("language", "n_spoken_words", "n_pairs", "usual_order")
     )
 
 
@@ -139,6 +151,7 @@ def _measure(batches: Batches, model: ModelArrays) -> Batches:
                 "n_symbols": symbols,
                 "n_dup_lines": repeated_lines,
                 "n_repeat_words": _repeated_words(texts, words),
+                "n_spoken_words": spoken_words,
                 "log_perplexity": model.bits(batch) / np.maximum(spoken_words, 1),
             }
         )
@@ -164,20 +177,29 @@ def _repeated_words(texts: Texts, words: Spans) -> np.ndarray:
 
 
 def _bands(measures: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each language's band, from a weighted histogram of all its scores."""
+    """Each language's band, and its median word order as `usual_order`."""
     step = F.round(F.log2("log_perplexity") * STEPS_PER_DOUBLING)
-    histogram = measures.groupBy("language", F.pow(2.0, step / STEPS_PER_DOUBLING).alias("score"))
+    median = F.col("median")
+    reach = F.greatest(rules.spread * (F.col("upper") - F.col("lower")), rules.margin * median)
+    bands = _quartiles(measures, F.pow(2.0, step / STEPS_PER_DOUBLING)).select(
+        "language", (median - reach).alias("lower_band"), (median + reach).alias("upper_band")
+    )
+    orders = _quartiles(measures.where(F.col("n_pairs") > 0), F.round("word_order", 3))
+    return bands.join(orders.select("language", median.alias("usual_order")), "language", "left")
+
+
+def _quartiles(measures: DataFrame, score: Column) -> DataFrame:
+    """Each language's quartiles, from a weighted histogram of all its scores."""
+    histogram = measures.groupBy("language", score.alias("score"))
     language = Window.partitionBy("language")
     reached = F.sum("count").over(language.orderBy("score")) / F.sum("count").over(language)
 
-    def quantile(share: float) -> Column:
-        return F.min(F.when(F.col("reached") >= share, F.col("score")))
+    def quantile(share: float, name: str) -> Column:
+        return F.min(F.when(F.col("reached") >= share, F.col("score"))).alias(name)
 
-    median = quantile(0.5)
-    reach = F.greatest(rules.spread * (quantile(0.75) - quantile(0.25)), rules.margin * median)
     return (
         histogram.agg(F.sum("weight").alias("count"))
         .withColumn("reached", reached)
         .groupBy("language")
-        .agg((median - reach).alias("lower_band"), (median + reach).alias("upper_band"))
+        .agg(quantile(0.25, "lower"), quantile(0.5, "median"), quantile(0.75, "upper"))
     )

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pyarrow as pa
 import pytest
@@ -14,6 +15,7 @@ from countinghouse.llm.copy_weights import copy_weights, with_weights
 from countinghouse.llm.documents import read_corpus_table
 from countinghouse.llm.language_model import FALLBACK_DISCOUNTS, ModelArrays, train
 from countinghouse.llm.quality import assess_quality
+from countinghouse.llm.word_order import SHARD_PAIRS, word_orders
 from countinghouse.operators import joins
 from tests.llm.corpus import by_id, documents, prose, with_odd_texts
 
@@ -162,6 +164,38 @@ def test_weights_too_many_to_broadcast_give_the_same(spark, texts, monkeypatch):
         spark.conf.set(setting, threshold)
 
 
+def ordered_prose(seed: int, length: int) -> list[str]:
+    """Invented words, each of which can be followed by only eight others."""
+    draw, word, words = random.Random(seed), seed % 400, []
+    for _ in range(length):
+        word = random.Random(8 * word + draw.randrange(8)).randrange(400)
+        words.append(prose(word, 2).replace(" ", ""))
+    return words
+
+
+def test_shuffled_words_are_rejected_and_ordered_ones_stay(spark):
+    ordered = {n: ordered_prose(n, 150) for n in range(200)}
+    # These texts are shuffled for the test. The last one also comes as a group of copies.
+    shuffled = {n: random.Random(n).sample(ordered_prose(n, 900), 900) for n in range(200, 205)}
+    words = ordered | shuffled | {n: shuffled[204] for n in range(205, 230)}
+    table = documents(spark, {doc_id: " ".join(text) for doc_id, text in words.items()})
+    assert {row.doc_id for row in assess_quality(table).collect() if row.kept} == set(ordered)
+
+
+def test_word_order_is_that_of_counting_all_pairs(spark):
+    texts = [prose(n, 200) for n in range(40)] + ["", "one", "so so"]
+    counted = [Counter(pairwise(text.split())) for text in texts]
+    pairs = [[pair for pair in own if own[pair] > own[pair[::-1]]] for own in counted]
+    counts, expected = Counter(pair for own in pairs for pair in own), {}
+    for doc_id, own in enumerate(pairs):
+        leads = [counts[pair] - 1 - counts[pair[::-1]] for pair in own]
+        if votes := [math.copysign(1, lead) for lead in leads if lead]:
+            expected[doc_id] = (doc_id, len(votes), sum(votes) / len(votes))
+    rows = [(doc_id, 1, text, 1.0) for doc_id, text in enumerate(texts)]
+    table = spark.createDataFrame(rows, "doc_id long, language long, text string, weight double")
+    assert by_id(word_orders(table, word_count=10 * SHARD_PAIRS)) == expected
+
+
 def test_a_model_too_large_to_broadcast_gives_the_same(spark, texts, assessed, monkeypatch):
     monkeypatch.setattr(quality, "BUNDLE_BYTES", 20_000)
     assert by_id(assess_quality(documents(spark, texts), broadcast_entries=0)) == assessed
