@@ -58,6 +58,12 @@ def files(spark: SparkSession, args: Namespace) -> DataFrame:
     return list_files(spark, args.landing).orderBy("file_path")
 
 
+def hidden(spark: SparkSession, args: Namespace) -> DataFrame:
+    """List the landed files with hidden names that are not quarantined yet."""
+    warehouse = Warehouse(spark, args.warehouse)
+    return loading.audit_hidden_files(warehouse, args.landing).orderBy("file_path")
+
+
 def validate(spark: SparkSession, args: Namespace) -> DataFrame:
     """List the landed lines that cannot be loaded, without loading anything."""
     return deliveries.find_rejects(read_lines(spark, args.landing)).orderBy("file_path", "line_no")
@@ -147,6 +153,7 @@ def build_parser() -> ArgumentParser:
     add(prepare, "source", "warehouse").add_argument("extract", choices=EXTRACTS)
     add(merge, "source", "warehouse").add_argument("extract", choices=MERGES)
     add(files, "landing")
+    add(hidden, "landing", "warehouse")
     add(validate, "landing")
     add(load, "landing", "warehouse").add_argument(
         "--database", default="bank", help="the database under which SQL finds the tables"

@@ -9,7 +9,7 @@ from countinghouse.operators.joins import stack, with_values
 from countinghouse.schemas import BASE_TABLES, LEDGER, BaseTable
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.delimited import REJECTS
-from countinghouse.sources.landing import list_files, require_root
+from countinghouse.sources.landing import list_files, list_hidden_files, require_root
 from countinghouse.sources.warehouse import Warehouse
 from countinghouse.streaming.feeds import quarantine, start_feed, start_feeds, traced_schema
 from countinghouse.streaming.runner import wait_for
@@ -89,6 +89,23 @@ def load_summary(warehouse: Warehouse, landing_root: str) -> DataFrame:
     return stack(parts).groupBy("table_name").agg(*(total(count).alias(count) for count in counts))
 
 
+def audit_hidden_files(warehouse: Warehouse, landing_root: str) -> DataFrame:
+    """The `file_path` of each file with a hidden name that no base table has quarantined yet.
+
+    Feeds look for them only when they start. This changes no table, so it can run beside them.
+    """
+    require_root(warehouse.spark, landing_root)
+    hidden = list_hidden_files(warehouse.spark, landing_root)
+    if hidden is None:
+        return warehouse.spark.createDataFrame([], "file_path string")
+    for table in BASE_TABLES:
+        rejects = quarantine(warehouse, table.name)
+        if rejects.exists():
+            known = rejects.read(REJECTS).where(F.col("reason") == "hidden")
+            hidden = hidden.join(known, "file_path", "left_anti")
+    return hidden.select("file_path")
+
+
 def loaded_files(warehouse: Warehouse) -> DataFrame:
     """Per file that has rows in a base table: how many, and the range of their keys."""
     keys = stack(

@@ -4,16 +4,17 @@ A file that is too long for one writer can land in parts. The folder `a.csv.part
 file `a.csv`, and holds each part as `arrived=<microseconds since 1970>/first_line=<number>/<any>`.
 
 Spark cannot read a file if its name, or a folder's, starts with a dot or an underscore. Such files
-are listed, and whatever would have read them reports them.
+are listed, and whatever would have read them reports those that are there when it starts.
 """
 
 import warnings
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
 
-from countinghouse.operators.joins import broadcast_if_small
+from countinghouse.operators.joins import broadcast_if_small, stack
 from countinghouse.schemas import INTEGER, TEXT, BaseTable, columns
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.storage import Folder, escape_glob
@@ -26,6 +27,8 @@ LANDED_LINES = columns(
 
 # By default a file stream ignores files that are a week older than the newest it has seen.
 ANY_AGE = "365000d"
+# A listing of hidden files is stored in portions of this many, so that it is never held whole.
+FILES_PER_PORTION = 100_000
 
 _PART = r"\.parts/arrived=(-?\d+)/first_line=(\d+)/[^/]+$"
 
@@ -47,9 +50,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     files = reader.load(escape_glob(root)).select(
         _relative_path(spark, uri, root).alias("file_path"), "length", _arrival()
     )
-    if hidden := Folder(spark, root).hidden_files():
-        listed = spark.createDataFrame(hidden, "file_path string, length long, millis long")
-        files = files.union(listed.withColumn("millis", _in_utc(F.col("millis") * 1000)))
+    if (hidden := list_hidden_files(spark, root)) is not None:
+        files = files.union(hidden)
     return files.groupBy("file_path").agg(
         top_folder().alias("folder"),
         F.sum("length").alias("size_bytes"),
@@ -57,6 +59,18 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def list_hidden_files(spark: SparkSession, root: str) -> DataFrame | None:
+    """The `file_path`, `length` and `arrived_at` of the files that Spark passes over, if any."""
+    schema = "file_path string, length long, millis long"
+    portions = [
+        materialize(spark.createDataFrame(list(files), schema), "hidden-files")
+        for files in batched(Folder(spark, root).hidden_files(), FILES_PER_PORTION)
+    ]
+    if not portions:
+        return None
+    return stack(portions).withColumn("arrived_at", _in_utc(F.col("millis") * 1000)).drop("millis")
+
+
 def top_folder() -> Column:
     """The part of `file_path` before its first slash, null if it has none."""
     return F.when(F.col("file_path").contains("/"), F.substring_index("file_path", "/", 1))

@@ -1,13 +1,14 @@
 """The few file operations that DataFrames lack, for any storage that Spark can read."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from posixpath import basename
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_HIDDEN_NAME = re.compile(r"\.|_(?!.*=)")
 
 
 def escape_glob(path: str) -> str:
@@ -50,22 +51,24 @@ class Folder:
         listing = jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
         return sorted(basename(path) for path in listing.split("\0") if path)
 
-    def hidden_files(self) -> list[HiddenFile]:
+    def hidden_files(self) -> Iterator[HiddenFile]:
         """The files at any depth that Spark passes over, for their own or a folder's name."""
-        found, prefix = set(), self.absolute_path.rstrip("/") + "/"
+        prefix = self.absolute_path.rstrip("/") + "/"
         level = escape_glob(self._path.toString())
         while len(self._glob(f"{level}/*")):
             for hidden in self._glob(f"{level}/[._]*"):
-                if re.match("_.*=", hidden.getPath().getName()):
+                *folders, name = hidden.getPath().toUri().getPath().removeprefix(prefix).split("/")
+                # What lies in a hidden folder was listed with that folder.
+                if not _HIDDEN_NAME.match(name) or any(map(_HIDDEN_NAME.match, folders)):
                     continue
                 files = self._file_system.listFiles(hidden.getPath(), True)
                 while files.hasNext():
                     file = files.next()
-                    path = file.getPath().toUri().getPath().removeprefix(prefix)
-                    found.add(HiddenFile(path, file.getLen(), file.getModificationTime()))
+                    # Empty ones, such as the marker `_SUCCESS`, hold nothing that could be lost.
+                    if size := file.getLen():
+                        path = file.getPath().toUri().getPath().removeprefix(prefix)
+                        yield HiddenFile(path, size, file.getModificationTime())
             level += "/*"
-        # Empty ones, such as the marker `_SUCCESS`, hold nothing that could be lost.
-        return sorted(file for file in found if file.size_bytes)
 
     def touch(self, name: str) -> None:
         """Create an empty file inside. Fails if the file exists."""

@@ -23,9 +23,14 @@ from countinghouse.sources.delimited import (
     parse_lines,
     rejected_lines,
 )
-from countinghouse.sources.landing import index_blocks, number_lines, stream_lines, with_positions
+from countinghouse.sources.landing import (
+    index_blocks,
+    list_hidden_files,
+    number_lines,
+    stream_lines,
+    with_positions,
+)
 from countinghouse.sources.scratch import cached
-from countinghouse.sources.storage import Folder
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -65,8 +70,6 @@ def start_file_stream(
             numbered = number_lines(positioned, blocks)
             rejects.append(rejected_lines(numbered), label)
             store(accepted_lines(numbered).select(traced_schema(table).fieldNames()), label)
-        if follow:
-            _report_hidden_files(landing_root, table, rejects)
 
     _report_hidden_files(landing_root, table, rejects)
     return runner.start(parsed, split_and_store, progress_folder, follow)
@@ -120,11 +123,11 @@ def _base_table(warehouse: Warehouse, table: BaseTable) -> Table:
 
 def _report_hidden_files(landing_root: str, table: BaseTable, rejects: Table) -> None:
     """Quarantine each file that cannot be read for its name, once. It loads when it is renamed."""
-    hidden = Folder(rejects.spark, f"{landing_root}/{table.landing_folder}").hidden_files()
-    if not hidden:
+    hidden = list_hidden_files(rejects.spark, f"{landing_root}/{table.landing_folder}")
+    if hidden is None:
         return
-    paths = [f"{table.landing_folder}/{file.file_path}" for file in hidden]
-    found = rejects.spark.createDataFrame([(path, None, "hidden", None) for path in paths], REJECTS)
+    path = F.concat(F.lit(f"{table.landing_folder}/"), "file_path")
+    found = hidden.select(path.alias("file_path"), F.lit("hidden").alias("reason")).to(REJECTS)
     known = rejects.create_if_absent(REJECTS).read(REJECTS).where(F.col("reason") == "hidden")
     new = found.join(known, "file_path", "left_anti")
     if not new.isEmpty():

@@ -8,6 +8,7 @@ import pytest
 from countinghouse.plans import loading
 from countinghouse.schemas import BASE_TABLES, CARDS, CLIENTS, LEDGER
 from countinghouse.sources.landing import list_files, number_lines
+from countinghouse.sources.storage import Folder
 from countinghouse.streaming import feeds, runner
 from countinghouse.streaming.runner import wait_for
 from tests.builders import land, ledger_of
@@ -90,6 +91,26 @@ def test_files_with_hidden_names_are_listed_and_quarantined_once(spark, warehous
     assert loaded_ids(warehouse) == [2]
 
 
+def test_deliveries_leave_hidden_names_to_the_audit(warehouse, landing, monkeypatch):
+    walks, walk = [], Folder.hidden_files
+    monkeypatch.setattr(Folder, "hidden_files", lambda folder: walks.append(folder) or walk(folder))
+    monkeypatch.setattr("countinghouse.sources.landing.FILES_PER_PORTION", 2)
+    land(landing, "trnx/_early.csv", entry(1))
+    land(landing, "trnx/a.csv", entry(2))
+    feed = feeds.start_feed(warehouse, str(landing), LEDGER, follow=True)
+    try:
+        while feed.lastProgress is None and not feed.awaitTermination(1):
+            pass
+    finally:
+        feed.stop()
+    assert loaded_ids(warehouse) == [2] and len(walks) == 1
+    later = ["trnx/_resent/_b.csv", "trnx/may/.c.csv"]
+    for path in later:
+        land(landing, path, entry(3))
+    unreported = loading.audit_hidden_files(warehouse, str(landing))
+    assert sorted(path for (path,) in rows_of(unreported)) == later
+
+
 def test_a_file_in_parts_is_one_file(spark, warehouse, landing, monkeypatch):
     monkeypatch.setattr(runner, "DELIVERY_BYTES", 1)
     first = land(landing, "trnx/a.csv.parts/arrived=-1/first_line=1/x", entry(1))
