@@ -10,6 +10,7 @@ import operator
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -113,6 +114,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:
+    """The values of `key_hash` that hold more than one task's share of a sample of the rows."""
+    return list(chain.from_iterable(_hot_keys_by_salt_count(rows, key_hash).values()))
+
+
 def _joinable(rows: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     return with_values(rows, *keys) if how in ("inner", "left_semi") else rows
 

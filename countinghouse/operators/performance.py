@@ -8,6 +8,7 @@ from countinghouse.functions.dates import month_start
 from countinghouse.functions.entries import is_credit, txn_month, txn_year
 from countinghouse.operators.activity import Activity
 from countinghouse.operators.joins import count_copies, lookup_join, salted_join, stack, with_values
+from countinghouse.operators.sizing import combine_in_tasks, task_count
 from countinghouse.schemas import MONEY_TOTAL
 
 KPI_GRAIN = ("txn_year", "txn_month", "bank", "account_type")
@@ -84,19 +85,27 @@ def account_months(ledger: DataFrame, accounts: DataFrame) -> DataFrame:
     """Per account, type and month: the rows of `month_end_balance` and their summed `balance`.
 
     Both are multiplied by the account's number of rows. An unknown account has a null type. The
-    ledger is read once, and reduced to days and then to each month's last day.
+    ledger is shuffled once, and small tasks reduce it to days and then to each month's last day.
     """
     types = count_copies(accounts, "account_id", "account_type")
     copies = F.coalesce("copies", F.lit(1))
     figures = ("month_end_rows", "balance")
+    month = ("account_id", "txn_year", "txn_month")
+    entries = with_values(ledger, "account_id", "date").select(
+        "account_id",
+        txn_year(),
+        txn_month(),
+        "date",
+        F.when(is_credit(), 1).otherwise(0).alias("month_end_rows"),
+        F.when(is_credit(), F.col("balance")).alias("balance"),
+    )
+
+    def per_day(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*month, "date").agg(*(F.sum(name).alias(name) for name in figures))
+
     return (
-        with_values(ledger, "account_id", "date")
-        .groupBy("account_id", "date")
-        .agg(
-            F.count_if(is_credit()).alias("month_end_rows"),
-            F.sum(F.when(is_credit(), F.col("balance"))).alias("balance"),
-        )
-        .groupBy("account_id", txn_year(), txn_month())
+        combine_in_tasks(entries, month, per_day, task_count(ledger.sparkSession, ledger.count()))
+        .groupBy(*month)
         .agg(*(F.max_by(name, "date").alias(name) for name in figures))
         .where(F.col("month_end_rows") > 0)
         .join(types, "account_id", "left")
