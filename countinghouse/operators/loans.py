@@ -11,7 +11,8 @@ from countinghouse.functions.entries import is_withdrawal, latest_date
 from countinghouse.operators.accounts import owners
 from countinghouse.operators.demographics import age_band
 from countinghouse.operators.joins import count_copies, lookup_join, stack, with_values
-from countinghouse.sources.scratch import materialize
+from countinghouse.operators.sizing import task_count
+from countinghouse.sources.scratch import materialize_and_measure
 
 
 def is_bad_loan() -> Column:
@@ -129,10 +130,14 @@ def vintage_arrears(loans: DataFrame, ledger: DataFrame) -> DataFrame:
     Instalments fall due as in `loan_arrears`. Each time, all that an account has paid so far is set
     afresh against all that is due, oldest loan first. That is done among its vintages and then
     within each, so the loans of one account never meet in a single task.
+
+    A loan becomes a row for each of its months, so tasks are sized by those rows, not by the loans.
     """
     loans = _scheduled_loans(loans, ledger).where((F.col("payments") > 0) & (F.col("elapsed") >= 0))
+    loans, months = materialize_and_measure(loans, "scheduled-loans", F.sum(F.col("elapsed") + 1))
+    tasks = task_count(loans.sparkSession, months)
     observed = (
-        materialize(loans, "scheduled-loans")
+        loans.repartition(tasks)
         .withColumn("months_since", F.explode(F.sequence(F.lit(0), "elapsed")))
         .withColumn("vintage_month", month_start("date"))
         .withColumn("month", month_number("date") + F.col("months_since"))
@@ -149,14 +154,18 @@ def vintage_arrears(loans: DataFrame, ledger: DataFrame) -> DataFrame:
         stack([observed.select(*cohort, "due"), payments])
         .groupBy(cohort)
         .agg(F.sum("due").alias("due"), F.sum("paid").alias("paid"))
+        .repartition(tasks, "account_id")
         .select(*cohort, (paid - older + F.col("due")).alias("cover"))
+        .repartition(tasks, *cohort)
     )
     oldest_first = Window.partitionBy(cohort).orderBy(
         "date", F.asc_nulls_last("loan_id"), "duration", "payments"
     )
     uncovered = F.greatest(F.sum("due").over(oldest_first) - F.col("cover"), F.lit(0))
+    # Spark takes the months to be as small as the loans' files, and would broadcast all of them.
     return (
-        observed.join(cover, cohort)
+        observed.repartition(tasks, *cohort)
+        .join(cover.hint("merge"), cohort)
         .withColumn("arrears", F.least("due", uncovered))
         .groupBy("vintage_month", "months_since")
         .agg(

@@ -1,5 +1,6 @@
 """More rows make more tasks, not larger ones."""
 
+import re
 from collections import Counter
 from datetime import date, timedelta
 from decimal import Decimal
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from countinghouse.operators.loans import vintage_arrears
 from countinghouse.operators.performance import account_months
 from countinghouse.operators.sizing import combine_in_tasks
-from countinghouse.schemas import ACCOUNTS
+from countinghouse.schemas import ACCOUNTS, LOANS
 from tests.builders import frame, ledger_of
 from tests.comparison import assert_same_rows, rows_of
 
@@ -52,3 +54,16 @@ def test_only_hot_keys_are_combined_before_the_shuffle(spark):
         combined = combine_in_tasks(rows, ["key"], add_up, tasks=10)
         assert ("Union" in final_plan(combined)) == has_hot_keys
         assert_same_rows(rows_of(combined), rows_of(add_up(rows)))
+
+
+def test_vintages_are_divided_by_loan_months_and_never_broadcast(spark, small_tasks):
+    terms = {"date": "2021-01-15", "duration": 12, "payments": 10}
+    book = frame(spark, LOANS.schema, *(terms | {"account_id": number} for number in range(300)))
+    payment = {"date": "2021-10-05", "type": "Withdrawal", "purpose": "Loan payment", "amount": 90}
+    arrears = vintage_arrears(book, ledger_of(spark, payment))
+    plan = final_plan(arrears)
+    assert "BroadcastHashJoin" not in plan
+    assert re.findall(r"hashpartitioning\(.*, (\d+)\), REPARTITION_BY_NUM", plan) == ["30"] * 3
+    by_month = {row[1]: row[2:6] for row in rows_of(arrears)}
+    assert by_month[8] == (300, 24_000, 24_000, 300)
+    assert by_month[9] == (300, 27_000, 26_910, 299)
