@@ -22,6 +22,7 @@ SALTS_PER_TASK = 8
 # About 30 MB of narrow rows, such as keys or counts.
 BROADCAST_ROWS = 1_000_000
 REPEATS_PER_TASK = 100_000
+INITIAL_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
@@ -111,7 +112,10 @@ def salted_join(
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """The partitions that a shuffle starts with, before adaptive execution merges any."""
+    conf = rows.sparkSession.conf
+    initial = conf.get(INITIAL_PARTITIONS_SETTING, None)
+    return int(initial or conf.get("spark.sql.shuffle.partitions"))
 
 
 def hot_key_hashes(rows: DataFrame, key_hash: Column) -> list[int]:

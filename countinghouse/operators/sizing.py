@@ -6,13 +6,17 @@ and take up many times those bytes once they are sorted or held in a hash table.
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countinghouse.operators.joins import hot_key_hashes
+from countinghouse.operators.joins import INITIAL_PARTITIONS_SETTING, hot_key_hashes
+from countinghouse.session import default_settings
 
 ROWS_PER_TASK = 400_000
+# Roughly that many narrow rows, compressed.
+BYTES_PER_TASK = "8m"
 
 
 def task_count(spark: SparkSession, row_count: int) -> int:
@@ -20,6 +24,20 @@ def task_count(spark: SparkSession, row_count: int) -> int:
     return max(spark.sparkContext.defaultParallelism, math.ceil(row_count / ROWS_PER_TASK))
 
 
+def sized_shuffles(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """For a while, divide all shuffles finely enough for `row_count` narrow rows.
+
+    This holds for the jobs that run meanwhile, not for results that are computed later. Adaptive
+    execution still splits hot keys and merges the partitions of smaller shuffles, but only into
+    small tasks. Adaptive settings that the session already has take precedence.
+    """
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": BYTES_PER_TASK}
+    tasks = task_count(spark, row_count)
+    if tasks > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings[INITIAL_PARTITIONS_SETTING] = str(tasks)
+    return default_settings(spark, settings)
+
+
 def combine_in_tasks(
     rows: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame], tasks: int
 ) -> DataFrame:

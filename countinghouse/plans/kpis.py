@@ -9,6 +9,7 @@ from countinghouse.concurrency import run_for_each, run_together
 from countinghouse.operators import accounts, cards, costs, demographics, loans, performance
 from countinghouse.operators.activity import summarize_activity
 from countinghouse.operators.joins import stack
+from countinghouse.operators.sizing import sized_shuffles
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.scratch import materialize
 from countinghouse.sources.warehouse import Warehouse
@@ -56,13 +57,14 @@ def build_kpi_tables(
 
 
 def compute_banking_kpi(ledger: DataFrame, account_rows: DataFrame) -> DataFrame:
-    """The banking KPI alone, from the cleaned ledger."""
-    activity, months = run_together(
-        ledger.sparkSession,
-        lambda: summarize_activity(ledger),
-        lambda: materialize(performance.account_months(ledger, account_rows), "account-months"),
-    )
-    return performance.banking_kpi(activity, months)
+    """The banking KPI alone, from the cleaned ledger, whose length sizes the shuffles."""
+    with sized_shuffles(ledger.sparkSession, ledger.count()):
+        activity, months = run_together(
+            ledger.sparkSession,
+            lambda: summarize_activity(ledger),
+            lambda: materialize(performance.account_months(ledger, account_rows), "account-months"),
+        )
+        return materialize(performance.banking_kpi(activity, months), "banking-kpi")
 
 
 def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
