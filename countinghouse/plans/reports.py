@@ -1,6 +1,6 @@
 """The reporting job, which draws six reports from three stored KPI tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from countinghouse.operators import accounts, performance
 from countinghouse.operators.cleaning import clean_ledger
 from countinghouse.operators.joins import stack
 from countinghouse.operators.ranking import number_rows
+from countinghouse.operators.sizing import sized_shuffles
 from countinghouse.plans.kpis import compute_banking_kpi
 from countinghouse.sources.bank import Bank
 from countinghouse.sources.warehouse import Warehouse
@@ -60,16 +61,12 @@ _BUILDERS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
 
 def stored_kpi(warehouse: Warehouse, bank: Bank, name: str) -> DataFrame:
     """A KPI table as stored. Only if the warehouse lacks it is it built from `bank` first."""
-    table = warehouse.table(name)
-    if table.exists():
-        return table.read()
-    return table.replace(_BUILDERS[name](clean_ledger(bank.ledger), bank.accounts))
+    return _stored_kpis(warehouse, bank, [name])[name]
 
 
 def draw_reports(warehouse: Warehouse, bank: Bank) -> dict[str, DataFrame]:
     """Each report in its order, with all its columns and a `position` from 1. Null is largest."""
-    tables = run_for_each(bank.spark, lambda name: stored_kpi(warehouse, bank, name), _BUILDERS)
-    stored = dict(zip(_BUILDERS, tables, strict=True))
+    stored = _stored_kpis(warehouse, bank, _BUILDERS)
 
     def present(report: Report) -> DataFrame:
         falling = map(F.desc_nulls_first, report.falling)
@@ -77,7 +74,8 @@ def draw_reports(warehouse: Warehouse, bank: Bank) -> dict[str, DataFrame]:
         rows = number_rows(report.draw(stored[report.table]), order)
         return rows.withColumn("position", F.col("position") + 1).orderBy("position")
 
-    return dict(zip(REPORTS, run_for_each(bank.spark, present, REPORTS.values()), strict=True))
+    with sized_shuffles(bank.spark, max(rows.count() for rows in stored.values())):
+        return dict(zip(REPORTS, run_for_each(bank.spark, present, REPORTS.values()), strict=True))
 
 
 def key_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -88,3 +86,15 @@ def key_figures(reports: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, rows in reports.items()
     ).select("report", "position", "bank", "account_id", "txn_year", "txn_month", "figure")
+
+
+def _stored_kpis(warehouse: Warehouse, bank: Bank, names: Collection[str]) -> dict[str, DataFrame]:
+    def build(name: str) -> DataFrame:
+        return warehouse.store(name, _BUILDERS[name](clean_ledger(bank.ledger), bank.accounts))
+
+    missing = [name for name in names if not warehouse.table(name).exists()]
+    stored = {name: warehouse.table(name).read() for name in names if name not in missing}
+    if missing:
+        with sized_shuffles(bank.spark, bank.ledger.count()):
+            stored.update(zip(missing, run_for_each(bank.spark, build, missing), strict=True))
+    return stored

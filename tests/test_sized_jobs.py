@@ -59,3 +59,11 @@ def assert_written_by_small_tasks(stored: DataFrame) -> None:
     sizes = [rows for _, rows in rows_of(files.groupBy("_metadata.file_path").count())]
     assert sum(sizes) == ACCOUNTS
     assert max(sizes) <= MOST_PER_TASK
+
+
+def test_reports_are_built_and_sorted_in_small_tasks(bank, warehouse):
+    balances = reports.draw_reports(warehouse, bank)["month_end_balance"]
+    expected = [(number, number + 1) for number in range(ACCOUNTS)]
+    assert rows_of(balances.select("account_id", "position")) == expected
+    assert_written_by_small_tasks(warehouse.table("month_end_balance").read())
+    assert_written_by_small_tasks(balances)
