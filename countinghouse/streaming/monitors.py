@@ -9,8 +9,9 @@ from countinghouse.functions.fees import STANDARD_FEES, FeeSchedule
 from countinghouse.operators.cleaning import shift_dates
 from countinghouse.operators.history import relevant_history
 from countinghouse.operators.joins import count_copies, expand_copies, salted_join, with_values
+from countinghouse.operators.sizing import sized_shuffles
 from countinghouse.sources import parts
-from countinghouse.sources.scratch import cached, discard, materialize
+from countinghouse.sources.scratch import discard, materialize
 from countinghouse.sources.warehouse import Table, Warehouse
 from countinghouse.streaming import runner
 
@@ -72,8 +73,11 @@ def start_transfer_matching(
     near = [parts.by_month(F.date_add("date", days)) for days in range(-max_days, max_days + 1)]
 
     def store(delivery: DataFrame, label: str) -> None:
-        with cached(count_copies(delivery, *delivery.columns)) as new:
-            stored = legs.create_if_absent(new.schema).read(new.schema, parts.touched(new, *near))
+        spark, arrived = delivery.sparkSession, delivery.count()
+        with sized_shuffles(spark, arrived):
+            new = materialize(count_copies(delivery, *delivery.columns), "transfer-legs")
+        stored = legs.create_if_absent(new.schema).read(new.schema, parts.touched(new, *near))
+        with sized_shuffles(spark, arrived + stored.count()):
             old = relevant_history(stored, new, _TRANSFER, max_days)
             completed = _match(new, old.unionByName(new), max_days).unionByName(
                 _match(old, new, max_days)
@@ -81,6 +85,7 @@ def start_transfer_matching(
             # Pairs go first. A replay after a stop in between must not find its own legs stored.
             pairs.append(expand_copies(completed), label)
             legs.append(new, label, parts.by_month())
+        discard(new)
 
     return runner.start(_transfer_legs(ledger), store, pairs.progress_folder("ledger"), follow)
 

@@ -67,3 +67,17 @@ def test_reports_are_built_and_sorted_in_small_tasks(bank, warehouse):
     assert rows_of(balances.select("account_id", "position")) == expected
     assert_written_by_small_tasks(warehouse.table("month_end_balance").read())
     assert_written_by_small_tasks(balances)
+
+
+def test_transfers_are_divided_by_delivered_and_stored_legs(spark, warehouse, landing):
+    leg = {"date": "2021-03-01", "amount": 5}
+    payers = range(1, ACCOUNTS + 1)
+    sent = [leg | {"type": "Withdrawal", "account_id": payer, "account": 0} for payer in payers]
+    received = [leg | {"type": "Credit", "account_id": 0, "account": payer} for payer in payers]
+    for number, rows in enumerate((sent, received)):
+        write_rows(landing / f"{number}.parquet", LEDGER.schema, rows)
+        ledger = stream_table(spark, str(landing), LEDGER)
+        wait_for(monitors.start_transfer_matching(warehouse, ledger))
+    pairs = monitors.transfer_table(warehouse).read()
+    assert sorted(rows_of(pairs.select("from_account", "to_account"))) == [(n, 0) for n in payers]
+    assert_written_by_small_tasks(pairs)
