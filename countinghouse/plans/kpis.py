@@ -35,25 +35,8 @@ def build_kpi_tables(
     `clients` and `ledger` are the cleaned tables; the others come from `bank`. The ledger is
     summarised once for the tables that can share it. A table whose build fails keeps its content.
     """
-    month_ends, activity, years, months = run_together(
-        bank.spark,
-        lambda: warehouse.store("month_end_balance", performance.month_end_balance(ledger)),
-        lambda: summarize_activity(ledger),
-        lambda: materialize(accounts.yearly_totals(ledger), "yearly-totals"),
-        lambda: materialize(performance.account_months(ledger, bank.accounts), "account-months"),
-    )
-    holdings = cards.client_card_holdings(bank.links, bank.cards, clients)
-    results = {
-        "banking_kpi": performance.banking_kpi(activity, months),
-        "card_txns_per_client": cards.txns_per_client(activity, holdings),
-        "demographic_kpi": demographics.demographic_kpi(clients, bank.districts),
-        "account_usage": accounts.account_usage(years, bank.accounts),
-        "salary_bonus": accounts.salary_bonus(years, bank.accounts),
-        "processing_cost": costs.processing_cost(ledger),
-        "loan_portfolio": loans.loan_portfolio(activity.per_account, bank.loans, bank.accounts),
-    }
-    stored = run_for_each(bank.spark, lambda name: warehouse.store(name, results[name]), results)
-    return {"month_end_balance": month_ends, **dict(zip(results, stored, strict=True))}
+    with sized_shuffles(bank.spark, ledger.count()):
+        return _store_kpi_tables(warehouse, bank, clients, ledger)
 
 
 def compute_banking_kpi(ledger: DataFrame, account_rows: DataFrame) -> DataFrame:
@@ -77,3 +60,27 @@ def control_totals(stored: Mapping[str, DataFrame]) -> DataFrame:
         )
         for name, column in CONTROL_COLUMNS.items()
     )
+
+
+def _store_kpi_tables(
+    warehouse: Warehouse, bank: Bank, clients: DataFrame, ledger: DataFrame
+) -> dict[str, DataFrame]:
+    month_ends, activity, years, months = run_together(
+        bank.spark,
+        lambda: warehouse.store("month_end_balance", performance.month_end_balance(ledger)),
+        lambda: summarize_activity(ledger),
+        lambda: materialize(accounts.yearly_totals(ledger), "yearly-totals"),
+        lambda: materialize(performance.account_months(ledger, bank.accounts), "account-months"),
+    )
+    holdings = cards.client_card_holdings(bank.links, bank.cards, clients)
+    results = {
+        "banking_kpi": performance.banking_kpi(activity, months),
+        "card_txns_per_client": cards.txns_per_client(activity, holdings),
+        "demographic_kpi": demographics.demographic_kpi(clients, bank.districts),
+        "account_usage": accounts.account_usage(years, bank.accounts),
+        "salary_bonus": accounts.salary_bonus(years, bank.accounts),
+        "processing_cost": costs.processing_cost(ledger),
+        "loan_portfolio": loans.loan_portfolio(activity.per_account, bank.loans, bank.accounts),
+    }
+    stored = run_for_each(bank.spark, lambda name: warehouse.store(name, results[name]), results)
+    return {"month_end_balance": month_ends, **dict(zip(results, stored, strict=True))}

@@ -61,6 +61,13 @@ def assert_written_by_small_tasks(stored: DataFrame) -> None:
     assert max(sizes) <= MOST_PER_TASK
 
 
+def test_the_kpi_tables_are_divided_by_the_length_of_the_ledger(bank, warehouse):
+    clients = bank.clients.withColumn("age", F.lit(30))
+    stored = kpis.build_kpi_tables(warehouse, bank, clients, bank.ledger)
+    assert_written_by_small_tasks(stored["month_end_balance"])
+    assert_written_by_small_tasks(stored["banking_kpi"])
+
+
 def test_reports_are_built_and_sorted_in_small_tasks(bank, warehouse):
     balances = reports.draw_reports(warehouse, bank)["month_end_balance"]
     expected = [(number, number + 1) for number in range(ACCOUNTS)]
